@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starlode.functions.columns import ColumnOrName, quoted
 
-_WORD = r"[^\s\x85\p{Z}]+"
+_WORD = r"\P{IsWhite_Space}+"
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -37,8 +37,8 @@ def ngrams(words: str, sizes: Iterable[int]) -> Column:
     def of_size(size: int) -> str:
         if size == 1:
             return words
-        leading = ", ".join(f"{words}[start + {offset}]" for offset in range(size - 1))
+        leading = ", ".join(f"{words}[start + {offset}], ' '" for offset in range(size - 1))
         endings = f"slice({words}, {size}, size({words}))"
-        return f"transform({endings}, (ending, start) -> concat_ws(' ', {leading}, ending))"
+        return f"transform({endings}, (ending, start) -> concat({leading}, ending))"
 
     return F.expr(f"concat({', '.join(map(of_size, sizes))})")

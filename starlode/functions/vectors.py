@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -25,8 +26,9 @@ def one_hot(items: ColumnOrName, vocabulary: Iterable[str]) -> Column:
 
 
 def is_finite_vector(vector: ColumnOrName, dimensions: int) -> Column:
-    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    return (F.size(vector) == dimensions) & finite
+    """True for this many finite values. Looking for NaN gives null, and so not true, if a value is null."""
+    bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return (F.size(vector) == dimensions) & bounded & ~F.array_contains(vector, F.expr("float('NaN')"))
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +27,13 @@ from starlode.operators.joins import lookup
 from starlode.operators.matrices import as_matrix, as_vectors, sample_matrix, squared_distances
 from starlode.operators.neighbours import approximate_neighbours
 from starlode.operators.sampling import SEED
-from starlode.operators.training import training_layout
+from starlode.operators.training import CHEAP_ROWS, COSTLY_ROWS, training_layout
 
 TREES = 100
 FOREST_DEPTH = 8
 BOOSTING_DEPTH = 3
 LOGISTIC_ITERATIONS = 1_000
-SVM_ITERATIONS = 100
+SVM_TOLERANCE = 1e-3
 KERNEL_LANDMARKS = 400
 VOTERS = 5
 HIDDEN_LAYERS = (128, 64, 32)
@@ -62,10 +61,9 @@ class Training:
         """MLlib averages the loss, so this makes its objective the summed loss plus half the squared weights."""
         return {"regParam": 1 / self.count, "standardization": False}
 
-    @cached_property
-    def laid_out(self) -> DataFrame:
+    def laid_out(self, min_rows_per_task: int = COSTLY_ROWS) -> DataFrame:
         needed = self.rows.select("id", "features", "label", *self.weighting.values())
-        return training_layout(needed, "id", self.count)
+        return training_layout(needed, "id", self.count, min_rows_per_task)
 
 
 @dataclass(frozen=True)
@@ -91,7 +89,7 @@ def _dense(rows: DataFrame) -> DataFrame:
 
 def logistic_model(training: Training) -> Model:
     estimator = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, **training.unit_penalty, **training.weighting)
-    return estimator.fit(training.laid_out)
+    return estimator.fit(training.laid_out(CHEAP_ROWS))
 
 
 def _logistic(training: Training) -> Classifier:
@@ -99,27 +97,31 @@ def _logistic(training: Training) -> Classifier:
 
 
 def _forest(training: Training) -> Classifier:
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=FOREST_DEPTH, seed=training.seed, **training.weighting)
-    return _from_mllib(forest.fit(training.laid_out))
+    forest = RandomForestClassifier(
+        numTrees=TREES, maxDepth=FOREST_DEPTH, cacheNodeIds=True, seed=training.seed, **training.weighting
+    )
+    return _from_mllib(forest.fit(training.laid_out()))
 
 
 def _boosted_trees(training: Training) -> Classifier:
     boosting = GBTClassifier(maxIter=TREES, maxDepth=BOOSTING_DEPTH, seed=training.seed, **training.weighting)
-    return _from_mllib(boosting.fit(training.laid_out))
+    return _from_mllib(boosting.fit(training.laid_out()))
 
 
 def _network(training: Training) -> Classifier:
-    layers = [training.laid_out.first().features.size, *HIDDEN_LAYERS, 2]
+    examples = training.laid_out()
+    layers = [examples.first().features.size, *HIDDEN_LAYERS, 2]
     network = MultilayerPerceptronClassifier(layers=layers, maxIter=NETWORK_ITERATIONS, seed=training.seed)
-    model = network.fit(training.laid_out)
+    model = network.fit(examples)
     return _from_mllib(model, model.summary().objectiveHistory)
 
 
 def _linear_svm(training: Training) -> Classifier:
     """A linear SVM whose margin becomes a probability through a fitted sigmoid (Platt, 1999)."""
-    svm = LinearSVC(maxIter=SVM_ITERATIONS, **training.unit_penalty, **training.weighting).fit(training.laid_out)
+    examples = training.laid_out(CHEAP_ROWS)
+    svm = LinearSVC(tol=SVM_TOLERANCE, **training.unit_penalty, **training.weighting).fit(examples)
     margin = vector_to_array("rawPrediction")[1]
-    margins = svm.transform(training.laid_out).select(
+    margins = svm.transform(examples).select(
         "label", array_to_vector(F.array(margin)).alias("features"), *training.weighting.values()
     )
     sigmoid = LogisticRegression(**training.unit_penalty, **training.weighting).fit(margins)

@@ -20,6 +20,7 @@ from starlode.operators.ranking import top
 from starlode.operators.sampling import SEED
 from starlode.operators.scaling import moments_by
 from starlode.operators.training import training_layout
+from starlode.session import small_frame
 
 GROUPS = 256
 
@@ -96,4 +97,4 @@ class Hierarchy:
             rows.append((len(rows), nodes[merge.kept], nodes[merge.absorbed], merge.height, merge.size))
             nodes[merge.kept] = len(rows) - 1
         schema = "node int, left_child int, right_child int, height double, size bigint"
-        return self.points.sparkSession.createDataFrame(rows, schema)
+        return small_frame(self.points.sparkSession, rows, schema)

@@ -4,6 +4,8 @@ MLlib's FP-growth takes one group per run and knows neither basket weights nor a
 grows patterns with ordinary aggregations instead. Its state has one row per group, ``prefix`` (the
 pattern so far) and ``suffix`` (the later items of a basket that holds the prefix). Equal rows are merged
 by adding their weights, so a basket that makes up a third of the data costs no more than any other.
+Patterns grow by one item per pass, which prunes the rare ones, until the suffixes are so short that
+counting all their subsets at once is cheaper than further passes.
 """
 
 from __future__ import annotations
@@ -21,12 +23,11 @@ from starlode.functions.columns import ratio_excess, text_array
 from starlode.functions.lists import joined
 from starlode.functions.sets import jaccard_distance, masked, subset_masks
 from starlode.operators.joins import lookup
-from starlode.session import materialize
+from starlode.session import materialize, small_frame
 
-# The remaining patterns are listed in one step once no suffix is longer than this...
 _MAX_LISTED_SUFFIX = 16
-# ...and the average row yields no more subsets than this.
-_MAX_MEAN_SUBSETS = 256
+_LISTED_SUBSETS_PER_ROW = 24
+_LISTED_SUBSETS_ANYWAY = 500_000
 
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 5_000_000
@@ -64,7 +65,8 @@ def frequent_itemsets(
         state = materialize(state.where(f"size(suffix) >= {max(min_size - size, 1)}"))
         lengths = dict(state.groupBy(F.size("suffix")).count().collect())
         subsets = sum(rows * 2**length for length, rows in lengths.items())
-        if max(lengths, default=0) <= _MAX_LISTED_SUFFIX and subsets <= _MAX_MEAN_SUBSETS * sum(lengths.values()):
+        affordable = max(_LISTED_SUBSETS_PER_ROW * sum(lengths.values()), _LISTED_SUBSETS_ANYWAY)
+        if subsets <= affordable and max(lengths, default=0) <= _MAX_LISTED_SUFFIX:
             listed = _all_extensions(_sized_for(state, subsets), keys, min_size - size, room)
             found.append(listed.where(is_frequent))
             break
@@ -80,8 +82,8 @@ def frequent_itemsets(
 
 def _initial_state(baskets: DataFrame, groups: Sequence[str]) -> DataFrame:
     weight = F.sum("weight") if "weight" in baskets.columns else F.count("*")
-    merged = materialize(baskets.groupBy(*groups, "items").agg(weight.alias("weight")))
-    totals = merged.groupBy(*groups).agg(F.expr("sum(weight) AS total"))
+    merged = baskets.groupBy(*groups, "items").agg(weight.alias("weight"))
+    totals = baskets.groupBy(*groups).agg(weight.alias("total"))
     counted = lookup(merged, totals, groups) if groups else merged.withColumn("total", F.lit(totals.first()[0]))
     return counted.selectExpr(
         *groups, "bigint(total) AS total", "slice(items, 1, 0) AS prefix", "items AS suffix", "weight"
@@ -186,4 +188,4 @@ def diverse_itemsets(itemsets: DataFrame, count: int) -> DataFrame:
             picked.setdefault(label, []).append(items)
             rows.append((label, rank, *described))
     schema = "label int, rank int, itemset string, support double, distance double"
-    return itemsets.sparkSession.createDataFrame(rows, schema)
+    return small_frame(itemsets.sparkSession, rows, schema)

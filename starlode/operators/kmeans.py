@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.sampling import SEED
+from starlode.operators.scaling import moments
 from starlode.operators.silhouette import silhouettes
-from starlode.operators.training import training_layout
+from starlode.operators.training import CHEAP_ROWS, training_layout
 from starlode.session import concurrently, materialize
 
 MAX_ITERATIONS = 300
+# A fit has converged when no centre moves by more than this share of the typical standard deviation.
+TOLERANCE = 0.01
 
 _ATTEMPTS = 3
 
@@ -27,10 +31,11 @@ class Segmentation(NamedTuple):
     silhouettes: list[float | None]
 
 
-def _fit(features: DataFrame, k: int, seed: int) -> KMeansModel | None:
+def _fit(features: DataFrame, k: int, tolerance: float, seed: int) -> KMeansModel | None:
     """A model with k non-empty clusters, or None if the points do not yield that many."""
+    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=tolerance, predictionCol=f"of_{k}")
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed + attempt, predictionCol=f"of_{k}").fit(features)
+        model = estimator.setSeed(seed + attempt).fit(features)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
     return None
@@ -44,11 +49,12 @@ def best_kmeans(points: DataFrame, candidates: range, seed: int = SEED) -> Segme
     """
     if not candidates or min(candidates) < 2:
         raise ValueError("The range of k must not be empty or start below 2.")
-    rows = points.count()
+    overall = moments(points)
+    rows, tolerance = (overall.rows, TOLERANCE * math.sqrt((overall.deviation**2).mean())) if overall else (0, 0)
     labelled = points.withColumn("features", array_to_vector(F.col("vector")))
-    features = training_layout(labelled.select("id", "features"), "id", rows)
+    features = training_layout(labelled.select("id", "features"), "id", rows, CHEAP_ROWS)
     possible = [k for k in candidates if k < rows]
-    fits = concurrently(points.sparkSession, lambda k: _fit(features, k, seed), possible)
+    fits = concurrently(points.sparkSession, lambda k: _fit(features, k, tolerance, seed), possible)
     models = {k: model for k, model in zip(possible, fits) if model}
     if not models:
         return Segmentation(points.withColumn("cluster", F.lit(0)), 1, [None] * len(candidates))

@@ -67,7 +67,8 @@ def _search(cells: Cells, visitors: DataFrame, count: int) -> DataFrame:
 
 def _cells_of(points: DataFrame, count: int, seed: int) -> Cells | None:
     # Of equal points, only the first few by id can be anyone's neighbours; the rest would just crowd a cell.
-    eligible = materialize(top_per_group(points.select("id", "vector"), ["vector"], ["id"], count).drop("rank"))
+    copies = [F.xxhash64("vector"), "vector"]
+    eligible = materialize(top_per_group(points.select("id", "vector"), copies, ["id"], count).drop("rank"))
     rows = eligible.count()
     return Cells(eligible, rows, seed) if rows else None
 

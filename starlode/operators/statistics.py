@@ -54,10 +54,12 @@ def outlier_scores(frame: DataFrame, columns: Sequence[str], limit: float = OUTL
     Scores use the sample standard deviation. Nulls and constant columns give no score.
     """
     names = sorted(columns)
-    moments = frame.selectExpr(*(f"struct(avg({quoted(n)}), stddev_samp({quoted(n)}))" for n in names)).first()
+    moments = {row.feature: row for row in group_moments(long_form(frame, names)).where("variance > 0").collect()}
     scores = ", ".join(
-        f"abs({quoted(name)} - {sql_double(mean)}) / {sql_double(deviation)}" if deviation else "double(NULL)"
-        for name, (mean, deviation) in zip(names, moments)
+        f"abs({quoted(name)} - {sql_double(moments[name].mean)}) / sqrt({sql_double(moments[name].variance)})"
+        if name in moments
+        else "double(NULL)"
+        for name in names
     )
     z = F.expr(f"array({scores})")
     extreme = F.zip_with(text_array(names), z, lambda name, score: F.when(score >= limit, name))
@@ -111,11 +113,11 @@ def gain_ratios(contingency: DataFrame, classes: int) -> DataFrame:
     )
 
 
-def group_moments(values: DataFrame, group: str) -> DataFrame:
+def group_moments(values: DataFrame, *groups: str) -> DataFrame:
     """Size, mean and sample variance of the non-null values of a ``long_form``, per feature and group."""
     return (
         values.where("value IS NOT NULL")
-        .groupBy("feature", group)
+        .groupBy("feature", *groups)
         .agg(F.expr("count(*) AS size"), F.expr("avg(value) AS mean"), F.expr("var_samp(value) AS variance"))
     )
 

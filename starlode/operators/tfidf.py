@@ -19,6 +19,15 @@ from starlode.functions.text import ngrams, tokens
 from starlode.operators.joins import lookup
 from starlode.session import materialize
 
+_BAG = "array<struct<term: string, term_count: int>>"
+
+# The runs of equal values in the sorted, non-empty array ``terms``, as a bag.
+_RUNS = """transform(
+    array(filter(sequence(0, size(terms) - 1), at -> NOT terms[at] <=> get(terms, at + 1))),
+    ends -> transform(ends, (at, run) ->
+        named_struct('term', terms[at], 'term_count', at - coalesce(get(ends, run - 1), -1)))
+)[0]"""
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -40,20 +49,36 @@ def tokenized(frame: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return frame.withColumn("tokens", once(tokens("text", stop_words))).drop("text")
 
 
-def term_counts(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per document and distinct n-gram: the document's other columns, ``term`` and ``term_count``.
+def occurrences(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row per n-gram in a document, repeats included: the document's other columns, ``n`` and ``term``."""
+    kept = [name for name in documents.columns if name != "tokens"]
+    return (
+        documents.selectExpr("*", f"explode(array({', '.join(f'{size:d}' for size in set(sizes))})) AS n")
+        .where("n <= size(tokens)")
+        .selectExpr("*", "explode(sequence(1, size(tokens) - n + 1)) AS start")
+        .selectExpr(*kept, "n", "concat_ws(' ', slice(tokens, start, n)) AS term")
+    )
+
 
-    Repeats are counted as runs in the document's own sorted list, which saves shuffling every n-gram.
+def bags(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Replace ``tokens`` by ``bag``, the document's distinct n-grams as (``term``, ``term_count``).
+
+    Counting within the row saves shuffling every n-gram. Most lists of longer n-grams have no repeats;
+    the others are sorted and counted in runs.
     """
     kept = [name for name in documents.columns if name != "tokens"]
-    run_ends = "array_compact(transform(terms, (term, at) -> IF(term <=> get(terms, at + 1), NULL, at)))"
-    runs = """transform(ends, (at, run) ->
-        named_struct('term', terms[at], 'term_count', bigint(at - coalesce(get(ends, run - 1), -1))))"""
-    return (
-        documents.select(*kept, F.sort_array(ngrams("tokens", sizes)).alias("terms"))
-        .selectExpr("*", f"{run_ends} AS ends")
-        .selectExpr(*kept, f"inline({runs})")
+    lists = {f"terms_{size}": ngrams("tokens", [size]) for size in sizes}
+    counted = (
+        f"""IF(size(array_distinct({terms})) = size({terms}),
+            CAST(arrays_zip({terms}, array_repeat(1, size({terms}))) AS {_BAG}),
+            transform(array(sort_array({terms})), terms -> {_RUNS})[0])"""
+        for terms in lists
     )
+    return documents.withColumns(lists).selectExpr(*kept, f"concat({', '.join(counted)}) AS bag")
+
+
+def _entries(bagged: DataFrame) -> DataFrame:
+    return bagged.selectExpr("* EXCEPT (bag)", "inline_outer(bag)").where("term IS NOT NULL")
 
 
 def idf(corpus_size: Column | int) -> Column:
@@ -71,7 +96,7 @@ def corpus_weights(
     documents: DataFrame, key: str, sizes: Sequence[int], corpus_size: Column | int, corpus: Sequence[str] = ()
 ) -> DataFrame:
     """The TF-IDF weights of all n-grams, unpruned; the ``corpus`` columns set separate corpora apart."""
-    counts = materialize(term_counts(documents, sizes))
+    counts = _entries(materialize(bags(documents, sizes)))
     frequencies = counts.groupBy(*corpus, "term").agg(F.expr("count(*) AS documents"))
     terms = frequencies.select(*corpus, "term", idf(corpus_size))
     return unit_weights(lookup(counts, terms, [*corpus, "term"]), key)
@@ -83,7 +108,7 @@ def fit_vocabulary(documents: DataFrame, corpus_size: int, pruning: Pruning) ->
     rare_enough = ratio_excess("documents", F.lit(corpus_size), pruning.max_share) <= 0
     index = (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index")
     return (
-        term_counts(documents.select("tokens"), pruning.sizes)
+        _entries(bags(documents, pruning.sizes))
         .groupBy("term")
         .agg(F.expr("sum(term_count) AS occurrences"), F.expr("count(*) AS documents"))
         .where(common_enough & rare_enough)
@@ -93,6 +118,13 @@ def fit_vocabulary(documents: DataFrame, corpus_size: int, pruning: Pruning) ->
     )
 
 
+def vocabulary_weights(documents: DataFrame, key: str, vocabulary: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """``term_count`` and ``weight`` of every vocabulary term in every document."""
+    known = lookup(occurrences(documents, sizes), vocabulary.select("term", "idf"), "term")
+    counts = known.repartition(key).groupBy(key, "term", "idf").agg(F.expr("count(*) AS term_count"))
+    return unit_weights(counts, key).drop("idf")
+
+
 @dataclass(frozen=True)
 class Vectorizer:
     """A fitted vocabulary that turns documents into sparse vectors row by row, also on a stream."""
@@ -121,6 +153,37 @@ class Vectorizer:
         return frame.drop("tokens", "_terms", "_counts", "_values")
 
 
+def _compact_vectors(documents: DataFrame, key: str, sizes: Sequence[int], fitted_count: int) -> DataFrame:
+    """Unit TF-IDF vectors as a ``bag`` of numbered shared terms and the squared length of the ``rest``.
+
+    Most long n-grams occur in a single document. They match nothing else, so their weight is all that
+    matters, and the table of terms shrinks to a fraction.
+    """
+    counts = _entries(materialize(bags(documents.select(key, "label", "tokens"), sizes)))
+    frequencies = counts.groupBy("term").agg(F.expr("count(label) AS documents"), F.expr("count(*) AS holders"))
+    shared = materialize(
+        frequencies.where("documents > 0 AND holders > 1").withColumn("number", F.monotonically_increasing_id())
+    )
+    return (
+        lookup(counts, shared, "term", "left")
+        .where("number IS NOT NULL OR label IS NOT NULL")
+        .fillna({"documents": 1})
+        .select(key, "label", "number", (F.col("term_count") * idf(fitted_count)).alias("value"))
+        .groupBy(key, "label")
+        .agg(
+            F.expr("collect_list(struct(number, value)) FILTER (WHERE number IS NOT NULL) AS bag"),
+            F.expr("sum(value * value) AS square"),
+            F.expr("sum(IF(number IS NULL, value * value, 0D)) AS rest"),
+        )
+        .selectExpr(
+            key,
+            "label",
+            "transform(bag, e -> named_struct('term', e.number, 'weight', e.value / sqrt(square))) AS bag",
+            "rest / square AS rest",
+        )
+    )
+
+
 def centroid_similarities(documents: DataFrame, key: str, sizes: Sequence[int], fitted_count: int) -> DataFrame:
     """Cosines of documents to the mean TF-IDF vector of each label: ``sim_helpful`` and ``sim_unhelpful``.
 
@@ -128,17 +191,18 @@ def centroid_similarities(documents: DataFrame, key: str, sizes: Sequence[int],
     centroids. The vocabulary grows with the corpus, so the centroids stay a table that is joined by
     term. Documents without any known term give no row.
     """
-    counts = materialize(term_counts(documents.select(key, "label", "tokens"), sizes))
-    frequencies = counts.where("label IS NOT NULL").groupBy("term").agg(F.expr("count(*) AS documents"))
-    weighted = unit_weights(lookup(counts, frequencies.select("term", idf(fitted_count)), "term"), key)
-    weights = materialize(weighted.select(key, "label", "term", "weight"))
+    vectors = materialize(_compact_vectors(documents, key, sizes, fitted_count))
+    weights, names = _entries(vectors), list(LABEL_NAMES.values())
+
+    def by_label(amount: str) -> list[str]:
+        return [f"IF(label = {label}, {amount}, 0D) AS {name}" for label, name in LABEL_NAMES.items()]
 
     # A cosine does not depend on length, so the sum of a class's vectors stands in for their mean.
-    sums = (F.expr(f"sum(IF(label = {label}, weight, 0D)) AS {name}") for label, name in LABEL_NAMES.items())
-    centroids = materialize(weights.where("label IS NOT NULL").groupBy("term").agg(*sums))
-    lengths = centroids.selectExpr(*(f"sqrt(sum({n} * {n})) AS {n}" for n in LABEL_NAMES.values())).first()
-    cosines = (
-        ratio_or_zero(F.expr(f"sum(weight * {name})"), F.lit(length or 0.0)).alias(f"sim_{name}")
-        for name, length in lengths.asDict().items()
-    )
-    return lookup(weights, centroids, "term").groupBy(key).agg(*cosines)
+    sums = [F.sum(name).alias(name) for name in names]
+    centroids = materialize(weights.selectExpr("term", *by_label("weight")).groupBy("term").agg(*sums))
+    # A document's unshared terms add the same amount to its own centroid's square and to its product with it.
+    unshared = vectors.selectExpr(key, *by_label("rest"))
+    squares = unshared.drop(key).union(centroids.selectExpr(*(f"{n} * {n}" for n in names))).agg(*sums).first()
+    products = lookup(weights, centroids, "term").selectExpr(key, *(f"weight * {n}" for n in names))
+    cosines = (ratio_or_zero(F.sum(n), F.sqrt(F.lit(squares[n]))).alias(f"sim_{n}") for n in names)
+    return unshared.union(products).groupBy(key).agg(*cosines)

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 
 from starlode.session import materialize
 
-_MIN_ROWS_PER_TASK = 4_000
+# The fewest rows worth a task of their own, for estimators that spend much or little on each row.
+COSTLY_ROWS = 2_000
+CHEAP_ROWS = 20_000
+
 _MAX_ROWS_PER_TASK = 500_000
 
 
-def training_layout(frame: DataFrame, key: str, rows: int) -> DataFrame:
+def training_layout(frame: DataFrame, key: str, rows: int, min_rows_per_task: int = COSTLY_ROWS) -> DataFrame:
     """Materialize rows without their key, in an order that the key alone decides.
 
     An estimator makes hundreds of passes, so tasks must be worth starting. Its random choices follow
     the order of the rows, which is fixed here so that a seed gives the same model again.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
+    tasks = max(min(cores, math.ceil(rows / min_rows_per_task)), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
     return materialize(frame.repartition(tasks, key).sortWithinPartitions(key).drop(key))

@@ -35,7 +35,7 @@ def business_table(data: Dataset, top_categories: int) -> tuple[DataFrame, list[
 
 def profile_table(data: Dataset) -> DataFrame:
     """The columns of ``business_profile``, and ``stars``."""
-    described = spread(data["businesses"]).select(
+    described = spread(data["businesses"], "business_id").select(
         "business_id",
         "city",
         "stars",
@@ -74,5 +74,5 @@ def business_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten business attributes, nested parking options included, into name and value rows."""
-    businesses = spread(Dataset(spark, data_dir)["businesses"])
+    businesses = spread(Dataset(spark, data_dir)["businesses"], "business_id")
     return businesses.select("business_id", F.inline(flat_attributes("attributes")).alias("attribute", "value"))

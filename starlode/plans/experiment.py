@@ -16,7 +16,7 @@ from starlode.operators.sampling import Split
 from starlode.operators.scaling import standardize
 from starlode.operators.statistics import label_shares
 from starlode.plans.features import features_except, review_table, review_vocabulary
-from starlode.session import materialize
+from starlode.session import materialize, small_frame
 from starlode.sources.dataset import Dataset
 from starlode.sources.sinks import write_report
 
@@ -91,6 +91,6 @@ class Experiment:
         }
         if losses:
             passes = list(enumerate(losses))
-            reports["training_loss"] = results.sparkSession.createDataFrame(passes, "pass int, loss double")
+            reports["training_loss"] = small_frame(results.sparkSession, passes, "pass int, loss double")
         for name, report in reports.items():
             write_report(report, self.output_dir, name)

@@ -22,6 +22,7 @@ from starlode.plans.categories import (
     reviewed_businesses,
 )
 from starlode.plans.study import START_DATE
+from starlode.session import small_frame, spread
 from starlode.sources.dataset import Dataset
 from starlode.sources.schemas import COMPLIMENTS
 from starlode.sources.sinks import write_report, write_table
@@ -67,6 +68,11 @@ def _profiles(reviewers: DataFrame) -> DataFrame:
     )
 
 
+def _dated(reviews: DataFrame) -> DataFrame:
+    times = {"written": F.unix_seconds(parse_time("date")), "month": F.substring("date", 1, 7)}
+    return reviews.withColumns(times).where("written IS NOT NULL")
+
+
 def _monthly_activity(dated: DataFrame) -> DataFrame:
     """One row per active month of the users who have several. The window spans months, never reviews."""
     user = Window.partitionBy("user_id")
@@ -88,14 +94,12 @@ def review_table(data: Dataset, vocabulary: Sequence[str], min_useful: int = MIN
     Incomplete reviews give no row, but they still count towards their author's monthly activity.
     """
     reviews, businesses = data["reviews"], categorised_businesses(data)
-    times = {"written": F.unix_seconds(parse_time("date")), "month": F.substring("date", 1, 7)}
-    dated = reviews.withColumns(times).where("written IS NOT NULL")
-    activity = _monthly_activity(lookup(dated, businesses, "business_id", "semi"))
+    activity = _monthly_activity(lookup(_dated(reviews), businesses, "business_id", "semi"))
     authors = activity.join(_profiles(data["reviewers"]), "user_id")
     places = with_checkin_count(businesses, data["checkins"])
     places = places.withColumn("top_categories", known_pieces("categories", vocabulary))
 
-    rows = dated.dropna().withColumn("word_count", word_count("text"))
+    rows = _dated(spread(reviews, "review_id").dropna()).withColumn("word_count", word_count("text"))
     rows = lookup(rows, tip_counts(data, TIP_KEY), TIP_KEY, "left")
     rows = lookup(lookup(rows, places, "business_id"), authors, ["user_id", "month"])
     derived = {
@@ -140,7 +144,7 @@ def review_features(
     features = review_table(data, vocabulary, min_useful)
     if output_dir:
         features = write_table(features, output_dir, "review_features")
-        ranked = spark.createDataFrame(list(enumerate(vocabulary, 1)), "rank int, category string")
+        ranked = small_frame(spark, list(enumerate(vocabulary, 1)), "rank int, category string")
         write_table(ranked, output_dir, "category_vocabulary")
         write_report(label_shares(features), output_dir, "review_labels")
     return features

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starlode.functions.columns import ratio_or_zero
 from starlode.functions.labels import LABEL_NAMES, MIN_USEFUL, helpful_label, rating_side
-from starlode.functions.text import ngrams
 from starlode.operators.joins import lookup
 from starlode.operators.ranking import both_extremes, top_per_group
 from starlode.operators.tfidf import (
@@ -17,9 +16,9 @@ from starlode.operators.tfidf import (
     centroid_similarities,
     corpus_weights,
     fit_vocabulary,
-    term_counts,
+    occurrences,
     tokenized,
-    unit_weights,
+    vocabulary_weights,
 )
 from starlode.plans.region import CITY, STATE, region_businesses
 from starlode.session import materialize, spread
@@ -33,7 +32,7 @@ CENTROID_NGRAMS = range(1, 6)
 
 
 def _rated_documents(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return tokenized(spread(reviews.select("review_id", rating_side(), "text").dropna()), stop_words)
+    return tokenized(spread(reviews.select("review_id", rating_side(), "text").dropna(), "review_id"), stop_words)
 
 
 def rating_phrase_report(
@@ -53,11 +52,9 @@ def rating_phrase_report(
     data = Dataset(spark, data_dir)
     reviews = read_file(spark, review_file, REVIEWS) if review_file else data["reviews"]
     counts = (
-        _rated_documents(reviews, data.stop_words())
-        .select("rating", F.explode(ngrams("tokens", sorted(set(sizes)))).alias("phrase"))
-        .groupBy("rating", "phrase")
+        occurrences(_rated_documents(reviews, data.stop_words()), sizes)
+        .groupBy("rating", "n", F.col("term").alias("phrase"))
         .agg(F.expr("count(*) AS occurrences"))
-        .selectExpr("rating", "length(phrase) - length(replace(phrase, ' ')) + 1 AS n", "phrase", "occurrences")
     )
     leading = top_per_group(counts, ["rating", "n"], [F.desc("occurrences"), "phrase"], count)
     if output_dir:
@@ -107,7 +104,7 @@ def helpfulness_phrases(
         )
         for label, name in LABEL_NAMES.items()
     )
-    documents = tokenized(spread(labelled), data.stop_words())
+    documents = tokenized(spread(labelled, "review_id"), data.stop_words())
     phrases = (
         corpus_weights(documents, "review_id", [size], sum(class_sizes.values()))
         .groupBy(F.col("term").alias("phrase"))
@@ -119,7 +116,7 @@ def helpfulness_phrases(
 
 def _documents_and_vocabulary(data: Dataset, pruning: Pruning) -> tuple[DataFrame, DataFrame]:
     reviews = data["reviews"].select("review_id", "text")
-    documents = tokenized(spread(reviews), data.stop_words())
+    documents = tokenized(spread(reviews, "review_id"), data.stop_words())
     return documents, fit_vocabulary(documents, reviews.count(), pruning)
 
 
@@ -131,8 +128,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str, *, pruning: Pruning = P
 def tfidf_weights(spark: SparkSession, data_dir: str, *, pruning: Pruning = Pruning()) -> DataFrame:
     """Give every review's unit-length TF-IDF vector over the pruned vocabulary, one row per term."""
     documents, vocabulary = _documents_and_vocabulary(Dataset(spark, data_dir), pruning)
-    known = lookup(term_counts(documents, pruning.sizes), vocabulary.select("term", "idf"), "term")
-    return unit_weights(known, "review_id").select("review_id", "term", "term_count", "weight")
+    return vocabulary_weights(documents, "review_id", vocabulary, pruning.sizes)
 
 
 def text_centroid_similarity(spark: SparkSession, data_dir: str, *, min_useful: int = MIN_USEFUL) -> DataFrame:
@@ -143,6 +139,6 @@ def text_centroid_similarity(spark: SparkSession, data_dir: str, *, min_useful:
     data = Dataset(spark, data_dir)
     reviews = data["reviews"].select("review_id", helpful_label(min_useful), "text")
     labelled = reviews.where("label IS NOT NULL").count()
-    documents = tokenized(spread(reviews), data.stop_words())
+    documents = tokenized(spread(reviews, "review_id"), data.stop_words())
     similarities = centroid_similarities(documents, "review_id", CENTROID_NGRAMS, labelled)
     return reviews.drop("text").join(similarities, "review_id", "left").fillna(0.0, similarities.columns[1:])

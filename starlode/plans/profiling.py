@@ -22,7 +22,7 @@ from starlode.operators.statistics import (
     missing_values,
     outlier_scores,
 )
-from starlode.session import materialize, spread
+from starlode.session import materialize, small_frame, spread
 from starlode.sources.dataset import Dataset
 from starlode.sources.schemas import ENTITIES
 from starlode.sources.sinks import write_table
@@ -77,13 +77,13 @@ def reviewer_outliers(spark: SparkSession, data_dir: str, *, outlier_z: float =
 
 
 def _review_values(reviews: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
-    grouped = spread(reviews.dropna(subset=[group]))
+    grouped = spread(reviews.dropna(subset=[group]), "review_id")
     return long_form(grouped.withColumn("word_count", word_count("text")), features, [group])
 
 
 def _for_every_feature(scores: DataFrame, features: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Give features without any value a row too, with counts of 0."""
-    names = scores.sparkSession.createDataFrame([(name,) for name in features], "feature string")
+    names = small_frame(scores.sparkSession, [(name,) for name in features], "feature string")
     return names.join(scores, "feature", "left").fillna(0, list(counts))
 
 

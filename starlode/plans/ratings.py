@@ -14,6 +14,7 @@ from starlode.operators.ranking import rank_all, top, top_per_group
 from starlode.operators.sequences import frequent_subsequences
 from starlode.operators.statistics import class_counts, gain_ratios, required_count
 from starlode.plans.businesses import profile_table
+from starlode.session import small_frame
 from starlode.sources.dataset import Dataset
 from starlode.sources.sinks import write_report
 
@@ -79,7 +80,8 @@ def rating_probability_ordered(
 ) -> DataFrame:
     """Follow the rating shares along price, opening-hours and check-in levels; null for rare levels."""
     shares = _class_shares(_supported_values(spark, data_dir, list(ORDERED_LEVELS), standard_error))
-    levels = spark.createDataFrame(
+    levels = small_frame(
+        spark,
         [(feature, at, value) for feature, values in ORDERED_LEVELS.items() for at, value in enumerate(values, 1)],
         "feature string, position int, value string",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.operators.joins import lookup
-from starlode.session import concurrently
+from starlode.session import concurrently, small_frame
 from starlode.sources.dataset import Dataset
 from starlode.sources.sinks import output_folder, run_stage, write_json_lines, write_report
 
@@ -38,7 +38,7 @@ def _row_counts(source: Dataset, extract: Dataset) -> DataFrame:
         return entity, source[entity].count(), *kept.selectExpr("count(*)", *distinct).first()
 
     schema = "entity string, rows_read bigint, rows_kept bigint, businesses bigint, users bigint"
-    return source.spark.createDataFrame(concurrently(source.spark, count, _RECORD_IDS), schema)
+    return small_frame(source.spark, concurrently(source.spark, count, _RECORD_IDS), schema)
 
 
 def region_extract(

@@ -234,7 +234,7 @@ def user_hierarchical_clusters(
 def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Estimate how well elite status separates users by their lifetime statistics, per segment and overall."""
     columns = ["review_count", *VOTES, "fans", "average_stars"]
-    complete = spread(Dataset(spark, data_dir)["reviewers"].dropna(subset=columns))
+    complete = spread(Dataset(spark, data_dir)["reviewers"].dropna(subset=columns), "user_id")
     points = complete.select(
         F.col("user_id").alias("id"), assemble(columns).alias("vector"), F.expr("IF(elite <> '', 1, 0) AS is_elite")
     )

@@ -80,7 +80,8 @@ class Study:
 
     @property
     def tip_summaries(self) -> DataFrame:
-        return self.by_active_users(summarise_tips(self.in_area(self.data["tips"])))
+        summaries = self.data["tip_summaries"] if self.data.is_study_set else summarise_tips(self.data["tips"])
+        return self.by_active_users(self.in_area(summaries))
 
     def save(self, folder: str) -> dict[str, DataFrame]:
         """Write the five tables as JSON Lines and return the saved copies by name."""

@@ -34,7 +34,7 @@ def _unit_vectors(data: Dataset, dimensions: int) -> DataFrame:
 
 def _from_terms(experiment: Experiment, data: Dataset, pruning: Pruning, min_useful: int) -> DataFrame:
     split = stratified_split(_labelled_reviews(data, min_useful), "id", TEST_SHARE, experiment.seed, balanced=True)
-    documents = materialize(tokenized(spread(split.used), data.stop_words()))
+    documents = materialize(tokenized(spread(split.used, "id"), data.stop_words()))
     vocabulary = fit_vocabulary(documents.where("split = 'train'"), sum(split.train_sizes.values()), pruning)
     return experiment.run(split, Vectorizer.of(vocabulary).transform(documents))
 
@@ -95,7 +95,7 @@ def text_hybrid_classifier(
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
 
     known_labels = split.used.selectExpr("id", "IF(split = 'train', label, NULL) AS label")
-    texts = spread(data["reviews"].selectExpr("review_id AS id", "text")).join(known_labels, "id")
+    texts = spread(data["reviews"].selectExpr("review_id AS id", "text"), "id").join(known_labels, "id")
     documents = tokenized(texts, data.stop_words())
     similarities = centroid_similarities(documents, "id", CENTROID_NGRAMS, sum(split.train_sizes.values()))
     used = materialize(split.used.join(similarities, "id", "left").fillna(0.0, SIMILARITIES))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlode.functions.labels import MIN_USEFUL, helpful_label
 from starlode.functions.times import parse_time, utc_moment
@@ -14,16 +16,18 @@ from starlode.operators.classifiers import Training, logistic_model, with_probab
 from starlode.operators.sampling import LABELS
 from starlode.operators.tfidf import Pruning, Vectorizer, fit_vocabulary, tokenized
 from starlode.session import materialize, spread
-from starlode.sources.dataset import Dataset
+from starlode.sources import files
+from starlode.sources.dataset import Dataset, read_file
 from starlode.sources.sinks import run_stage, write_table
 from starlode.streaming.runner import FILES_PER_BATCH, catch_up, stream_folder
 
 TRAIN_BEFORE = "2021-01-01"
+SCORE_COLUMNS = "review_id string, label int, trained boolean, probability double"
 
 
 def _fit_and_save(examples: DataFrame, data: Dataset, pruning: Pruning, folder: str) -> None:
     """Save all that scoring needs: the stop words, the vocabulary and a logistic regression."""
-    texts = spread(examples.selectExpr("review_id AS id", "label", "text"))
+    texts = spread(examples.selectExpr("review_id AS id", "label", "text"), "id")
     documents = materialize(tokenized(texts, data.stop_words()))
     sizes = dict(documents.groupBy("label").count().collect())
     vocabulary = write_table(fit_vocabulary(documents, sum(sizes.values()), pruning), folder, "vocabulary")
@@ -36,11 +40,12 @@ def _fit_and_save(examples: DataFrame, data: Dataset, pruning: Pruning, folder:
     write_table(data["stop_words"], folder, "stop_words")
 
 
-def _score(reviews: DataFrame, folder: str) -> DataFrame:
-    saved = Dataset(reviews.sparkSession, folder)
-    vectorizer = Vectorizer.of(saved.spark.read.parquet(f"{folder}/vocabulary.parquet"))
-    vectors = vectorizer.transform(tokenized(reviews, saved.stop_words()))
-    return with_probability(LogisticRegressionModel.load(f"{folder}/classifier"), vectors).drop("features")
+def _load_scorer(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces ``text`` by ``probability`` under the saved model."""
+    stop_words = Dataset(spark, folder).stop_words()
+    vectorizer = Vectorizer.of(spark.read.parquet(f"{folder}/vocabulary.parquet"))
+    model = LogisticRegressionModel.load(f"{folder}/classifier")
+    return lambda rows: with_probability(model, vectorizer.transform(tokenized(rows, stop_words))).drop("features")
 
 
 def stream_helpfulness_scoring(
@@ -56,7 +61,8 @@ def stream_helpfulness_scoring(
     """Append every review's probability of being helpful, judged by its text alone, to a score table.
 
     The first call fits a TF-IDF model on the labelled reviews written before ``train_before`` and saves
-    it. Every call scores with the saved copy, so scores stay comparable across restarts.
+    it. Every call scores with the saved copy, so scores stay comparable across restarts. A batch owns
+    a subfolder of the table, which it replaces if it is replayed, so no review is scored twice.
     """
     settings = {"train_before": train_before, "min_useful": min_useful, **asdict(pruning)}
     folder = stream_folder(spark, output_dir, data_dir, "helpfulness_scores", **settings)
@@ -69,6 +75,11 @@ def stream_helpfulness_scoring(
 
     examples = described(data["reviews"]).where("trained")
     run_stage(spark, model_dir, settings, lambda: _fit_and_save(examples, data, pruning, model_dir))
-    scores = _score(described(data.stream("reviews", files_per_batch)), model_dir)
-    catch_up(scores.writeStream.format("parquet").option("path", score_dir), folder)
-    return spark.read.schema(scores.schema).parquet(score_dir)
+    score = _load_scorer(spark, model_dir)
+
+    def append(reviews: DataFrame, batch: int) -> None:
+        score(spread(reviews, "review_id")).write.parquet(f"{score_dir}/batch={batch}", mode="overwrite")
+
+    files.make_folder(spark, score_dir)
+    catch_up(described(data.stream("reviews", files_per_batch)).writeStream.foreachBatch(append), folder)
+    return read_file(spark, score_dir, StructType.fromDDL(SCORE_COLUMNS))
