@@ -6,8 +6,8 @@ optionally a ``weight``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,21 @@ from starlode.operators.neighbours import approximate_neighbours
 from starlode.operators.sampling import SEED
 from starlode.operators.training import CHEAP_ROWS, COSTLY_ROWS, training_layout
 
-TREES = 100
-FOREST_DEPTH = 8
-BOOSTING_DEPTH = 3
 LOGISTIC_ITERATIONS = 1_000
 SVM_TOLERANCE = 1e-3
-KERNEL_LANDMARKS = 400
-VOTERS = 5
-HIDDEN_LAYERS = (128, 64, 32)
-NETWORK_ITERATIONS = 40
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """The sizes of the models. Every tree level and every network pass reads all training rows once."""
+
+    trees: int = 100
+    forest_depth: int = 8
+    boosting_depth: int = 3
+    kernel_landmarks: int = 400
+    voters: int = 5
+    hidden_layers: Sequence[int] = (128, 64, 32)
+    network_passes: int = 40
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,7 @@ class Training:
     rows: DataFrame
     sizes: dict[int, int]
     seed: int = SEED
+    tuning: Tuning = Tuning()
 
     @property
     def count(self) -> int:
@@ -97,21 +104,21 @@ def _logistic(training: Training) -> Classifier:
 
 
 def _forest(training: Training) -> Classifier:
-    forest = RandomForestClassifier(
-        numTrees=TREES, maxDepth=FOREST_DEPTH, cacheNodeIds=True, seed=training.seed, **training.weighting
-    )
+    forest = RandomForestClassifier(cacheNodeIds=True, seed=training.seed, **training.weighting)
+    forest.setParams(numTrees=training.tuning.trees, maxDepth=training.tuning.forest_depth)
     return _from_mllib(forest.fit(training.laid_out()))
 
 
 def _boosted_trees(training: Training) -> Classifier:
-    boosting = GBTClassifier(maxIter=TREES, maxDepth=BOOSTING_DEPTH, seed=training.seed, **training.weighting)
+    boosting = GBTClassifier(seed=training.seed, **training.weighting)
+    boosting.setParams(maxIter=training.tuning.trees, maxDepth=training.tuning.boosting_depth)
     return _from_mllib(boosting.fit(training.laid_out()))
 
 
 def _network(training: Training) -> Classifier:
-    examples = training.laid_out()
-    layers = [examples.first().features.size, *HIDDEN_LAYERS, 2]
-    network = MultilayerPerceptronClassifier(layers=layers, maxIter=NETWORK_ITERATIONS, seed=training.seed)
+    examples, tuning = training.laid_out(), training.tuning
+    layers = [examples.first().features.size, *tuning.hidden_layers, 2]
+    network = MultilayerPerceptronClassifier(layers=layers, maxIter=tuning.network_passes, seed=training.seed)
     model = network.fit(examples)
     return _from_mllib(model, model.summary().objectiveHistory)
 
@@ -133,7 +140,8 @@ def _linear_svm(training: Training) -> Classifier:
 
 def _kernel_features(training: Training) -> Column:
     """Features whose dot products approximate ``exp(-squared distance / inputs)`` (Williams and Seeger, 2001)."""
-    landmarks = sample_matrix(_dense(training.rows), training.count, KERNEL_LANDMARKS, training.seed + 1)
+    wanted = training.tuning.kernel_landmarks
+    landmarks = sample_matrix(_dense(training.rows), training.count, wanted, training.seed)
 
     def kernel(points: np.ndarray) -> np.ndarray:
         return np.exp(-squared_distances(points, landmarks) / landmarks.shape[1])
@@ -151,7 +159,7 @@ def _kernel_features(training: Training) -> Column:
 
 def _kernel_svm(training: Training) -> Classifier:
     features = _kernel_features(training)
-    linear = _linear_svm(Training(training.rows.withColumn("features", features), training.sizes, training.seed))
+    linear = _linear_svm(replace(training, rows=training.rows.withColumn("features", features)))
     return Classifier(lambda rows: linear.score(rows.withColumn("features", features)))
 
 
@@ -159,7 +167,7 @@ def _knn(training: Training) -> Classifier:
     labels = training.rows.selectExpr("id AS neighbour_id", "label AS vote")
 
     def score(rows: DataFrame) -> DataFrame:
-        found = approximate_neighbours(_dense(rows), _dense(training.rows), VOTERS, seed=training.seed + 1)
+        found = approximate_neighbours(_dense(rows), _dense(training.rows), training.tuning.voters, seed=training.seed)
         votes = lookup(found, labels, "neighbour_id").groupBy("id").agg(F.avg("vote").alias("probability"))
         return rows.join(votes, "id")
 

@@ -23,7 +23,7 @@ from starlode.functions.columns import ratio_excess, text_array
 from starlode.functions.lists import joined
 from starlode.functions.sets import jaccard_distance, masked, subset_masks
 from starlode.operators.joins import lookup
-from starlode.session import materialize, small_frame
+from starlode.session import materialize, small_frame, task_count
 
 _MAX_LISTED_SUFFIX = 16
 _LISTED_SUBSETS_PER_ROW = 24
@@ -92,8 +92,7 @@ def _initial_state(baskets: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _sized_for(state: DataFrame, produced_rows: int) -> DataFrame:
     """Partition by the rows that the next step makes, which Spark cannot tell from the size of its input."""
-    cores = state.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, produced_rows // _MIN_ROWS_PER_TASK), produced_rows // _MAX_ROWS_PER_TASK)
+    tasks = task_count(state.sparkSession, produced_rows, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
     return state.repartition(tasks) if tasks > 1 and tasks > state.rdd.getNumPartitions() else state
 
 

@@ -21,6 +21,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 0.01
 
 _ATTEMPTS = 3
+# K-means clusters are compact, so a small sample of each gives their mean distances.
+_SILHOUETTE_SAMPLE = 400
 
 
 class Segmentation(NamedTuple):
@@ -62,7 +64,7 @@ def best_kmeans(points: DataFrame, candidates: range, seed: int = SEED) -> Segme
     for model in models.values():
         labelled = model.transform(labelled)
     labelled = materialize(labelled.drop("features"))
-    per_cluster = silhouettes(labelled, [f"of_{k}" for k in models], seed)
+    per_cluster = silhouettes(labelled, [f"of_{k}" for k in models], seed, _SILHOUETTE_SAMPLE)
     means = dict(per_cluster.groupBy("labelling").agg(F.expr("sum(points * silhouette) / sum(points)")).collect())
     scores = {k: means[position] for position, k in enumerate(models)}
     best = max(scores, key=lambda k: (scores[k], -k))

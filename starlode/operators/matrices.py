@@ -7,9 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starlode.operators.sampling import ticket
+from starlode.operators.sampling import lot
 
 # Distances are computed in slabs of about this many, which keeps them in the processor's cache.
 _SLAB_ENTRIES = 1 << 18
@@ -57,6 +56,6 @@ def float_slack(*matrices: np.ndarray) -> float:
 
 def sample_matrix(points: DataFrame, rows: int, size: int, seed: int) -> np.ndarray:
     """About ``size`` random vectors, and never more, of the ``rows`` points (``id``, ``vector``)."""
-    order = ticket("id", seed)
-    drawn = points.where(F.pmod(order, F.lit(rows)) < 2 * size).orderBy(order).limit(size)
+    order = lot("id", seed)
+    drawn = points.where(order <= 2 * size / rows).orderBy(order).limit(size)
     return as_matrix(drawn.select("vector").toArrow()["vector"])

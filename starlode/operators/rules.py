@@ -43,8 +43,10 @@ def association_rules(
     ``itemsets`` is a materialized result of ``frequent_itemsets`` with all sizes from 1. Thresholds are
     compared on whole counts, so a rule that lies exactly on one is never lost to floating point.
     """
+    # No split of a set has a lift above the inverse of the set's support.
+    promising = itemsets.where(ratio_excess("total", "baskets", min_lift) >= 0)
     splits = (
-        itemsets.where(f"size(items) > {min_antecedent:d}")
+        promising.where(f"size(items) > {min_antecedent:d}")
         .withColumn("mask", F.explode(subset_masks("items")))
         .where(f"bit_count(mask) BETWEEN {min_antecedent:d} AND size(items) - 1")
         .withColumns({"antecedent": masked("items", "mask"), "consequent": masked("items", "mask", keep=False)})

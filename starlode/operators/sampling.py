@@ -26,6 +26,11 @@ def ticket(key: str, seed: int) -> Column:
     return F.expr(f"xxhash64({seed:d}L, {quoted(key)})")
 
 
+def lot(key: str, seed: int) -> Column:
+    """A uniform number between 0 and 1 that is independent of the ticket, for drawing within a sample."""
+    return ticket(key, ~seed) / 2.0**64 + 0.5
+
+
 class _Slice(NamedTuple):
     """The rows of one stratum whose tickets, shifted right by ``shift`` bits, equal ``prefix``."""
 

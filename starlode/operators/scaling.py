@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -56,6 +56,14 @@ def normalize(frame: DataFrame) -> DataFrame:
     return frame.withColumn("norm", vectors.norm("vector")).withColumn("vector", vectors.divided("vector", "norm"))
 
 
+def concatenate(frame: DataFrame, *parts: str) -> DataFrame:
+    """Add ``features``: several MLlib vectors end to end, sparse wherever that is smaller."""
+    if frame.isEmpty():
+        # The assembler reads the sizes of the parts from the first row.
+        return frame.withColumn("features", F.col(parts[0]))
+    return VectorAssembler(inputCols=list(parts), outputCol="features").transform(frame)
+
+
 def centroid_cosines(fitted: DataFrame) -> dict[str, Column]:
     """Columns ``sim_helpful`` and ``sim_unhelpful``: cosines of a normalised vector to the label means."""
     centres = moments_by(fitted.where("label IS NOT NULL"), F.col("label"))

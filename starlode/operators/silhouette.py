@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.matrices import as_matrix, as_vectors, distance_slabs, squared_distances
-from starlode.operators.sampling import SEED, ticket
+from starlode.operators.sampling import SEED, lot
 from starlode.operators.scaling import moments_by
 
-SAMPLE_PER_CLUSTER = 2_000
+SAMPLE_PER_CLUSTER = 1_000
 
 
 class _Clusters:
@@ -107,7 +107,7 @@ def silhouettes(
     clusters = _Clusters(points, len(labellings))
     scores = F.expr("array(double(NULL))")
     if len(clusters.sizes):
-        drawn = ticket("id", seed) / 2.0**64 + 0.5 <= F.col("chance")
+        drawn = lot("id", seed) <= F.col("chance")
         sample = points.withColumn("chance", _chance(clusters, sample_size)).where(drawn).toArrow()
         scores = _point_scores(points, clusters, sample.sort_by("id"))
     return (

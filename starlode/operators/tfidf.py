@@ -1,32 +1,28 @@
-"""TF-IDF with smoothed inverse document frequencies and unit-length documents.
+"""N-grams, and TF-IDF over a pruned vocabulary of bounded size.
 
 Terms are exact text, never hashes. Documents are frames with a ``tokens`` column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlode.functions.columns import once, ratio_excess, ratio_or_zero
-from starlode.functions.labels import LABEL_NAMES
+from starlode.functions.columns import exact_ratio, once, ratio_excess
 from starlode.functions.text import ngrams, tokens
 from starlode.operators.joins import lookup
+from starlode.operators.term_matrix import TermMatrix
 from starlode.session import materialize
 
-_BAG = "array<struct<term: string, term_count: int>>"
-
-# The runs of equal values in the sorted, non-empty array ``terms``, as a bag.
-_RUNS = """transform(
-    array(filter(sequence(0, size(terms) - 1), at -> NOT terms[at] <=> get(terms, at + 1))),
-    ends -> transform(ends, (at, run) ->
-        named_struct('term', terms[at], 'term_count', at - coalesce(get(ends, run - 1), -1)))
-)[0]"""
+MAX_BROADCAST_TERMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,82 +45,58 @@ def tokenized(frame: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return frame.withColumn("tokens", once(tokens("text", stop_words))).drop("text")
 
 
-def occurrences(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per n-gram in a document, repeats included: the document's other columns, ``n`` and ``term``."""
-    kept = [name for name in documents.columns if name != "tokens"]
-    return (
-        documents.selectExpr("*", f"explode(array({', '.join(f'{size:d}' for size in set(sizes))})) AS n")
-        .where("n <= size(tokens)")
-        .selectExpr("*", "explode(sequence(1, size(tokens) - n + 1)) AS start")
-        .selectExpr(*kept, "n", "concat_ws(' ', slice(tokens, start, n)) AS term")
-    )
-
+def ngram_counts(documents: DataFrame, sizes: Sequence[int], group: str) -> DataFrame:
+    """The ``occurrences`` of every ``term``, for each of the few values of a string column."""
 
-def bags(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Replace ``tokens`` by ``bag``, the document's distinct n-grams as (``term``, ``term_count``).
-
-    Counting within the row saves shuffling every n-gram. Most lists of longer n-grams have no repeats;
-    the others are sorted and counted in runs.
-    """
-    kept = [name for name in documents.columns if name != "tokens"]
-    lists = {f"terms_{size}": ngrams("tokens", [size]) for size in sizes}
-    counted = (
-        f"""IF(size(array_distinct({terms})) = size({terms}),
-            CAST(arrays_zip({terms}, array_repeat(1, size({terms}))) AS {_BAG}),
-            transform(array(sort_array({terms})), terms -> {_RUNS})[0])"""
-        for terms in lists
-    )
-    return documents.withColumns(lists).selectExpr(*kept, f"concat({', '.join(counted)}) AS bag")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch[group].unique():
+                matrix = TermMatrix(batch["tokens"].filter(pc.equal(batch[group], value)), sizes)
+                counts = {"term": matrix.terms, "occurrences": matrix.per_term(matrix.counts)}
+                yield pa.record_batch({group: pa.repeat(value, len(matrix.terms)), **counts})
 
+    counted = documents.select(group, "tokens").mapInArrow(count, f"{group} string, term string, occurrences bigint")
+    return counted.groupBy(group, "term").agg(F.expr("sum(occurrences) AS occurrences"))
 
-def _entries(bagged: DataFrame) -> DataFrame:
-    return bagged.selectExpr("* EXCEPT (bag)", "inline_outer(bag)").where("term IS NOT NULL")
 
+def _batch_counts(documents: DataFrame, sizes: Sequence[int], min_share: float = 0.0) -> DataFrame:
+    """Per batch of documents, the counts of the terms found in at least this share of the batch."""
+    share = exact_ratio(min_share)
 
-def idf(corpus_size: Column | int) -> Column:
-    """The inverse document frequency of a term found in ``documents`` documents."""
-    return (F.log((F.lit(corpus_size) + 1) / (F.col("documents") + 1)) + 1).alias("idf")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = TermMatrix(batch["tokens"], sizes)
+            holders = matrix.holders()
+            counts = {"term": matrix.terms, "occurrences": matrix.per_term(matrix.counts), "documents": holders}
+            yield pa.record_batch(counts).filter(holders * share.denominator >= len(batch) * share.numerator)
 
-
-def unit_weights(counts: DataFrame, key: str) -> DataFrame:
-    """Add ``weight``: ``term_count`` times ``idf``, scaled so that each document has length 1."""
-    value = F.expr("term_count * idf")
-    return counts.withColumn("weight", value / F.sqrt(F.sum(value * value).over(Window.partitionBy(key))))
-
-
-def corpus_weights(
-    documents: DataFrame, key: str, sizes: Sequence[int], corpus_size: Column | int, corpus: Sequence[str] = ()
-) -> DataFrame:
-    """The TF-IDF weights of all n-grams, unpruned; the ``corpus`` columns set separate corpora apart."""
-    counts = _entries(materialize(bags(documents, sizes)))
-    frequencies = counts.groupBy(*corpus, "term").agg(F.expr("count(*) AS documents"))
-    terms = frequencies.select(*corpus, "term", idf(corpus_size))
-    return unit_weights(lookup(counts, terms, [*corpus, "term"]), key)
+    return documents.select("tokens").mapInArrow(count, "term string, occurrences bigint, documents bigint")
 
 
 def fit_vocabulary(documents: DataFrame, corpus_size: int, pruning: Pruning) -> DataFrame:
-    """The pruned vocabulary: ``term``, ``term_index``, ``occurrences``, ``documents`` and ``idf``."""
+    """The pruned vocabulary: ``term``, ``term_index``, ``occurrences``, ``documents`` and ``idf``.
+
+    A term common in the corpus is as common in some batch of it. A first pass finds those candidates and
+    a second counts only them, so the long tail of rare n-grams is never shuffled and the result is exact.
+    """
+    candidates = materialize(_batch_counts(documents, pruning.sizes, pruning.min_share).select("term").distinct())
+    if candidates.count() <= MAX_BROADCAST_TERMS:
+        candidates = F.broadcast(candidates)
     common_enough = ratio_excess("documents", F.lit(corpus_size), pruning.min_share) >= 0
     rare_enough = ratio_excess("documents", F.lit(corpus_size), pruning.max_share) <= 0
     index = (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index")
+    idf = F.expr(f"ln({corpus_size + 1} / (documents + 1)) + 1 AS idf")
     return (
-        _entries(bags(documents, pruning.sizes))
+        lookup(_batch_counts(documents, pruning.sizes), candidates, "term", "semi")
         .groupBy("term")
-        .agg(F.expr("sum(term_count) AS occurrences"), F.expr("count(*) AS documents"))
+        .agg(F.expr("sum(occurrences) AS occurrences"), F.expr("sum(documents) AS documents"))
         .where(common_enough & rare_enough)
         .orderBy(F.desc("occurrences"), "term")
         .limit(pruning.max_terms)
-        .select("term", index, "occurrences", "documents", idf(corpus_size))
+        .select("term", index, "occurrences", "documents", idf)
     )
 
 
-def vocabulary_weights(documents: DataFrame, key: str, vocabulary: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``term_count`` and ``weight`` of every vocabulary term in every document."""
-    known = lookup(occurrences(documents, sizes), vocabulary.select("term", "idf"), "term")
-    counts = known.repartition(key).groupBy(key, "term", "idf").agg(F.expr("count(*) AS term_count"))
-    return unit_weights(counts, key).drop("idf")
-
-
 @dataclass(frozen=True)
 class Vectorizer:
     """A fitted vocabulary that turns documents into sparse vectors row by row, also on a stream."""
@@ -138,12 +110,15 @@ class Vectorizer:
         rows = sorted(vocabulary.select("term", "idf").collect())
         return cls([row.term for row in rows], [row.idf for row in rows])
 
+    @property
+    def _sizes(self) -> list[int]:
+        return sorted({term.count(" ") + 1 for term in self.terms}) or [1]
+
     def transform(self, documents: DataFrame) -> DataFrame:
         """Replace ``tokens`` by ``features``, a unit-length MLlib vector."""
         # MLlib needs one dimension at least. No n-gram is empty, so that dimension stays zero.
         terms, weights = self.terms or [""], self.idf or [1.0]
-        sizes = sorted({term.count(" ") + 1 for term in terms})
-        frame = documents.withColumn("_terms", ngrams("tokens", sizes))
+        frame = documents.withColumn("_terms", ngrams("tokens", self._sizes))
         for step in (
             CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="_counts", outputCol="_values"),
@@ -152,57 +127,19 @@ class Vectorizer:
             frame = step.transform(frame)
         return frame.drop("tokens", "_terms", "_counts", "_values")
 
-
-def _compact_vectors(documents: DataFrame, key: str, sizes: Sequence[int], fitted_count: int) -> DataFrame:
-    """Unit TF-IDF vectors as a ``bag`` of numbered shared terms and the squared length of the ``rest``.
-
-    Most long n-grams occur in a single document. They match nothing else, so their weight is all that
-    matters, and the table of terms shrinks to a fraction.
-    """
-    counts = _entries(materialize(bags(documents.select(key, "label", "tokens"), sizes)))
-    frequencies = counts.groupBy("term").agg(F.expr("count(label) AS documents"), F.expr("count(*) AS holders"))
-    shared = materialize(
-        frequencies.where("documents > 0 AND holders > 1").withColumn("number", F.monotonically_increasing_id())
-    )
-    return (
-        lookup(counts, shared, "term", "left")
-        .where("number IS NOT NULL OR label IS NOT NULL")
-        .fillna({"documents": 1})
-        .select(key, "label", "number", (F.col("term_count") * idf(fitted_count)).alias("value"))
-        .groupBy(key, "label")
-        .agg(
-            F.expr("collect_list(struct(number, value)) FILTER (WHERE number IS NOT NULL) AS bag"),
-            F.expr("sum(value * value) AS square"),
-            F.expr("sum(IF(number IS NULL, value * value, 0D)) AS rest"),
-        )
-        .selectExpr(
-            key,
-            "label",
-            "transform(bag, e -> named_struct('term', e.number, 'weight', e.value / sqrt(square))) AS bag",
-            "rest / square AS rest",
-        )
-    )
-
-
-def centroid_similarities(documents: DataFrame, key: str, sizes: Sequence[int], fitted_count: int) -> DataFrame:
-    """Cosines of documents to the mean TF-IDF vector of each label: ``sim_helpful`` and ``sim_unhelpful``.
-
-    The ``fitted_count`` documents with a non-null ``label`` define the terms, their weights and the
-    centroids. The vocabulary grows with the corpus, so the centroids stay a table that is joined by
-    term. Documents without any known term give no row.
-    """
-    vectors = materialize(_compact_vectors(documents, key, sizes, fitted_count))
-    weights, names = _entries(vectors), list(LABEL_NAMES.values())
-
-    def by_label(amount: str) -> list[str]:
-        return [f"IF(label = {label}, {amount}, 0D) AS {name}" for label, name in LABEL_NAMES.items()]
-
-    # A cosine does not depend on length, so the sum of a class's vectors stands in for their mean.
-    sums = [F.sum(name).alias(name) for name in names]
-    centroids = materialize(weights.selectExpr("term", *by_label("weight")).groupBy("term").agg(*sums))
-    # A document's unshared terms add the same amount to its own centroid's square and to its product with it.
-    unshared = vectors.selectExpr(key, *by_label("rest"))
-    squares = unshared.drop(key).union(centroids.selectExpr(*(f"{n} * {n}" for n in names))).agg(*sums).first()
-    products = lookup(weights, centroids, "term").selectExpr(key, *(f"weight * {n}" for n in names))
-    cosines = (ratio_or_zero(F.sum(n), F.sqrt(F.lit(squares[n]))).alias(f"sim_{n}") for n in names)
-    return unshared.union(products).groupBy(key).agg(*cosines)
+    def weights(self, documents: DataFrame) -> DataFrame:
+        """One row per document and term in it: the string ``id``, ``term``, ``term_count`` and ``weight``."""
+        # Terms outside the vocabulary take the last weight.
+        vocabulary, idf, sizes = pa.array(self.terms, pa.string()), np.array([*self.idf, 0.0]), self._sizes
+        names = ["id", "term", "term_count", "weight"]
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = TermMatrix(batch["tokens"], sizes)
+                weights = matrix.unit_weights(idf[pc.index_in(matrix.terms, vocabulary).fill_null(-1).to_numpy()])
+                known = weights > 0
+                ids, terms = batch["id"].take(matrix.rows[known]), matrix.terms.take(matrix.columns[known])
+                yield pa.record_batch([ids, terms, matrix.counts[known], weights[known]], names)
+
+        schema = "id string, term string, term_count bigint, weight double"
+        return documents.select("id", "tokens").mapInArrow(weigh, schema)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
-from starlode.session import materialize
+from starlode.session import materialize, task_count
 
 # The fewest rows worth a task of their own, for estimators that spend much or little on each row.
 COSTLY_ROWS = 2_000
@@ -21,6 +19,5 @@ def training_layout(frame: DataFrame, key: str, rows: int, min_rows_per_task: in
     An estimator makes hundreds of passes, so tasks must be worth starting. Its random choices follow
     the order of the rows, which is fixed here so that a seed gives the same model again.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / min_rows_per_task)), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
+    tasks = task_count(frame.sparkSession, rows, min_rows_per_task, _MAX_ROWS_PER_TASK)
     return materialize(frame.repartition(tasks, key).sortWithinPartitions(key).drop(key))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +41,9 @@ def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.fillna({"tip_count": 0})
 
 
-def user_category_engagement(
-    spark: SparkSession, data_dir: str, *, top_categories: int = FEATURE_CATEGORIES
-) -> DataFrame:
-    """Give the share of each user's reviews that falls in each top category, as a taste profile."""
-    data = Dataset(spark, data_dir)
-    listed = known_pieces("categories", review_vocabulary(data, top_categories))
+def category_shares(data: Dataset, vocabulary: Sequence[str]) -> DataFrame:
+    """Per user and vocabulary category: the user's ``reviews`` in it and their ``share`` of all."""
+    listed = known_pieces("categories", vocabulary)
     # Every review also counts under a null category, which so carries the user's total.
     return (
         lookup(data["reviews"], categorised_businesses(data).withColumn("listed", listed), "business_id")
@@ -56,6 +55,14 @@ def user_category_engagement(
     )
 
 
+def user_category_engagement(
+    spark: SparkSession, data_dir: str, *, top_categories: int = FEATURE_CATEGORIES
+) -> DataFrame:
+    """Give the share of each user's reviews that falls in each top category, as a taste profile."""
+    data = Dataset(spark, data_dir)
+    return category_shares(data, review_vocabulary(data, top_categories))
+
+
 def city_monthly_trend(spark: SparkSession, data_dir: str, *, min_useful: int = MIN_USEFUL) -> DataFrame:
     """Track review volume, distinct authors, stars and helpfulness per city and month."""
     data = Dataset(spark, data_dir)

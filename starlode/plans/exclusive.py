@@ -10,6 +10,8 @@ from starlode.functions.labels import LABEL_NAMES, MIN_MEAN_USEFUL, MIN_USEFUL
 from starlode.functions.lists import joined
 from starlode.operators.itemsets import support_difference
 from starlode.operators.ranking import both_extremes
+from starlode.operators.rules import matching_antecedents
+from starlode.operators.sampling import per_label
 from starlode.plans.categories import BASKET_CATEGORIES, category_baskets
 from starlode.plans.patterns import CATEGORY_SUPPORT, MIN_SIZE, TRAIT_SUPPORT, label_itemsets, sets_as_text
 from starlode.plans.traits import CONTRAST_TRAITS, trait_baskets
@@ -87,6 +89,32 @@ def exclusive_user_patterns(spark: SparkSession, data_dir: str, output_dir: str
     return exclusive_patterns(spark, data_dir, output_dir, task="user")
 
 
+def recounted_category_contrasts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top_categories: int = BASKET_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    min_support: float = CATEGORY_SUPPORT,
+    min_size: int = MIN_SIZE,
+) -> DataFrame:
+    """Give the true supports under both labels of every category combination frequent under either.
+
+    ``exclusive_patterns`` counts a support below the minimum as 0, which makes a set just under it look
+    exclusive. Here those supports are counted too.
+    """
+    baskets = category_baskets(Dataset(spark, data_dir), top_categories, min_useful)
+    baskets = materialize(baskets.groupBy("label", "items").agg(F.expr("sum(weight) AS weight")))
+    totals = dict.fromkeys(LABEL_NAMES, 0) | dict(baskets.groupBy("label").sum("weight").collect())
+    wanted = label_itemsets(baskets, min_support, min_size).selectExpr("items AS antecedent").distinct()
+    counts = (
+        matching_antecedents(baskets, wanted)
+        .groupBy("label", F.col("antecedent").alias("items"))
+        .agg(F.expr("sum(weight) AS baskets"))
+    )
+    return sets_as_text(support_difference(counts.withColumn("total", per_label(totals))))
+
+
 def saved_pattern_chart(
     spark: SparkSession, data_dir: str, *, task: str = "category", count: int = BARS_PER_SIDE
 ) -> DataFrame:

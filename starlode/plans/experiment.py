@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.vectors import assemble, one_hot
-from starlode.operators.classifiers import Training, check_model_name, fit_classifier
+from starlode.operators.classifiers import Training, Tuning, check_model_name, fit_classifier
 from starlode.operators.evaluation import classification_report, confusion_counts, roc_auc
 from starlode.operators.sampling import Split
 from starlode.operators.scaling import standardize
@@ -51,6 +51,7 @@ class Experiment:
     """
 
     model: str
+    tuning: Tuning
     seed: int
     output_dir: str | None = None
     scored: Sequence[str] = ("test",)
@@ -64,7 +65,7 @@ class Experiment:
 
         ``inputs`` are the split's used rows with their ``features`` and the further columns to be shown.
         """
-        training = Training(inputs.where("split = 'train'"), split.train_sizes, self.seed)
+        training = Training(inputs.where("split = 'train'"), split.train_sizes, self.seed, self.tuning)
         classifier = fit_classifier(self.model, training)
         columns, is_scored = ["id", "label", "split"], F.col("split").isin(*self.scored)
         results = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.functions.labels import MIN_USEFUL
-from starlode.operators.classifiers import check_model_name
+from starlode.operators.classifiers import Tuning, check_model_name
 from starlode.operators.evaluation import confusion_counts, positive_class_scores, roc_auc
 from starlode.operators.sampling import SEED, per_label, stratified_split
 from starlode.plans.categories import FEATURE_CATEGORIES
@@ -30,6 +30,7 @@ def metadata_classifier(
     top_categories: int = FEATURE_CATEGORIES,
     min_useful: int = MIN_USEFUL,
     excluded: Sequence[str] = (),
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the named model to a class-balanced sample of the review features, and score its test quarter.
@@ -37,7 +38,7 @@ def metadata_classifier(
     ``excluded`` names further features to withhold, such as the other votes, which readers cast together
     with the useful ones. Reports label shares, class scores, the confusion matrix and ROC AUC.
     """
-    experiment = Experiment(model, seed, output_dir)
+    experiment = Experiment(model, tuning, seed, output_dir)
     rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful, excluded)
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
     return experiment.run(split, standardized_features(split.used, vector))
@@ -75,13 +76,14 @@ def metadata_mlp(
     *,
     top_categories: int = FEATURE_CATEGORIES,
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from metadata with a network of three hidden layers, testing on a fifth.
 
     Reports the training loss per pass beside the test scores.
     """
-    experiment = Experiment("mlp", seed, output_dir, ties_are_helpful=True)
+    experiment = Experiment("mlp", tuning, seed, output_dir, ties_are_helpful=True)
     rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", SMALL_TEST_SHARE, seed, balanced=True)
     return experiment.run(split, standardized_features(split.used, vector))
@@ -95,10 +97,11 @@ def class_weighted_classifier(
     model: str = "logistic",
     top_categories: int = FEATURE_CATEGORIES,
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from all reviews, giving each class the same total weight instead of thinning one."""
-    experiment = Experiment(model, seed, output_dir, ties_are_helpful=True)
+    experiment = Experiment(model, tuning, seed, output_dir, ties_are_helpful=True)
     rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", SMALL_TEST_SHARE, seed)
     weight = F.try_divide(F.lit(sum(split.class_sizes.values()) / 2), per_label(split.class_sizes))
@@ -113,6 +116,7 @@ def model_comparison(
     models: Sequence[str] = ("logistic", "forest", "boosted_trees", "rules"),
     top_categories: int = FEATURE_CATEGORIES,
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Compare models, the rule classifier among them, on one shared balanced sample and test quarter."""
@@ -128,7 +132,7 @@ def model_comparison(
             rules = RuleModel(split.rows.where("split = 'train'"), RuleSettings())
             results = rules.predict(split.rows.where("split = 'test'")).selectExpr("*", "prediction AS probability")
         else:
-            results = Experiment(model, seed).run(split, inputs).where("split = 'test'")
+            results = Experiment(model, tuning, seed).run(split, inputs).where("split = 'test'")
         results = materialize(results.select("label", "probability", "prediction"))
         scores = positive_class_scores(confusion_counts(results))
         auc = F.lit(roc_auc(results, "probability").first().auc).cast("double")

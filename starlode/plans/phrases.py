@@ -4,24 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlode.functions.columns import ratio_or_zero
 from starlode.functions.labels import LABEL_NAMES, MIN_USEFUL, helpful_label, rating_side
+from starlode.operators.corpus import Corpus
 from starlode.operators.joins import lookup
 from starlode.operators.ranking import both_extremes, top_per_group
-from starlode.operators.tfidf import (
-    Pruning,
-    centroid_similarities,
-    corpus_weights,
-    fit_vocabulary,
-    occurrences,
-    tokenized,
-    vocabulary_weights,
-)
+from starlode.operators.tfidf import Pruning, Vectorizer, fit_vocabulary, ngram_counts, tokenized
 from starlode.plans.region import CITY, STATE, region_businesses
-from starlode.session import materialize, spread
+from starlode.session import concurrently, materialize, spread
 from starlode.sources.dataset import Dataset, read_file
 from starlode.sources.schemas import REVIEWS
 from starlode.sources.sinks import output_folder, write_json_lines, write_report
@@ -31,8 +23,8 @@ PHRASES_PER_LIST = 30
 CENTROID_NGRAMS = range(1, 6)
 
 
-def _rated_documents(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return tokenized(spread(reviews.select("review_id", rating_side(), "text").dropna(), "review_id"), stop_words)
+def _documents(reviews: DataFrame, stop_words: Sequence[str], *columns: Column) -> DataFrame:
+    return tokenized(spread(reviews.select(F.col("review_id").alias("id"), *columns, "text"), "id"), stop_words)
 
 
 def rating_phrase_report(
@@ -51,10 +43,9 @@ def rating_phrase_report(
     """
     data = Dataset(spark, data_dir)
     reviews = read_file(spark, review_file, REVIEWS) if review_file else data["reviews"]
-    counts = (
-        occurrences(_rated_documents(reviews, data.stop_words()), sizes)
-        .groupBy("rating", "n", F.col("term").alias("phrase"))
-        .agg(F.expr("count(*) AS occurrences"))
+    documents = _documents(reviews, data.stop_words(), rating_side()).where("rating IS NOT NULL")
+    counts = ngram_counts(documents, sizes, "rating").selectExpr(
+        "rating", "length(term) - length(replace(term, ' ')) + 1 AS n", "term AS phrase", "occurrences"
     )
     leading = top_per_group(counts, ["rating", "n"], [F.desc("occurrences"), "phrase"], count)
     if output_dir:
@@ -79,15 +70,14 @@ def rating_phrase_weights(
 ) -> DataFrame:
     """Weigh the phrases of high and of low reviews by summed TF-IDF, each rating being its own corpus."""
     data = Dataset(spark, data_dir)
-    reviews = data["reviews"]
-    sizes = dict(reviews.where("text IS NOT NULL").groupBy(rating_side()).count().collect())
-    corpus_size = F.when(F.col("rating") == "high", sizes.get("high", 0)).otherwise(sizes.get("low", 0))
-    documents = _rated_documents(reviews, data.stop_words())
-    totals = (
-        corpus_weights(documents, "review_id", [size], corpus_size, ["rating"])
-        .groupBy("rating", F.col("term").alias("phrase"))
-        .agg(F.expr("sum(weight) AS weight"))
-    )
+    reviews, stop_words = data["reviews"].where("text IS NOT NULL"), data.stop_words()
+
+    def summed_weights(rating: str) -> DataFrame:
+        one_class = _documents(reviews.where(rating_side() == rating), stop_words, F.lit(1).alias("label"))
+        sums = Corpus(one_class, [size]).term_sums()
+        return sums.selectExpr(f"'{rating}' AS rating", "term AS phrase", f"{LABEL_NAMES[1]} AS weight")
+
+    totals = DataFrame.union(*concurrently(spark, summed_weights, ["high", "low"]))
     return top_per_group(totals, ["rating"], [F.round("weight", 6).desc(), "phrase"], count)
 
 
@@ -96,28 +86,17 @@ def helpfulness_phrases(
 ) -> DataFrame:
     """Find the phrases whose mean TF-IDF differs most between helpful and unhelpful reviews."""
     data = Dataset(spark, data_dir)
-    labelled = data["reviews"].where("useful IS NOT NULL").select("review_id", helpful_label(min_useful), "text")
-    class_sizes = dict(labelled.groupBy("label").count().collect())
-    means = (
-        ratio_or_zero(F.expr(f"sum(IF(label = {label}, weight, 0D))"), F.lit(class_sizes.get(label, 0))).alias(
-            f"mean_{name}"
-        )
-        for label, name in LABEL_NAMES.items()
-    )
-    documents = tokenized(spread(labelled, "review_id"), data.stop_words())
-    phrases = (
-        corpus_weights(documents, "review_id", [size], sum(class_sizes.values()))
-        .groupBy(F.col("term").alias("phrase"))
-        .agg(*means)
-        .selectExpr("*", "mean_helpful - mean_unhelpful AS difference")
-    )
+    labelled = data["reviews"].where("useful IS NOT NULL")
+    corpus = Corpus(_documents(labelled, data.stop_words(), helpful_label(min_useful)), [size])
+    means = (f"{name} / {max(corpus.class_sizes[label], 1)} AS mean_{name}" for label, name in LABEL_NAMES.items())
+    phrases = corpus.term_sums().selectExpr("term AS phrase", *means)
+    phrases = phrases.selectExpr("*", "mean_helpful - mean_unhelpful AS difference")
     return both_extremes(phrases, "difference", "phrase", count).select("side", "rank", *phrases.columns)
 
 
 def _documents_and_vocabulary(data: Dataset, pruning: Pruning) -> tuple[DataFrame, DataFrame]:
-    reviews = data["reviews"].select("review_id", "text")
-    documents = tokenized(spread(reviews, "review_id"), data.stop_words())
-    return documents, fit_vocabulary(documents, reviews.count(), pruning)
+    documents = materialize(_documents(data["reviews"], data.stop_words()))
+    return documents, fit_vocabulary(documents, data["reviews"].count(), pruning)
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, *, pruning: Pruning = Pruning()) -> DataFrame:
@@ -128,7 +107,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str, *, pruning: Pruning = P
 def tfidf_weights(spark: SparkSession, data_dir: str, *, pruning: Pruning = Pruning()) -> DataFrame:
     """Give every review's unit-length TF-IDF vector over the pruned vocabulary, one row per term."""
     documents, vocabulary = _documents_and_vocabulary(Dataset(spark, data_dir), pruning)
-    return vocabulary_weights(documents, "review_id", vocabulary, pruning.sizes)
+    return Vectorizer.of(vocabulary).weights(documents).withColumnRenamed("id", "review_id")
 
 
 def text_centroid_similarity(spark: SparkSession, data_dir: str, *, min_useful: int = MIN_USEFUL) -> DataFrame:
@@ -137,8 +116,5 @@ def text_centroid_similarity(spark: SparkSession, data_dir: str, *, min_useful:
     Reviews without a vote count are scored too, but they shape neither the terms nor the averages.
     """
     data = Dataset(spark, data_dir)
-    reviews = data["reviews"].select("review_id", helpful_label(min_useful), "text")
-    labelled = reviews.where("label IS NOT NULL").count()
-    documents = tokenized(spread(reviews, "review_id"), data.stop_words())
-    similarities = centroid_similarities(documents, "review_id", CENTROID_NGRAMS, labelled)
-    return reviews.drop("text").join(similarities, "review_id", "left").fillna(0.0, similarities.columns[1:])
+    documents = _documents(data["reviews"], data.stop_words(), helpful_label(min_useful))
+    return Corpus(documents, CENTROID_NGRAMS).similarities().withColumnRenamed("id", "review_id")

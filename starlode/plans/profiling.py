@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlode.functions.columns import numeric_columns
 from starlode.functions.labels import MIN_USEFUL, helpful_label

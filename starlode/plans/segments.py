@@ -22,8 +22,9 @@ from starlode.operators.statistics import OUTLIER_Z, f_scores, group_moments, ou
 from starlode.operators.training import training_layout
 from starlode.plans.businesses import BUSINESS_FEATURES, business_table
 from starlode.plans.categories import FEATURE_CATEGORIES
-from starlode.plans.features import FEATURES, VOTES, user_table
-from starlode.session import materialize, spread
+from starlode.plans.engagement import category_shares
+from starlode.plans.features import FEATURES, VOTES, review_vocabulary, user_table
+from starlode.session import materialize, small_frame, spread
 from starlode.sources.dataset import Dataset
 from starlode.sources.sinks import write_report, write_table
 
@@ -165,6 +166,31 @@ def business_kmeans(
     return _assignments(found, "business_id")
 
 
+def user_taste_kmeans(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    top_categories: int = FEATURE_CATEGORIES,
+    min_k: int = MIN_K,
+    max_k: int = MAX_K,
+    seed: int = SEED,
+) -> DataFrame:
+    """Segment users by taste, the share of their reviews in each top category, choosing k by silhouette.
+
+    Users who reviewed no top category are left out. Reports the mean shares per cluster.
+    """
+    data = Dataset(spark, data_dir)
+    vocabulary = review_vocabulary(data, top_categories)
+    shares = F.expr("map_from_entries(collect_list((category, share))) AS shares")
+    vector = F.transform(text_array(vocabulary), lambda name: F.coalesce(F.col("shares")[name], F.lit(0.0)))
+    tastes = category_shares(data, vocabulary).groupBy(F.col("user_id").alias("id")).agg(shares)
+    found = best_kmeans(materialize(tastes.select("id", vector.alias("vector"))), range(min_k, max_k + 1), seed)
+    if output_dir:
+        write_report(_profile(found.points, vocabulary), output_dir, "taste_cluster_profile")
+    return _assignments(found, "user_id")
+
+
 def _standardised_users(spark: SparkSession, data_dir: str) -> DataFrame:
     users = user_table(Dataset(spark, data_dir))
     return standardize(materialize(users.select(F.col("user_id").alias("id"), assemble(_STANDARDISED).alias("vector"))))
@@ -238,9 +264,9 @@ def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -
     points = complete.select(
         F.col("user_id").alias("id"), assemble(columns).alias("vector"), F.expr("IF(elite <> '', 1, 0) AS is_elite")
     )
-    return (
-        silhouettes(standardize(materialize(points)), ["is_elite"], seed)
-        .selectExpr("*", "explode(array(IF(cluster = 1, 'elite', 'regular'), 'all')) AS segment")
-        .groupBy("segment")
-        .agg(F.expr("sum(points) AS users"), F.expr("sum(points * silhouette) / sum(points) AS silhouette"))
+    scores = silhouettes(standardize(materialize(points)), ["is_elite"], seed).selectExpr(
+        "explode(array(IF(cluster = 1, 'elite', 'regular'), 'all')) AS segment", "points", "silhouette"
     )
+    nobody = small_frame(spark, [("all", 0, None)], "segment string, points bigint, silhouette double")
+    mean = F.expr("try_divide(sum(points * silhouette), sum(points)) AS silhouette")
+    return scores.union(nobody).groupBy("segment").agg(F.expr("sum(points) AS users"), mean)

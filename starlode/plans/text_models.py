@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from starlode.functions.labels import MIN_USEFUL, helpful_label
 from starlode.functions.vectors import assemble
-from starlode.operators.sampling import SEED, stratified_split
-from starlode.operators.scaling import centroid_cosines, normalize
-from starlode.operators.tfidf import Pruning, Vectorizer, centroid_similarities, fit_vocabulary, tokenized
+from starlode.operators.classifiers import Tuning
+from starlode.operators.corpus import Corpus
+from starlode.operators.sampling import SEED, Split, stratified_split
+from starlode.operators.scaling import centroid_cosines, concatenate, normalize
+from starlode.operators.tfidf import Pruning, Vectorizer, fit_vocabulary, tokenized
 from starlode.plans.categories import FEATURE_CATEGORIES
 from starlode.plans.embeddings import DIMENSIONS, review_vectors
 from starlode.plans.experiment import SIMILARITIES, TEST_SHARE, Experiment, review_metadata, standardized_features
@@ -32,11 +34,20 @@ def _unit_vectors(data: Dataset, dimensions: int) -> DataFrame:
     return normalize(review_vectors(data, dimensions)).selectExpr("review_id AS id", "vector")
 
 
+def _term_features(split: Split, texts: DataFrame, data: Dataset, pruning: Pruning) -> DataFrame:
+    """Replace the ``text`` of the split's used rows by TF-IDF ``features`` fitted on the training rows."""
+    documents = materialize(tokenized(texts, data.stop_words()))
+    vocabulary = fit_vocabulary(documents.where("split = 'train'"), sum(split.train_sizes.values()), pruning)
+    return Vectorizer.of(vocabulary).transform(documents)
+
+
 def _from_terms(experiment: Experiment, data: Dataset, pruning: Pruning, min_useful: int) -> DataFrame:
     split = stratified_split(_labelled_reviews(data, min_useful), "id", TEST_SHARE, experiment.seed, balanced=True)
-    documents = materialize(tokenized(spread(split.used, "id"), data.stop_words()))
-    vocabulary = fit_vocabulary(documents.where("split = 'train'"), sum(split.train_sizes.values()), pruning)
-    return experiment.run(split, Vectorizer.of(vocabulary).transform(documents))
+    return experiment.run(split, _term_features(split, spread(split.used, "id"), data, pruning))
+
+
+def _with_text(rows: DataFrame, data: Dataset) -> DataFrame:
+    return spread(data["reviews"].selectExpr("review_id AS id", "text"), "id").join(rows, "id")
 
 
 def _write_similarities(rows: DataFrame, split: str, prefix: str) -> None:
@@ -52,13 +63,14 @@ def text_only_classifier(
     model: str = "forest",
     pruning: Pruning = Pruning(),
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from TF-IDF terms alone, scoring training rows too to expose overfitting.
 
     The vocabulary and its weights come from the training rows only.
     """
-    experiment = Experiment(model, seed, output_dir, scored=("train", "test"))
+    experiment = Experiment(model, tuning, seed, output_dir, scored=("train", "test"))
     return _from_terms(experiment, Dataset(spark, data_dir), pruning, min_useful)
 
 
@@ -72,7 +84,8 @@ def text_linear_svm(
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from TF-IDF terms with a linear support vector machine that gives probabilities."""
-    return _from_terms(Experiment("linear_svm", seed, output_dir), Dataset(spark, data_dir), pruning, min_useful)
+    experiment = Experiment("linear_svm", Tuning(), seed, output_dir)
+    return _from_terms(experiment, Dataset(spark, data_dir), pruning, min_useful)
 
 
 def text_hybrid_classifier(
@@ -83,27 +96,49 @@ def text_hybrid_classifier(
     model: str = "forest",
     top_categories: int = FEATURE_CATEGORIES,
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from metadata and the text's similarity to the average training text of each class.
 
     Writes the training rows' similarities and labels as CSV.
     """
-    experiment = Experiment(model, seed, output_dir)
+    experiment = Experiment(model, tuning, seed, output_dir)
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
     rows, vector = review_metadata(data, top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
 
     known_labels = split.used.selectExpr("id", "IF(split = 'train', label, NULL) AS label")
-    texts = spread(data["reviews"].selectExpr("review_id AS id", "text"), "id").join(known_labels, "id")
-    documents = tokenized(texts, data.stop_words())
-    similarities = centroid_similarities(documents, "id", CENTROID_NGRAMS, sum(split.train_sizes.values()))
-    used = materialize(split.used.join(similarities, "id", "left").fillna(0.0, SIMILARITIES))
+    documents = tokenized(_with_text(known_labels, data), data.stop_words())
+    similarities = Corpus(documents, CENTROID_NGRAMS).similarities()
+    used = materialize(split.used.join(similarities.drop("label"), "id"))
     _write_similarities(used, "train", f"{folder}/text")
     inputs = standardized_features(used, F.concat(vector, assemble(SIMILARITIES)))
     return experiment.run(split, inputs, shown=SIMILARITIES)
 
 
+def sparse_hybrid_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "logistic",
+    pruning: Pruning = Pruning(),
+    top_categories: int = FEATURE_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Predict helpfulness from metadata together with the text's TF-IDF terms, each term its own input."""
+    experiment = Experiment(model, tuning, seed, output_dir)
+    data = Dataset(spark, data_dir)
+    rows, vector = review_metadata(data, top_categories, min_useful)
+    split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
+    terms = _term_features(split, _with_text(split.used, data), data, pruning).withColumnRenamed("features", "terms")
+    both = standardized_features(terms, vector).withColumnRenamed("features", "metadata")
+    return experiment.run(split, concatenate(both, "metadata", "terms"))
+
+
 def embedding_only_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -112,10 +147,11 @@ def embedding_only_classifier(
     model: str = "forest",
     dimensions: int = DIMENSIONS,
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from sentence vectors alone, scoring training rows too to expose overfitting."""
-    experiment = Experiment(model, seed, output_dir, scored=("train", "test"))
+    experiment = Experiment(model, tuning, seed, output_dir, scored=("train", "test"))
     data = Dataset(spark, data_dir)
     rows = _unit_vectors(data, dimensions).join(_labelled_reviews(data, min_useful).drop("text"), "id")
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
@@ -131,13 +167,14 @@ def embedding_hybrid_classifier(
     top_categories: int = FEATURE_CATEGORIES,
     dimensions: int = DIMENSIONS,
     min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from vote-free metadata and the sentence vector's cosines to the class centres.
 
     The classes are not balanced. Writes similarities and labels as a training CSV and a test CSV.
     """
-    experiment = Experiment(model, seed, output_dir)
+    experiment = Experiment(model, tuning, seed, output_dir)
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
     rows, vector = review_metadata(data, top_categories, min_useful, excluded=(*VOTES, *USER_VOTES))
     split = stratified_split(materialize(_unit_vectors(data, dimensions).join(rows, "id")), "id", TEST_SHARE, seed)

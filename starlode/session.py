@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -76,6 +77,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """Enough tasks to use every core, but none too small to be worth starting and none too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
+    return max(worthwhile, math.ceil(work / most_per_task), 1)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a frame. Going through Arrow spares the Python tasks that a plain list would start."""
     fields = StructType.fromDDL(schema)

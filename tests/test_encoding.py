@@ -37,7 +37,8 @@ def onnx_model(tmp_path):
     floats, longs = 1, 7
     table = _message((1, 3), (1, 3), (2, floats), (8, b"table"), (9, np.eye(3, dtype="<f4").tobytes()))
     gather = _message((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
-    graph = _message((1, gather), (2, b"g"), (5, table), (11, tensor(b"input_ids", longs)), (12, tensor(b"states", floats)))
+    ends = [(11, tensor(b"input_ids", longs)), (12, tensor(b"states", floats))]
+    graph = _message((1, gather), (2, b"lookup"), (5, table), *ends)
     (tmp_path / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 13)))))
     return str(tmp_path / "model.onnx")
 

@@ -88,7 +88,8 @@ def test_the_merged_file_holds_all_columns(spark, tiny_dir, tmp_path):
     merged = study_merged_dataset(spark, tiny_dir, str(tmp_path), min_reviews=3)
     written = read_json_lines(tmp_path / "merged.jsonl")
     assert len(written) == merged.count()
-    missing = {row["column_name"]: int(row["missing"]) for row in read_csv(tmp_path / "reports/merged_missing_values.csv")}
+    report = read_csv(tmp_path / "reports/merged_missing_values.csv")
+    missing = {row["column_name"]: int(row["missing"]) for row in report}
     assert missing == {name: sum(row[name] is None for row in written) for name in written[0]}
     assert {"funny", "hours", "attributes", "state"} < set(missing)
 

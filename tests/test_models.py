@@ -43,6 +43,7 @@ def _check_predictions(result, folder, min_auc, test_share=0.25, balanced=True,
         (metadata_models.metadata_kernel_svm, 0.78, ["test"]),
         (metadata_models.metadata_knn, 0.62, ["test"]),
         (text_models.text_linear_svm, 0.65, ["test"]),
+        (text_models.sparse_hybrid_classifier, 0.8, ["test"]),
         (text_models.text_only_classifier, 0.65, ["train", "test"]),
         (text_models.embedding_only_classifier, 0.7, ["train", "test"]),
     ],
@@ -104,7 +105,8 @@ def test_models_are_compared_on_one_test_set(spark, small_dir):
 
 def test_the_rule_classifier_predicts_exactly_the_matching_reviews(spark, small_dir, tmp_path):
     result = rule_classifier(spark, small_dir, str(tmp_path)).toPandas()
-    assert set(result[result.prediction == 1].review_id) == {row["review_id"] for row in stated("rule_matches", small_dir)}
+    matching = {row["review_id"] for row in stated("rule_matches", small_dir)}
+    assert set(result[result.prediction == 1].review_id) == matching
     quota = result.label.value_counts().min()
     assert result.groupby("label").in_sample.sum().tolist() == [quota, quota]
     assert [int(row["actual"]) for row in read_csv(tmp_path / "reports/rule_scores.csv")][:2] == [quota, quota]

@@ -118,7 +118,7 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 
 
 def test_gain_ratio_is_nats_over_bits(spark):
-    frame = small_frame(spark, [("x", "c", 0), ("x", "c", 0), ("y", "c", 1), ("y", "c", 1)], "a string, b string, t int")
+    frame = small_frame(spark, [("x", "c", 0), ("y", "c", 1)] * 2, "a string, b string, t int")
     found = {row.feature: row[1:] for row in gain_ratios(class_counts(frame, ["a", "b"], "t", 3), 3).collect()}
     assert found == {"a": pytest.approx((np.log(2), 1, np.log(2))), "b": (0, 0, 0)}
 

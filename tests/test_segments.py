@@ -71,6 +71,13 @@ def test_business_kmeans(spark, small_dir, tmp_path):
     assert len(read_csv(tmp_path / "reports/business_cluster_profile.csv")) == result.k[0] * 61
 
 
+def test_user_taste_kmeans(spark, small_dir):
+    shares = pd.DataFrame(stated("user_category_engagement", small_dir))
+    tastes = shares.pivot(index="user_id", columns="category", values="share").fillna(0)
+    result = segments.user_taste_kmeans(spark, small_dir, max_k=4).toPandas()
+    _check_kmeans(result.set_index("user_id").sort_index(), tastes)
+
+
 def test_user_hierarchy(spark, small_dir, users, tmp_path):
     result = segments.user_hierarchical_clusters(spark, small_dir, str(tmp_path)).orderBy("user_id").toPandas()
     assert (set(result.cluster), set(result.leaf)) == (set(range(5)), set(range(30)))
