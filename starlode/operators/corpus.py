@@ -9,12 +9,12 @@ block knows, as most long n-grams are, does not travel back at all.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starlode.functions.columns import ratio_or_zero
@@ -60,37 +60,13 @@ class _Block:
         return pa.table({"block": number, "position": positions, "term": self.matrix.terms, **self.values})
 
 
-@dataclass(frozen=True)
-class _Passes:
-    """What a block computes in each of the passes over the corpus."""
-
-    sizes: Sequence[int]
-    corpus_size: int
-
-    def frequencies(self, documents: pa.Table) -> pa.Table:
-        return _Block(documents, self.sizes).terms()
-
-    def sums(self, documents: pa.Table, totals: pa.Table) -> pa.Table:
-        block = _Block(documents, self.sizes)
-        block.weigh(totals, self.corpus_size)
-        block.values["shared"] = np.isin(np.arange(len(block.matrix.terms)), totals["position"].to_numpy())
-        return block.terms()
-
-    def products(self, documents: pa.Table, totals: pa.Table) -> pa.Table:
-        block = _Block(documents, self.sizes)
-        weights, matrix = block.weigh(totals, self.corpus_size), block.matrix
-        block.adopt(totals, *_SUMS)
-        products = {name: matrix.per_document(weights * block.values[name][matrix.columns]) for name in _SUMS}
-        return pa.table({"id": block.documents["id"], "label": block.documents["label"], **products})
-
-
-def _shared_totals(terms: DataFrame, added: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+def _shared_totals(terms: DataFrame, added: Sequence[str], kept: Sequence[str] = ()) -> GroupedData:
     """For every block's terms that other blocks have too, the totals over all blocks."""
     # Leading with a hash lets the sort compare numbers in place of texts that begin alike.
     same_term = Window.partitionBy(F.xxhash64("term"), "term")
     totals = (F.sum(name).over(same_term).alias(name) for name in added)
     counted = terms.select("block", "position", *kept, *totals, F.count("*").over(same_term).alias("blocks"))
-    return counted.where("blocks > 1").drop("blocks")
+    return counted.where("blocks > 1").drop("blocks").groupBy("block")
 
 
 class Corpus:
@@ -101,20 +77,28 @@ class Corpus:
 
     def __init__(self, documents: DataFrame, sizes: Sequence[int]):
         documents = materialize(documents.select("id", "label", "tokens"))
-        classes = documents.groupBy("label").agg(F.expr("count(*)"), F.expr("sum(size(tokens) + 1)")).collect()
-        self.class_sizes = dict.fromkeys(LABEL_NAMES, 0) | {c[0]: c[1] for c in classes if c[0] is not None}
-        blocks = task_count(documents.sparkSession, sum(c[2] for c in classes), MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
-        self._blocks = documents.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))")).groupBy("block")
-        self._passes = _Passes(sizes, sum(self.class_sizes.values()))
-
-    def _revisit(self, totals: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return self._blocks.cogroup(totals.groupBy("block")).applyInArrow(lambda left, right: step(left, right), schema)
+        totals = [F.expr("count(*) AS documents"), F.expr("sum(size(tokens) + 1) AS tokens")]
+        classes = documents.groupBy("label").agg(*totals).collect()
+        self.class_sizes = {label: sum(c.documents for c in classes if c.label == label) for label in LABEL_NAMES}
+        blocks = task_count(documents.sparkSession, sum(c.tokens for c in classes), MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
+        numbered = documents.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
+        self._blocks, self._sizes = numbered.groupBy("block"), sizes
 
     def _block_sums(self) -> DataFrame:
-        passes = self._passes
-        frequencies = self._blocks.applyInArrow(lambda documents: passes.frequencies(documents), _TERM_COLUMNS)
-        schema = f"{_TERM_COLUMNS}, {_SUM_COLUMNS}, shared boolean"
-        return self._revisit(_shared_totals(frequencies, ["documents"]), passes.sums, schema)
+        """Every block's terms, with their corpus frequency and their weight summed per label."""
+        sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
+
+        def frequencies(documents: pa.Table) -> pa.Table:
+            return _Block(documents, sizes).terms()
+
+        def sums(documents: pa.Table, totals: pa.Table) -> pa.Table:
+            block = _Block(documents, sizes)
+            block.weigh(totals, corpus_size)
+            terms = block.terms()
+            return terms.append_column("shared", pc.is_in(terms["position"], totals["position"]))
+
+        shared = _shared_totals(self._blocks.applyInArrow(frequencies, _TERM_COLUMNS), ["documents"])
+        return self._blocks.cogroup(shared).applyInArrow(sums, f"{_TERM_COLUMNS}, {_SUM_COLUMNS}, shared boolean")
 
     def term_sums(self) -> DataFrame:
         """Per ``term``, its weight summed over the documents of label 1 (``helpful``) and 0 (``unhelpful``)."""
@@ -122,9 +106,19 @@ class Corpus:
 
     def similarities(self) -> DataFrame:
         """Every document's cosines to the mean vector of each label: ``sim_helpful`` and ``sim_unhelpful``."""
+        sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
+
+        def multiply(documents: pa.Table, totals: pa.Table) -> pa.Table:
+            block = _Block(documents, sizes)
+            weights, matrix = block.weigh(totals, corpus_size), block.matrix
+            block.adopt(totals, *_SUMS)
+            found = {name: matrix.per_document(weights * block.values[name][matrix.columns]) for name in _SUMS}
+            return pa.table({"id": block.documents["id"], "label": block.documents["label"], **found})
+
         # A cosine does not depend on length, so the sum of a class's vectors stands in for their mean.
         centroids = _shared_totals(self._block_sums().where("shared"), _SUMS, kept=["documents"])
-        products = materialize(self._revisit(centroids, self._passes.products, f"id string, label int, {_SUM_COLUMNS}"))
+        schema = f"id string, label int, {_SUM_COLUMNS}"
+        products = materialize(self._blocks.cogroup(centroids).applyInArrow(multiply, schema))
         # That sum's squared length is the total of its products with the class's own documents.
         squares = products.selectExpr(*(f"sum(IF(label = {k}, {name}, 0D))" for k, name in LABEL_NAMES.items())).first()
         cosines = (ratio_or_zero(n, F.lit(math.sqrt(s or 0))).alias(f"sim_{n}") for n, s in zip(_SUMS, squares))

@@ -1,16 +1,27 @@
 """Every job with an exact result against its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starlode import statements
 from starlode.jobs import all_jobs
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, rows_of, stated
 
 STATED_JOBS = [name for name in all_jobs() if name in statements.names()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir):
+    """The selected jobs, run side by side, since on small tables each spends most of its time planning."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: rows_of(job(spark, small_dir)), all_jobs()[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, small_dir, name):
+def test_job_matches_its_statement(results, small_dir, name):
     expected = stated(name, small_dir)
     assert expected
-    assert_same_rows(all_jobs()[name](spark, small_dir), expected)
+    assert_same_rows(results[name].result(), expected)
