@@ -1,14 +1,12 @@
 """A partition of space that turns distance joins into joins on equal keys.
 
 Points live in the cell of their nearest centre. A query visits only the cells that can hold a point
-within its reach, and meets their residents in blocks of bounded size. A crowded cell is cut into
-several blocks, so no task grows with the data.
+within its reach. The centres are broadcast, which is why their number is bounded.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +27,10 @@ from starlode.session import materialize
 
 POINTS_PER_CELL = 600
 MAX_CELLS = 16_384
-MAX_BLOCK_RESIDENTS = 4_000
-MAX_BLOCK_VISITORS = 20_000
 
 _SAMPLE_PER_CELL = 40
 _CENTRE_PASSES = 6
 
-Kernel = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared.argmin(axis=1) for _, squared in distance_slabs(points, centres)])
@@ -51,41 +45,34 @@ def _place_centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _rows_per_cell(frame: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(frame.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
-
-
-def _pieces(rows_per_cell: np.ndarray, limit: int) -> Column:
-    """Into how many pieces the rows of a row's ``cell`` are cut."""
-    return F.lit(np.maximum(np.ceil(rows_per_cell / limit), 1).astype(np.int32))[F.col("cell")]
-
-
 class Cells:
-    """The cells of ``rows`` points, one at least, with a unique ``id`` and a ``vector``."""
+    """The cells of ``rows`` points, one at least, with a unique ``id`` and a ``vector``.
+
+    ``residents`` are those points with their ``cell``.
+    """
 
     def __init__(self, points: DataFrame, rows: int, seed: int = SEED):
         wanted = min(math.ceil(rows / POINTS_PER_CELL), MAX_CELLS)
         self.centres = _place_centres(sample_matrix(points, rows, wanted * _SAMPLE_PER_CELL, seed), wanted)
         self._shared_centres = points.sparkSession.sparkContext.broadcast(self.centres)
         self.residents = materialize(points.withColumn("cell", self.closest(1)[0]))
-        self._sizes = _rows_per_cell(self.residents, len(self))
 
     def __len__(self) -> int:
         return len(self.centres)
 
     def fewest_holding(self, points: int) -> int:
         """A number of cells that hold this many points, whichever cells they are."""
-        return int(np.searchsorted(np.sort(self._sizes).cumsum(), points)) + 1
+        sizes = sorted(rows for _, rows in self.residents.groupBy("cell").count().collect())
+        return len(self) - len(sizes) + int(np.searchsorted(np.cumsum(sizes), points)) + 1
 
     def closest(self, count: int) -> Column:
         """The ``count`` cells whose centres are nearest to ``vector``."""
         centres, count = self._shared_centres, min(count, len(self))
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<bigint>")
         def closest_cells(vectors: pa.Array) -> pa.Array:
             slabs = distance_slabs(as_matrix(vectors), centres.value)
-            chosen = [np.argpartition(squared, count - 1)[:, :count].astype(np.int32) for _, squared in slabs]
+            chosen = [np.argpartition(squared, count - 1)[:, :count] for _, squared in slabs]
             return as_vectors(np.vstack(chosen))
 
         return closest_cells("vector")
@@ -97,7 +84,7 @@ class Cells:
         """
         shared = self._shared_centres
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<bigint>")
         def reachable_cells(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
             queries, centres, limits = as_matrix(vectors), shared.value, reaches.to_numpy()
             slack, cells, lengths = float_slack(queries, centres) + np.finfo(float).tiny, [], []
@@ -105,33 +92,8 @@ class Cells:
                 apart = np.sqrt(squared_distances(centres[squared.argmin(axis=1)], centres) + slack)
                 excess = squared - squared.min(axis=1, keepdims=True)
                 reachable = excess <= 2 * apart * limits[rows, None] + 4 * slack
-                cells.append(np.nonzero(reachable)[1].astype(np.int32))
+                cells.append(np.nonzero(reachable)[1])
                 lengths.append(reachable.sum(axis=1))
             return as_lists(np.concatenate(cells), np.concatenate(lengths))
 
         return reachable_cells("vector", reach.cast("double"))
-
-    def meet(
-        self, visitors: DataFrame, kernel: Kernel, schema: str, residents: DataFrame | None = None
-    ) -> DataFrame:
-        """Run ``kernel(visitors, residents)`` on every block and return all its rows.
-
-        ``visitors`` have an ``id`` and the ``cells`` to visit; each meets every resident of those cells
-        exactly once. ``residents`` may narrow down or add columns to ``self.residents``.
-        """
-        visits = materialize(visitors).withColumn("cell", F.explode("cells")).drop("cells")
-        lanes = _pieces(_rows_per_cell(visits, len(self)), MAX_BLOCK_VISITORS)
-        shards = _pieces(self._sizes, MAX_BLOCK_RESIDENTS)
-
-        def blocks(side: DataFrame, own: str, own_count: Column, other: str, other_count: Column):
-            placed = side.withColumn(own, F.pmod(F.hash("id"), own_count))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
-            # Both sides may stem from one frame; renaming makes Spark treat their columns as different.
-            return copied.toDF(*copied.columns).groupBy("cell", "shard", "lane")
-
-        def run(arrived: pa.Table, present: pa.Table) -> pa.Table:
-            return kernel(arrived, present) if len(arrived) and len(present) else pa.table({})
-
-        arriving = blocks(visits, "lane", lanes, "shard", shards)
-        staying = blocks(self.residents if residents is None else residents, "shard", shards, "lane", lanes)
-        return arriving.cogroup(staying).applyInArrow(run, schema)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlode.operators.blocks import meet
 from starlode.operators.cells import Cells
 from starlode.operators.components import connected_components
 from starlode.operators.joins import lookup
@@ -65,17 +66,13 @@ def _anchored_points(sites: DataFrame, count: int, radius: float, min_neighbours
     cells = Cells(sites, count)
     asking = sites.select("id", "vector", cells.within(F.lit(radius)).alias("cells"))
     neighbourhoods = (
-        cells.meet(asking, partial(_count_neighbours, radius), "id string, cell int, neighbours bigint")
+        meet(asking, cells.residents, partial(_count_neighbours, radius), "id string, cell bigint, neighbours bigint")
         .groupBy("id")
         .agg((F.sum("neighbours") >= min_neighbours).alias("core"), F.collect_set("cell").alias("cells"))
     )
     known = materialize(cells.residents.join(neighbourhoods, "id"))
-    links = cells.meet(
-        known.drop("cell"),
-        partial(_link_to_cores, radius),
-        "id string, core boolean, anchor string",
-        residents=known.where("core").drop("cells"),
-    )
+    cores, schema = known.where("core").drop("cells"), "id string, core boolean, anchor string"
+    links = meet(known.drop("cell"), cores, partial(_link_to_cores, radius), schema)
     return materialize(links.groupBy("id", "core").agg(F.sort_array(F.collect_set("anchor")).alias("anchors")))
 
 

@@ -7,6 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlode.session import materialize
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a narrow table ahead of a join, and have it broadcast if its rows are few.
+
+    Spark would find out too, but only after it has shuffled the large side of the join.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has few rows per key, however skewed the keys of ``rows`` are.

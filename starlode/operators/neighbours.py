@@ -12,10 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.operators.blocks import meet
 from starlode.operators.cells import Cells
+from starlode.operators.joins import broadcast_if_small
 from starlode.operators.matrices import (
     as_matrix,
     as_vectors,
@@ -26,15 +28,21 @@ from starlode.operators.matrices import (
     squared_norms,
 )
 from starlode.operators.ranking import top_per_group
-from starlode.operators.sampling import SEED
+from starlode.operators.sampling import SEED, lot
 from starlode.session import materialize
 
 log = logging.getLogger(__name__)
 
 RECALL = 0.96
 
+# Beyond this many points, broadcast centres would give cells too large, so pivots take their place.
+MAX_POINTS_FOR_CENTRES = 40_000_000
+POINTS_PER_PIVOT = 600
+
 _TRIAL_QUERIES = 600
-_CANDIDATES = "id string, neighbour_id string, distance double, cell int"
+# Trial queries are drawn independently of centres and pivots, which would be unusually easy queries.
+_TRIAL_SEED_OFFSET = 1_000
+_CANDIDATES = "id string, neighbour_id string, distance double, cell bigint"
 
 
 def _closest_in_block(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -58,19 +66,17 @@ def _closest_in_block(count: int, visitors: pa.Table, residents: pa.Table) -> pa
     )
 
 
-def _search(cells: Cells, visitors: DataFrame, count: int) -> DataFrame:
+def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     if "reach" not in visitors.columns:
         visitors = visitors.withColumn("reach", F.lit(math.inf))
-    candidates = cells.meet(visitors, partial(_closest_in_block, count), _CANDIDATES)
+    candidates = meet(visitors, residents, partial(_closest_in_block, count), _CANDIDATES)
     return top_per_group(candidates, ["id"], ["distance", "neighbour_id"], count)
 
 
-def _cells_of(points: DataFrame, count: int, seed: int) -> Cells | None:
-    # Of equal points, only the first few by id can be anyone's neighbours; the rest would just crowd a cell.
+def _eligible(points: DataFrame, count: int) -> DataFrame:
+    """Of equal points, only the first ``count`` by id can be anyone's neighbours."""
     copies = [F.xxhash64("vector"), "vector"]
-    eligible = materialize(top_per_group(points.select("id", "vector"), copies, ["id"], count).drop("rank"))
-    rows = eligible.count()
-    return Cells(eligible, rows, seed) if rows else None
+    return materialize(top_per_group(points.select("id", "vector"), copies, ["id"], count).drop("rank"))
 
 
 def _no_neighbours(queries: DataFrame) -> DataFrame:
@@ -83,33 +89,64 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int) -> Dat
     A search of the query's own cell bounds the distance of its last neighbour. A second search visits
     just the cells within that bound.
     """
-    cells = _cells_of(points, count, SEED)
-    if cells is None:
+    queries, points = queries.select("id", "vector"), _eligible(points, count)
+    rows = points.count()
+    if not rows:
         return _no_neighbours(queries)
-    queries = queries.select("id", "vector")
-    at_home = _search(cells, queries.withColumn("cells", cells.closest(1)), count)
+    cells = Cells(points, rows)
+    at_home = _search(queries.withColumn("cells", cells.closest(1)), cells.residents, count)
     if len(cells) == 1:
         return at_home.drop("cell")
     bounds = at_home.where(F.col("rank") == count).select("id", "distance")
     bounded = queries.join(bounds, "id", "left").select(
         "id", "vector", F.coalesce("distance", F.lit(math.inf)).alias("reach")
     )
-    return _search(cells, bounded.withColumn("cells", cells.within(F.col("reach"))), count).drop("cell")
+    return _search(bounded.withColumn("cells", cells.within(F.col("reach"))), cells.residents, count).drop("cell")
 
 
-def _cells_needed(cells: Cells, queries: DataFrame, count: int, recall: float, seed: int) -> int:
-    """How many of its closest cells a query must visit, measured by an exact search for a few queries."""
-    rows = queries.count() if len(cells) > 2 else 0
-    if not rows:
-        return len(cells)
-    trial = sample_matrix(queries, rows, _TRIAL_QUERIES, seed + 1)
-    table = pa.table({"id": list(map(str, range(len(trial)))), "vector": as_vectors(trial)})
-    everywhere = F.sequence(F.lit(0), F.lit(len(cells) - 1))
-    visitors = queries.sparkSession.createDataFrame(table).withColumn("cells", everywhere)
-    truth = _search(cells, visitors, count).selectExpr("int(id) AS query", "cell").toArrow()
+def _as_queries(spark: SparkSession, vectors: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"id": list(map(str, range(len(vectors)))), "vector": as_vectors(vectors)}))
+
+
+def _search_near_centres(queries: DataFrame, cells: Cells, trial: np.ndarray, count: int, recall: float) -> DataFrame:
+    everywhere = F.expr(f"sequence(0L, {len(cells) - 1})")
+    visitors = _as_queries(queries.sparkSession, trial).withColumn("cells", everywhere)
+    truth = _search(visitors, cells.residents, count).selectExpr("int(id) AS query", "cell").toArrow()
     closeness = squared_distances(trial, cells.centres).argsort().argsort()
     needed = closeness[truth["query"].to_numpy(), truth["cell"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    visited = max(int(np.quantile(needed, recall, method="higher")), cells.fewest_holding(count))
+    log.info("Each query visits %d of %d cells", visited, len(cells))
+    return _search(queries.withColumn("cells", cells.closest(visited)), cells.residents, count)
+
+
+def _search_near_pivots(
+    queries: DataFrame, points: DataFrame, trial: np.ndarray, count: int, recall: float, seed: int
+) -> DataFrame:
+    """Keep cells small at any scale by giving each of a fixed share of the points, the pivots, its own.
+
+    The pivots stay a table. Finding the closest ones is the same search over that many times fewer points.
+    """
+    drawn = points.where(lot("id", seed) <= 1 / POINTS_PER_PIVOT)
+    pivots = materialize(drawn.groupBy("vector").agg(F.min("id").alias("id")))
+
+    def with_cells(rows: DataFrame, visited: int) -> DataFrame:
+        closest = approximate_neighbours(rows, pivots, visited, recall, seed + 1)
+        return rows.join(closest.groupBy("id").agg(F.expr("collect_set(xxhash64(neighbour_id)) AS cells")), "id")
+
+    residents = materialize(with_cells(points, 1).selectExpr("id", "vector", "cells[0] AS cell"))
+    asking = _as_queries(queries.sparkSession, trial)
+    homes = residents.selectExpr("id AS neighbour_id", "cell")
+    truth = materialize(broadcast_if_small(nearest_neighbours(asking, points, count)).join(homes, "neighbour_id"))
+
+    def recall_with(visited: int) -> float:
+        reached = truth.join(with_cells(asking, visited), "id")
+        return reached.selectExpr("avg(int(array_contains(cells, cell)))").first()[0]
+
+    visited = count
+    while recall_with(visited) < recall:
+        visited *= 2
+    log.info("Each query visits the cells of %d pivots", visited)
+    return _search(with_cells(queries, visited), residents, count)
 
 
 def approximate_neighbours(
@@ -117,13 +154,17 @@ def approximate_neighbours(
 ) -> DataFrame:
     """``count`` near points for every query, of which about the share ``recall`` are truly the nearest.
 
-    Queries visit only their closest cells. How many is measured on the data, so clustered vectors are
-    searched cheaply and structureless ones still reach the recall. Distances are always exact.
+    Queries visit only their closest cells. How many is measured by an exact search for a few trial
+    queries, so clustered vectors are searched cheaply and structureless ones still reach the recall.
+    Distances are always exact.
     """
-    cells = _cells_of(points, count, seed)
-    if cells is None:
+    if not 0 < recall <= 1:
+        raise ValueError(f"The recall must be above 0 and at most 1, not {recall}.")
+    queries, points = queries.select("id", "vector"), _eligible(points, count)
+    asking, rows = queries.count(), points.count()
+    if not (asking and rows):
         return _no_neighbours(queries)
-    queries = queries.select("id", "vector")
-    visited = max(_cells_needed(cells, queries, count, recall, seed), cells.fewest_holding(count))
-    log.info("Each query visits %d of %d cells", visited, len(cells))
-    return _search(cells, queries.withColumn("cells", cells.closest(visited)), count).drop("cell")
+    trial = sample_matrix(queries, asking, _TRIAL_QUERIES, seed + _TRIAL_SEED_OFFSET)
+    if rows > MAX_POINTS_FOR_CENTRES:
+        return _search_near_pivots(queries, points, trial, count, recall, seed).drop("cell")
+    return _search_near_centres(queries, Cells(points, rows, seed), trial, count, recall).drop("cell")

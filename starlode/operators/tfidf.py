@@ -18,11 +18,8 @@ from pyspark.sql import functions as F
 
 from starlode.functions.columns import exact_ratio, once, ratio_excess
 from starlode.functions.text import ngrams, tokens
-from starlode.operators.joins import lookup
+from starlode.operators.joins import broadcast_if_small, lookup
 from starlode.operators.term_matrix import TermMatrix
-from starlode.session import materialize
-
-MAX_BROADCAST_TERMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,9 +76,8 @@ def fit_vocabulary(documents: DataFrame, corpus_size: int, pruning: Pruning) ->
     A term common in the corpus is as common in some batch of it. A first pass finds those candidates and
     a second counts only them, so the long tail of rare n-grams is never shuffled and the result is exact.
     """
-    candidates = materialize(_batch_counts(documents, pruning.sizes, pruning.min_share).select("term").distinct())
-    if candidates.count() <= MAX_BROADCAST_TERMS:
-        candidates = F.broadcast(candidates)
+    locally_common = _batch_counts(documents, pruning.sizes, pruning.min_share)
+    candidates = broadcast_if_small(locally_common.select("term").distinct())
     common_enough = ratio_excess("documents", F.lit(corpus_size), pruning.min_share) >= 0
     rare_enough = ratio_excess("documents", F.lit(corpus_size), pruning.max_share) <= 0
     index = (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index")

@@ -103,9 +103,9 @@ def rating_gain_ratio(spark: SparkSession, data_dir: str, output_dir: str | None
     return top(gain_ratios(counts, len(CLASS_NAMES)), order, len(RATING_FEATURES))
 
 
-def _sequences(spark: SparkSession, data_dir: str, min_count: int, lengths: range) -> DataFrame:
+def _sequences(spark: SparkSession, data_dir: str, steps: Sequence[str], min_count: int, lengths: range) -> DataFrame:
     rated = profile_table(Dataset(spark, data_dir)).select("*", rating_side()).where("rating IS NOT NULL")
-    patterns = frequent_subsequences(rated, SEQUENCE_STEPS, ["rating"], min_count, lengths)
+    patterns = frequent_subsequences(rated, steps, ["rating"], min_count, lengths)
     return patterns.withColumnRenamed("rows", "businesses")
 
 
@@ -114,6 +114,7 @@ def rating_sequence_patterns(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    steps: Sequence[str] = SEQUENCE_STEPS,
     min_count: int = MIN_SEQUENCE_COUNT,
     min_length: int = 3,
     max_length: int = 4,
@@ -122,7 +123,7 @@ def rating_sequence_patterns(
 
     Reports the ten most frequent patterns per rating.
     """
-    patterns = _sequences(spark, data_dir, min_count, range(min_length, max_length + 1))
+    patterns = _sequences(spark, data_dir, steps, min_count, range(min_length, max_length + 1))
     ranked = rank_all(patterns, ["rating"], [F.desc("businesses"), "pattern"])
     if output_dir:
         leading = ranked.where(F.col("rank") <= REPORTED_RANKS).orderBy("rating", "rank")
@@ -135,13 +136,14 @@ def rating_sequence_comparison(
     data_dir: str,
     *,
     count: int = REPORTED_RANKS,
+    steps: Sequence[str] = SEQUENCE_STEPS,
     min_count: int = MIN_SEQUENCE_COUNT,
     min_length: int = 3,
     max_length: int = 4,
 ) -> DataFrame:
     """Set the leading sequences of high-rated businesses beside their counts among low-rated ones."""
     both = (
-        _sequences(spark, data_dir, min_count, range(min_length, max_length + 1))
+        _sequences(spark, data_dir, steps, min_count, range(min_length, max_length + 1))
         .groupBy("pattern")
         .agg(*(F.expr(f"sum(IF(rating = '{r}', businesses, 0)) AS {r}_count") for r in ("high", "low")))
         .where("high_count > 0")

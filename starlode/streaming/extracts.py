@@ -81,7 +81,8 @@ def stream_review_upsert(
             .groupBy("review_id")
             .agg(F.expr("max_by(record, version) AS record"), F.expr("max(version) AS version"))
         )
-        held = target.read().where("line_id IS NOT NULL").selectExpr("review_id", "(exported_at, line_id) AS held")
+        merged_before = target.current(latest).where("line_id IS NOT NULL")
+        held = merged_before.selectExpr("review_id", "(exported_at, line_id) AS held")
         newer = latest.join(held, "review_id", "left").where("held IS NULL OR version > held")
         target.upsert(newer.select("record.*", "version.*"), batch)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlode.operators import cells
+from starlode.operators import blocks, cells, neighbours
 from starlode.operators.components import connected_components
 from starlode.operators.dbscan import dbscan
 from starlode.operators.hierarchy import Hierarchy
@@ -20,8 +20,8 @@ from tests.builders import point_id, points_frame
 def small_blocks(monkeypatch):
     """Make a few hundred points take the paths of a large input: many cells, each cut into blocks."""
     monkeypatch.setattr(cells, "POINTS_PER_CELL", 40)
-    monkeypatch.setattr(cells, "MAX_BLOCK_RESIDENTS", 25)
-    monkeypatch.setattr(cells, "MAX_BLOCK_VISITORS", 100)
+    monkeypatch.setattr(blocks, "MAX_RESIDENTS", 25)
+    monkeypatch.setattr(blocks, "MAX_VISITORS", 100)
 
 
 def _grid_points_with_copies(count=600):
@@ -51,9 +51,12 @@ def test_searching_fewer_points_than_wanted(spark, search, points):
     assert search(points_frame(spark, matrix), points_frame(spark, matrix[:points]), 5).count() == 3 * points
 
 
-def test_approximate_search_reaches_its_recall_on_structureless_vectors(spark, monkeypatch):
+@pytest.mark.parametrize(("dimensions", "max_for_centres"), [(24, 10_000), (8, 1_000)], ids=["centres", "pivots"])
+def test_approximate_search_reaches_its_recall_without_structure(spark, monkeypatch, dimensions, max_for_centres):
     monkeypatch.setattr(cells, "POINTS_PER_CELL", 60)
-    queries, matrix = np.split(np.random.default_rng(0).normal(size=(4_000, 24)), [1_000])
+    monkeypatch.setattr(neighbours, "POINTS_PER_PIVOT", 20)
+    monkeypatch.setattr(neighbours, "MAX_POINTS_FOR_CENTRES", max_for_centres)
+    queries, matrix = np.split(np.random.default_rng(0).normal(size=(4_000, dimensions)), [1_000])
     found = approximate_neighbours(points_frame(spark, queries), points_frame(spark, matrix), 5)
     distances = np.array([row.distance for row in found.orderBy("id", "rank").collect()]).reshape(-1, 5)
     fifth = np.sort(brute_force.distances(queries, matrix))[:, [4]]
