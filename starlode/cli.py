@@ -14,7 +14,8 @@ from collections.abc import Callable, Sequence
 from types import UnionType
 
 from starlode.jobs import all_jobs
-from starlode.session import build_session
+from starlode.session import build_session, size_shuffles
+from starlode.sources import files
 from starlode.sources.sinks import output_folder, write_table
 
 SHOWN_ROWS = 20
@@ -73,6 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job, spark = all_jobs()[arguments.job], build_session(f"starlode {arguments.job}")
     options = _chosen(job, arguments)
+    size_shuffles(spark, files.total_bytes(spark, arguments.data_dir))
     try:
         folder = output_folder(spark, arguments.output_dir, arguments.data_dir)
         if "output_dir" in inspect.signature(job).parameters:

@@ -37,7 +37,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _place_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """Centres that follow the density of a sample. They affect the speed of a search, never its result."""
+    """Centres that follow the density of a sample. They affect the speed of a search, never an exact result."""
     centres = np.unique(sample[:count], axis=0)
     for _ in range(_CENTRE_PASSES):
         _, members, sizes = np.unique(_nearest(sample, centres), return_inverse=True, return_counts=True)

@@ -102,7 +102,7 @@ def dbscan(points: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
         .groupBy("id", F.expr("IF(core, 'core', 'border') AS role"))
         .agg(F.expr("min(rank) - 1 AS cluster"))
     )
-    verdicts = sites.join(clustered, "id").select("vector", "cluster", "role")
-    return lookup(points, verdicts, "vector", "left").selectExpr(
+    assigned = sites.join(clustered, "id").select("vector", "cluster", "role")
+    return lookup(points, assigned, "vector", "left").selectExpr(
         "id", f"coalesce(cluster, {NOISE}) AS cluster", "coalesce(role, 'noise') AS role"
     )

@@ -25,9 +25,10 @@ from starlode.functions.sets import jaccard_distance, masked, subset_masks
 from starlode.operators.joins import lookup
 from starlode.session import materialize, small_frame, task_count
 
+# The remaining subsets are counted at once if no suffix is long and they are few, per row or in all.
 _MAX_LISTED_SUFFIX = 16
 _LISTED_SUBSETS_PER_ROW = 24
-_LISTED_SUBSETS_ANYWAY = 500_000
+_LISTED_SUBSETS_ANYWAY = 1_000_000
 
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 5_000_000
@@ -65,8 +66,7 @@ def frequent_itemsets(
         state = materialize(state.where(f"size(suffix) >= {max(min_size - size, 1)}"))
         lengths = dict(state.groupBy(F.size("suffix")).count().collect())
         subsets = sum(rows * 2**length for length, rows in lengths.items())
-        affordable = max(_LISTED_SUBSETS_PER_ROW * sum(lengths.values()), _LISTED_SUBSETS_ANYWAY)
-        if subsets <= affordable and max(lengths, default=0) <= _MAX_LISTED_SUFFIX:
+        if _can_list(subsets, sum(lengths.values()), max(lengths, default=0)):
             listed = _all_extensions(_sized_for(state, subsets), keys, min_size - size, room)
             found.append(listed.where(is_frequent))
             break
@@ -80,6 +80,10 @@ def frequent_itemsets(
     return reduce(DataFrame.unionByName, found).select(*groups, "items", "baskets", "total")
 
 
+def _can_list(subsets: int, rows: int, longest: int) -> bool:
+    return longest <= _MAX_LISTED_SUFFIX and subsets <= max(_LISTED_SUBSETS_PER_ROW * rows, _LISTED_SUBSETS_ANYWAY)
+
+
 def _initial_state(baskets: DataFrame, groups: Sequence[str]) -> DataFrame:
     weight = F.sum("weight") if "weight" in baskets.columns else F.count("*")
     merged = baskets.groupBy(*groups, "items").agg(weight.alias("weight"))

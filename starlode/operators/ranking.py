@@ -22,7 +22,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with a ``rank`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a group of any size is safe.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a group of any size is safe.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank", rank).where(f"rank <= {count:d}")

@@ -1,4 +1,4 @@
-"""N-grams, and TF-IDF over a pruned vocabulary of bounded size.
+"""TF-IDF over a pruned vocabulary of bounded size.
 
 Terms are exact text, never hashes. Documents are frames with a ``tokens`` column.
 """
@@ -42,20 +42,6 @@ def tokenized(frame: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return frame.withColumn("tokens", once(tokens("text", stop_words))).drop("text")
 
 
-def ngram_counts(documents: DataFrame, sizes: Sequence[int], group: str) -> DataFrame:
-    """The ``occurrences`` of every ``term``, for each of the few values of a string column."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch[group].unique():
-                matrix = TermMatrix(batch["tokens"].filter(pc.equal(batch[group], value)), sizes)
-                counts = {"term": matrix.terms, "occurrences": matrix.per_term(matrix.counts)}
-                yield pa.record_batch({group: pa.repeat(value, len(matrix.terms)), **counts})
-
-    counted = documents.select(group, "tokens").mapInArrow(count, f"{group} string, term string, occurrences bigint")
-    return counted.groupBy(group, "term").agg(F.expr("sum(occurrences) AS occurrences"))
-
-
 def _batch_counts(documents: DataFrame, sizes: Sequence[int], min_share: float = 0.0) -> DataFrame:
     """Per batch of documents, the counts of the terms found in at least this share of the batch."""
     share = exact_ratio(min_share)

@@ -18,7 +18,7 @@ def dump_load_validation(spark: SparkSession, data_dir: str, output_dir: str | N
     """Load the export lines into five typed tables, and return the status of every line.
 
     Rejected lines go to ``quarantine.parquet`` with their status, so loaded plus rejected lines equal
-    the input. The output folder is itself a data folder for the other jobs.
+    the input. Repeated lines and several versions of a record all stay.
     """
     folder = output_folder(spark, output_dir, data_dir)
     lines = Dataset(spark, data_dir)["dump_lines"]
@@ -26,17 +26,17 @@ def dump_load_validation(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def load(entity: str) -> DataFrame:
         parsed = parse_lines(lines.where(F.col("entity") == entity), entity)
-        judged = materialize(parsed.drop("written").withColumn("line", F.when(~is_ok, F.col("line"))))
-        write_table(judged.where(is_ok).select("record.*"), folder, entity)
-        return judged.drop("record")
+        checked = materialize(parsed.drop("written").withColumn("line", F.when(~is_ok, F.col("line"))))
+        write_table(checked.where(is_ok).select("record.*"), folder, entity)
+        return checked.drop("record")
 
     unknown = lines.where(~F.col("entity").isin(*ENTITIES)).withColumn("status", F.lit("unknown_entity"))
-    verdicts = reduce(DataFrame.unionByName, concurrently(spark, load, ENTITIES), unknown)
-    write_table(verdicts.where(~is_ok), folder, "quarantine")
+    statuses = reduce(DataFrame.unionByName, concurrently(spark, load, ENTITIES), unknown)
+    write_table(statuses.where(~is_ok), folder, "quarantine")
     if output_dir:
-        counts = verdicts.groupBy("entity", "status").count().orderBy("entity", "status")
+        counts = statuses.groupBy("entity", "status").count().orderBy("entity", "status")
         write_report(counts, folder, "line_statuses")
-    return verdicts.select("line_id", "entity", "status")
+    return statuses.select("line_id", "entity", "status")
 
 
 def review_json_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starlode.functions.labels import LABEL_NAMES, MIN_USEFUL, helpful_label, rating_side
 from starlode.operators.corpus import Corpus
 from starlode.operators.joins import lookup
+from starlode.operators.leading_terms import leading_terms
 from starlode.operators.ranking import both_extremes, top_per_group
-from starlode.operators.tfidf import Pruning, Vectorizer, fit_vocabulary, ngram_counts, tokenized
+from starlode.operators.tfidf import Pruning, Vectorizer, fit_vocabulary, tokenized
 from starlode.plans.region import CITY, STATE, region_businesses
 from starlode.session import concurrently, materialize, spread
 from starlode.sources.dataset import Dataset, read_file
@@ -44,12 +45,8 @@ def rating_phrase_report(
     data = Dataset(spark, data_dir)
     reviews = read_file(spark, review_file, REVIEWS) if review_file else data["reviews"]
     documents = _documents(reviews, data.stop_words(), rating_side()).where("rating IS NOT NULL")
-    counts = ngram_counts(documents, sizes, "rating").selectExpr(
-        "rating", "length(term) - length(replace(term, ' ')) + 1 AS n", "term AS phrase", "occurrences"
-    )
-    leading = top_per_group(counts, ["rating", "n"], [F.desc("occurrences"), "phrase"], count)
+    leading = leading_terms(documents, sizes, "rating", count).withColumnRenamed("term", "phrase")
     if output_dir:
-        leading = materialize(leading)
         write_report(leading.orderBy("rating", "n", "phrase"), output_dir, "phrases")
     return leading
 

@@ -39,10 +39,10 @@ _STANDARDISED = (*FEATURES, "label")
 
 
 def _inliers(
-    table: DataFrame, key: str, judged: Sequence[str], vector: Column, limit: float, output_dir: str | None
+    table: DataFrame, key: str, screened: Sequence[str], vector: Column, limit: float, output_dir: str | None
 ) -> DataFrame:
-    """Points of the rows that are not extreme in any judged column. Reports how many are."""
-    scored = outlier_scores(materialize(table), judged, limit)
+    """Points of the rows that are not extreme in any screened column. Reports how many are."""
+    scored = outlier_scores(materialize(table), screened, limit)
     if output_dir:
         write_report(scored.selectExpr("count(*) AS rows", "count_if(is_outlier) AS outliers"), output_dir, "outliers")
     return materialize(scored.where("NOT is_outlier").select(F.col(key).alias("id"), vector.alias("vector")))

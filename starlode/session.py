@@ -19,6 +19,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 256 << 20
 MAX_CONCURRENT_JOBS = 8
 
 # No result depends on these settings; they make the jobs cheaper to run.
@@ -39,6 +41,16 @@ def build_session(name: str = "starlode", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for a large input, unless the cluster has chosen a number.
+
+    Adaptive execution merges them again wherever a step turns out to be small.
+    """
+    wanted = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
+    if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")) and not spark.conf.get(PARTITION_SETTING, None):
+        spark.conf.set(PARTITION_SETTING, wanted)
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="starlode-", ignore_cleanup_errors=True)

@@ -57,6 +57,8 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A raw table's files as they arrive."""
+        if self.is_study_set:
+            raise ValueError(f"{self.folder} is a saved study set, but streams read the raw tables.")
         file_name = self._file_name(name)
         # The braces make the path a pattern, with which the file source also accepts a single file.
         return self.spark.readStream.load(

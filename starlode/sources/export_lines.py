@@ -1,4 +1,4 @@
-"""Typed records from the raw lines of the nightly exports, with a verdict on every line."""
+"""Typed records from the raw lines of the nightly exports, with a status for every line."""
 
 from __future__ import annotations
 

@@ -47,6 +47,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in store.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a path; 0 if it does not exist."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength() if store.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     store, location = _locate(spark, path)

@@ -58,7 +58,7 @@ def stream_helpfulness_scoring(
     min_useful: int = MIN_USEFUL,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append every review's probability of being helpful, judged by its text alone, to a score table.
+    """Append every review's probability of being helpful, based on its text alone, to a score table.
 
     The first call fits a TF-IDF model on the labelled reviews written before ``train_before`` and saves
     it. Every call scores with the saved copy, so scores stay comparable across restarts. A batch owns

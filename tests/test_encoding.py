@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starlode.operators.encoding import encoded
+from starlode.operators.encoding import encoded, onnx_encoder
 from starlode.plans.embeddings import review_text_encoding
 from starlode.session import small_frame
 from tests.builders import read_table, review, write_data
@@ -56,6 +56,14 @@ def test_an_onnx_model_sees_the_whole_of_a_long_text(spark, tmp_path, onnx_model
     assert vectors.tolist() == [[0, 0.25, 0.75], [0, 1, 0], [0, 0, 0], [0.5, 0, 0.5]]
 
 
+def test_every_window_gets_the_special_tokens(tmp_path, onnx_model):
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(str(tmp_path / "tokenizer.json"))
+    tokenizer.post_processor = tokenizers.processors.TemplateProcessing(single="? $A", special_tokens=[("?", 0)])
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    assert onnx_encoder(onnx_model, window=4)(["good good good good bad bad"]).tolist() == [[0.25, 0.5, 0.25]]
+
+
 def test_batches_are_bounded_and_vectors_return_to_their_rows(spark):
     texts = small_frame(spark, [("x" * length,) for length in (5, 1, 4, 2, 3)], "text string").coalesce(1)
     vector = encoded("text", lambda: lambda batch: np.array([[len(text), len(batch)] for text in batch]), 2)

@@ -1,4 +1,4 @@
-"""The helpfulness classifiers, judged on held-out rows."""
+"""The helpfulness classifiers, scored on held-out rows."""
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,8 @@ def _check_predictions(result, folder, min_auc, test_share=0.25, balanced=True,
     ("job", "min_auc", "scored"),
     [
         (metadata_models.metadata_logistic, 0.8, ["test"]),
+        (metadata_models.metadata_forest, 0.8, ["test"]),
+        (metadata_models.metadata_boosted_trees, 0.8, ["test"]),
         (metadata_models.metadata_kernel_svm, 0.78, ["test"]),
         (metadata_models.metadata_knn, 0.62, ["test"]),
         (text_models.text_linear_svm, 0.65, ["test"]),

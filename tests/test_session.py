@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from starlode.jobs import all_jobs
-from starlode.session import CHECKPOINT_SETTING, concurrently, materialize, shared_folder
+from starlode.session import (
+    CHECKPOINT_SETTING,
+    PARTITION_SETTING,
+    concurrently,
+    materialize,
+    shared_folder,
+    size_shuffles,
+)
 from tests.builders import write_data
 
 
@@ -24,6 +31,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
+    session = spark.newSession()
+    for input_bytes, expected in ((1 << 20, None), (1 << 40, "4096"), (1 << 45, "4096")):
+        size_shuffles(session, input_bytes)
+        assert session.conf.get(PARTITION_SETTING, None) == expected
+
+
 def test_empty_tables_give_only_the_rows_that_always_exist(spark, tmp_path):
     data = write_data(tmp_path)
     jobs = {name: job for name, job in all_jobs().items() if name != "saved_pattern_chart"}

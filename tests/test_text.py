@@ -3,7 +3,8 @@
 import pytest
 
 from starlode.jobs import all_jobs
-from starlode.operators import corpus
+from starlode.operators import corpus, leading_terms
+from starlode.session import small_frame
 from tests.builders import review, write_data
 from tests.support import assert_same_rows, stated
 
@@ -38,3 +39,12 @@ def test_results_do_not_depend_on_blocks(spark, configured, monkeypatch, tmp_pat
     reviews += [review("rare", text="quince soup", useful=9), review("unseen", text="medlar soup", useful=None)]
     data = write_data(tmp_path, reviews=reviews, stop_words=[{"word": "the"}, {"word": "and"}])
     assert_same_rows(all_jobs()[name](spark, data), stated(name, data))
+
+
+@pytest.mark.parametrize("repeats", [2, 9], ids=["on no shortlist", "on every shortlist"])
+def test_the_leading_term_is_exact(spark, configured, monkeypatch, repeats):
+    monkeypatch.setattr(leading_terms, "SHORTLIST_FACTOR", 1)
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows = [("all", ["common"] * repeats + [f"local{number}"] * 3) for number in range(4)]
+    found = leading_terms.leading_terms(small_frame(spark, rows, "kind string, tokens array<string>"), [1], "kind", 1)
+    assert found.collect() == [("all", 1, "common", 4 * repeats, 1)]
