@@ -17,14 +17,14 @@ MAX_VISITORS = 20_000
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def _crowded_cells(visits: DataFrame, residents: DataFrame) -> DataFrame:
+def _crowded_cells(visits: DataFrame, residents: DataFrame, max_residents: int) -> DataFrame:
     """The cells whose residents need several ``shards`` or whose visitors need several ``lanes``."""
     return (
         visits.selectExpr("cell", "true AS visiting")
         .union(residents.selectExpr("cell", "false"))
         .groupBy("cell")
         .agg(
-            F.expr(f"ceil(count_if(NOT visiting) / {MAX_RESIDENTS}) AS shards"),
+            F.expr(f"ceil(count_if(NOT visiting) / {max_residents:d}) AS shards"),
             F.expr(f"ceil(count_if(visiting) / {MAX_VISITORS}) AS lanes"),
         )
         .where("shards * lanes > 1")
@@ -42,14 +42,16 @@ def _blocks(side: DataFrame, crowded: DataFrame, own: str, other: str) -> Groupe
     return placed.toDF(*placed.columns).groupBy("cell", "shard", "lane")
 
 
-def meet(visitors: DataFrame, residents: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def meet(
+    visitors: DataFrame, residents: DataFrame, kernel: Kernel, schema: str, max_residents: int | None = None
+) -> DataFrame:
     """Run ``kernel(visitors, residents)`` on every block and return all its rows.
 
     Visitors have an ``id`` and the ``cells`` to visit; residents are materialized and have an ``id`` and a
     ``cell``. A visitor meets every resident of its cells exactly once, however crowded a cell is.
     """
     visits = materialize(visitors).withColumn("cell", F.explode("cells")).drop("cells")
-    crowded = broadcast_if_small(_crowded_cells(visits, residents))
+    crowded = broadcast_if_small(_crowded_cells(visits, residents, max_residents or MAX_RESIDENTS))
 
     def run(arrived: pa.Table, present: pa.Table) -> pa.Table:
         return kernel(arrived, present) if len(arrived) and len(present) else pa.table({})
