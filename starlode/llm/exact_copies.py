@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlode.functions.columns import quoted
 from starlode.llm.tables import KEY, key_columns, nulls_last, one_row_per_key, stage, unpack, whole_text
 from starlode.operators.joins import lookup
 
@@ -42,7 +43,7 @@ def _full_hashes(docs: DataFrame, survivors: DataFrame, bitmap_words: int) -> Da
 
 def _judge(docs: DataFrame, prefix_length: int, bitmap_words: int) -> DataFrame:
     """Each row without its text, beside the verdict on it if it got as far as the full hash."""
-    carried = F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text"))
+    carried = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     rows = docs.select(
         *key_columns(),
         F.octet_length(normalized_text()).alias("length"),

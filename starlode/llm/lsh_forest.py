@@ -43,7 +43,7 @@ class Forest:
         return 1 - (1 - self.threshold**depth) ** self.trees
 
     def shifts(self) -> range:
-        """The bits to cut off the labels on the way up the tries, until the prefixes are short enough for the recall."""
+        """The bits to cut off the labels on the way up the tries, until the prefixes reach the recall."""
         shortest = max(depth for depth in range(1, DEPTH + 1) if self.recall_at(depth) >= self.recall)
         return range(0, (DEPTH - shortest) * SYMBOL_BITS + 1, SYMBOL_BITS)
 
