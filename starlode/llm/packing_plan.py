@@ -8,16 +8,19 @@ sequence length and not on the number of pieces.
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-# The logarithm of a length's price rises by this much per update if none of its pieces is covered.
-_RATE = 0.001
+# The logarithm of a length's price rises by the rate per update if none of its pieces is covered. Slow prices let
+# the amounts move far, and fast ones hold them to the demand, so the rate rises from the first of these to the last.
+_RATES = (1e-4, 1e-2)
 _UPDATES_PER_PRICING = 200
+_PRICINGS_PER_ROUNDING = 10
 
 
 def _best_fillings(prices: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, list[Configuration]]:
@@ -32,37 +35,34 @@ def _best_fillings(prices: np.ndarray, present: np.ndarray) -> tuple[np.ndarray,
     return values, fillings
 
 
-def solve_relaxation(demand: np.ndarray, tolerance: float, max_pricings: int) -> dict[Configuration, float]:
-    """Fractional amounts of configurations that cover ``demand[length]`` pieces of each length.
+def _relaxations(demand: np.ndarray, pricings: int) -> Iterator[tuple[dict[Configuration, float], float]]:
+    """Ever better fractional covers of ``demand[length]`` pieces of each length, each with a bound on the optimum.
 
     Every length has a price, which is multiplied up while the length is short of cover and down while it has too
     much. A configuration grows while its pieces' prices exceed the cost of a sequence. Before each run of such
     updates, one knapsack table finds the dearest configuration around every length, and the profitable ones join
-    the pool, which starts from a best-fit cover. The same table bounds the optimum from below, and the search ends
-    within ``tolerance`` of that bound, or after ``max_pricings`` tables.
+    the pool, which starts from a best-fit cover. The same table gives the lower bound (Farley, 1990).
     """
     capacity, present = len(demand) - 1, demand > 0
     prices, bound = np.linspace(0, 1, capacity + 1) * present, 0.0
     pool = {filling: float(count) for filling, count in _best_fit(demand, {}).items()}
-    for _ in range(max_pricings):
+    for rate in np.geomspace(*_RATES, pricings):
         values, fillings = _best_fillings(prices, present)
         bound = max(bound, prices @ demand / values[-1])
         for length in np.flatnonzero(present & (prices + values[::-1] >= 1 - 1e-9)).tolist():
             pool.setdefault(tuple(sorted((length, *fillings[capacity - length]), reverse=True)), 0.0)
-        pool, prices = _balance(pool, prices, demand)
-        if abs(sum(pool.values()) - bound) <= max(tolerance * bound, 1):
-            break
-    return pool
+        pool, prices = _balance(pool, prices, demand, rate)
+        yield pool, bound
 
 
 def _balance(
-    pool: Mapping[Configuration, float], prices: np.ndarray, demand: np.ndarray
+    pool: Mapping[Configuration, float], prices: np.ndarray, demand: np.ndarray, rate: float
 ) -> tuple[dict[Configuration, float], np.ndarray]:
     """One run of updates over a fixed pool: the configurations still in use, and the new prices."""
     bags = [Counter(filling) for filling in pool]
     owners = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
     lengths, copies = np.array([entry for bag in bags for entry in bag.items()]).T.copy()
-    rates = _RATE / np.maximum(demand, 1)
+    rates = rate / np.maximum(demand, 1)
     # Steps this small cannot overshoot even if all configurations that share a length move together.
     crowding = rates * np.maximum(prices, np.linspace(0, 1, len(prices))) * np.bincount(lengths, copies, len(prices))
     steps = 0.9 / np.bincount(owners, crowding[lengths] * copies)
@@ -111,10 +111,17 @@ def _round(demand: np.ndarray, amounts: Mapping[Configuration, float], lift: flo
 def plan_sequences(
     histogram: Mapping[int, int], capacity: int, *, tolerance: float = 1e-5, max_pricings: int = 150
 ) -> Counter[Configuration]:
-    """Whole numbers of configurations that hold exactly the pieces counted, by length, in ``histogram``."""
+    """Whole numbers of configurations that hold exactly the pieces counted, by length, in ``histogram``.
+
+    The search ends once a rounded plan is within ``tolerance`` of the lower bound, or after ``max_pricings``.
+    """
     demand = np.zeros(capacity + 1, np.int64)
     demand[list(histogram)] = list(histogram.values())
     if not demand.any():
         return Counter()
-    amounts = solve_relaxation(demand, tolerance, max_pricings)
-    return min((_round(demand, amounts, lift) for lift in (0.01, 0.25, 0.5, 0.75, 0.99)), key=Counter.total)
+    best = []
+    for amounts, bound in itertools.islice(_relaxations(demand, max_pricings), 0, None, _PRICINGS_PER_ROUNDING):
+        best = [min([*(_round(demand, amounts, lift) for lift in (0.01, 0.5, 0.9)), *best], key=Counter.total)]
+        if best[0].total() < bound * (1 + tolerance) + 1:
+            break
+    return best[0]
