@@ -58,34 +58,33 @@ def stream_region_reviews(
 
 
 def stream_review_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Merge the review lines of the nightly exports into a copy of the review table.
 
     The line of the latest export wins, ties by the highest line id, in whatever order lines arrive.
     Lines that do not load go to ``quarantine.parquet``. ``line_id`` is null for untouched reviews.
+    The lines are the table ``dump_lines`` of ``export_dir``, by default of the data folder.
     """
-    folder = stream_folder(spark, output_dir, data_dir, "review_upsert")
+    folder = stream_folder(spark, output_dir, data_dir, "review_upsert", exports=export_dir)
     data = Dataset(spark, data_dir)
     original = data["reviews"].selectExpr("*", "bigint(NULL) AS line_id", "CAST(NULL AS timestamp_ltz) AS exported_at")
-    target = KeyedTable(spark, folder, original.schema, ["review_id"])
+    newest = "max_by(struct(*), (exported_at, line_id))"
+    target = KeyedTable(spark, folder, original.schema, ["review_id"], newest)
     target.start_from(original)
 
     def merge(lines: DataFrame, batch: int) -> None:
         parsed = materialize(parse_lines(lines, "reviews").drop("written"))
         rejected = parsed.where(F.col("status") != OK).drop("record")
         rejected.write.parquet(f"{folder}/quarantine.parquet/batch={batch}", mode="overwrite")
-        latest = (
-            parsed.where(F.col("status") == OK)
-            .selectExpr("record.review_id", "record", "(exported_at, line_id) AS version")
-            .groupBy("review_id")
-            .agg(F.expr("max_by(record, version) AS record"), F.expr("max(version) AS version"))
-        )
-        merged_before = target.current(latest).where("line_id IS NOT NULL")
-        held = merged_before.selectExpr("review_id", "(exported_at, line_id) AS held")
-        newer = latest.join(held, "review_id", "left").where("held IS NULL OR version > held")
-        target.upsert(newer.select("record.*", "version.*"), batch)
-
-    arriving = data.stream("dump_lines", files_per_batch).where("entity = 'reviews'")
+        loaded = parsed.where(F.col("status") == OK).select("record.*", "line_id", "exported_at")
+        target.upsert(loaded.groupBy("review_id").agg(F.expr(f"{newest} AS winner")).select("winner.*"), batch)
+
+    arriving = Dataset(spark, export_dir or data_dir).stream("dump_lines", files_per_batch).where("entity = 'reviews'")
     catch_up(arriving.writeStream.foreachBatch(merge), folder)
     return target.read().drop("exported_at")

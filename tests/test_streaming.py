@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from starlode.jobs import all_jobs
 from starlode.sources import files
-from starlode.streaming import keyed_table, runner
+from starlode.streaming import keyed_table
 from starlode.streaming.extracts import stream_region_reviews, stream_review_upsert
 from starlode.streaming.scoring import stream_helpfulness_scoring
 from tests import brute_force
@@ -37,8 +37,7 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, small_dir, tmp_path,
     static = {other: read_table(small_dir, other) for other in ("businesses", "reviews")}
     data, output = write_data(tmp_path / "data", **static | {table: first}), str(tmp_path / "out")
     add_file(data, table, second)
-    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 2)
-    monkeypatch.setattr(runner, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_COMPACTION", 2)
     write_note = files.write_note
 
     def stop_in_second_batch(session, path, text=""):
@@ -57,6 +56,24 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, small_dir, tmp_path,
     assert_same_rows(all_jobs()[name](spark, data, output, files_per_batch=1), stated(name, small_dir))
 
 
+def test_small_batches_leave_a_large_snapshot_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_COMPACTION", 2)
+    rows = spark.range(50_000).selectExpr("xxhash64(id) AS key", "1L AS total")
+    table = keyed_table.KeyedTable(spark, str(tmp_path), rows.schema, ["key"], "struct(sum(total) AS total)")
+    table.start_from(rows)
+    read, paths_read = table._read, []
+    monkeypatch.setattr(table, "_read", lambda paths: paths_read.extend(paths) or read(paths))
+
+    for batch in range(3):
+        table.upsert(spark.range(2).selectExpr("xxhash64(id) AS key", "1L AS total"), batch)
+    assert paths_read and not any("snapshot_" in path for path in paths_read)
+    assert [path.name for path in tmp_path.glob("snapshot_*")] == ["snapshot_-1"]
+
+    table.upsert(rows, 3)
+    assert (tmp_path / "snapshot_3").exists()
+    assert dict(table.read().groupBy("total").count().collect()) == {2: 49_998, 5: 2}
+
+
 def test_the_region_stream_reports_totals_and_keeps_its_settings(spark, tmp_path):
     places = [business("b", city="West CHICAGO", state=None), business("far")]
     data = write_data(tmp_path / "data", businesses=places, reviews=[review("1"), review("2", business_id="far")])
