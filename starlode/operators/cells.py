@@ -1,99 +1,169 @@
 """A partition of space that turns distance joins into joins on equal keys.
 
-Points live in the cell of their nearest centre. A query visits only the cells that can hold a point
-within its reach. The centres are broadcast, which is why their number is bounded.
+Cells form a tree. An overfull cell is split by k-means in a task, and its points move to the child with the nearest
+centre, until every cell is small. The root's children, which are at most ``FANOUT``, travel with the tasks. All lower
+levels stay tables, so the number of cells grows with the data. A query descends level by level, and visits only the
+cells that can hold a point within its reach.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.matrices import (
-    as_lists,
-    as_matrix,
-    as_vectors,
-    distance_slabs,
-    float_slack,
-    sample_matrix,
-    squared_distances,
-)
-from starlode.operators.sampling import SEED
+from starlode.operators.blocks import meet
+from starlode.operators.joins import lookup
+from starlode.operators.matrices import as_lists, as_matrix, as_vectors, distance_slabs, float_slack, squared_distances
+from starlode.operators.sampling import SEED, lot
 from starlode.session import materialize
 
 POINTS_PER_CELL = 600
-MAX_CELLS = 16_384
+FANOUT = 128
 
+# A cell is split again if it holds this many times the points that it should.
+_OVERFULL = 4
 _SAMPLE_PER_CELL = 40
 _CENTRE_PASSES = 6
+_STEPS = "steps array<struct<distance: double, child: bigint, inner: boolean>>"
+_INNER_CELLS = "filter(steps, s -> s.inner).child AS cells"
 
+# Given queries, the children of one cell and the squared distances between them, marks the children to go to.
+Choice = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([squared.argmin(axis=1) for _, squared in distance_slabs(points, centres)])
 
-
-def _place_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """Centres that follow the density of a sample. They affect the speed of a search, never an exact result."""
-    centres = np.unique(sample[:count], axis=0)
+def _split(key: tuple[pa.Scalar, pa.Scalar], sample: pa.Table) -> pa.Table:
+    """Centres that follow the density of a cell's sample. They affect the speed of a search, never an exact result."""
+    points = as_matrix(sample.sort_by("lot")["vector"])
+    centres = np.unique(points[: key[1].as_py()], axis=0)
     for _ in range(_CENTRE_PASSES):
-        _, members, sizes = np.unique(_nearest(sample, centres), return_inverse=True, return_counts=True)
-        centres = np.column_stack([np.bincount(members, values) for values in sample.T]) / sizes[:, None]
-    return centres
+        nearest = np.concatenate([squared.argmin(axis=1) for _, squared in distance_slabs(points, centres)])
+        _, members, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+        centres = np.column_stack([np.bincount(members, values) for values in points.T]) / sizes[:, None]
+    parents = sample.select(["cell", "size"]).slice(0, len(centres))
+    return parents.append_column("place", pa.array(range(len(centres)))).append_column("centre", as_vectors(centres))
 
 
-class Cells:
-    """The cells of ``rows`` points, one at least, with a unique ``id`` and a ``vector``.
+def _closest(count: int, queries: pa.Table, children: pa.Table, squared: np.ndarray) -> np.ndarray:
+    chosen = np.zeros(squared.shape, bool)
+    np.put_along_axis(chosen, np.argpartition(squared, min(count, len(children)) - 1)[:, :count], True, 1)
+    return chosen
 
-    ``residents`` are those points with their ``cell``.
-    """
 
-    def __init__(self, points: DataFrame, rows: int, seed: int = SEED):
-        wanted = min(math.ceil(rows / POINTS_PER_CELL), MAX_CELLS)
-        self.centres = _place_centres(sample_matrix(points, rows, wanted * _SAMPLE_PER_CELL, seed), wanted)
-        self._shared_centres = points.sparkSession.sparkContext.broadcast(self.centres)
-        self.residents = materialize(points.withColumn("cell", self.closest(1)[0]))
+def _within_reach(queries: pa.Table, children: pa.Table, squared: np.ndarray) -> np.ndarray:
+    """A child's points lie within its radius, and beyond the plane halfway to the centre nearest the query."""
+    centres, reach = as_matrix(children["centre"]), queries["reach"].to_numpy()[:, None]
+    slack = float_slack(as_matrix(queries["vector"]), centres) + np.finfo(float).tiny
+    apart = np.sqrt(squared_distances(centres, centres) + slack)[squared.argmin(axis=1)]
+    before_plane = squared - squared.min(axis=1, keepdims=True) <= 2 * apart * reach + 4 * slack
+    radii = children["radius"].to_numpy() * (1 + 1e-9)
+    return before_plane & (np.sqrt(squared) <= radii + reach + 4 * math.sqrt(slack))
 
-    def __len__(self) -> int:
-        return len(self.centres)
 
-    def fewest_holding(self, points: int) -> int:
-        """A number of cells that hold this many points, whichever cells they are."""
-        sizes = sorted(rows for _, rows in self.residents.groupBy("cell").count().collect())
-        return len(self) - len(sizes) + int(np.searchsorted(np.cumsum(sizes), points)) + 1
+def _step(choose: Choice, queries: pa.Table, children: pa.Table) -> pa.Table:
+    children = children.sort_by("id").combine_chunks()
+    squared = squared_distances(as_matrix(queries["vector"]), as_matrix(children["centre"]))
+    chosen = choose(queries, children, squared)
+    picks = [children[name].chunk(0).take(chosen.nonzero()[1]) for name in ("id", "inner")]
+    steps = pa.StructArray.from_arrays([np.sqrt(squared[chosen]), *picks], ["distance", "child", "inner"])
+    return queries.append_column("steps", as_lists(steps, chosen.sum(axis=1)))
+
+
+class _Level:
+    """The children of some cells: their parent ``cell``, their ``id``, their ``centre``, and if they are ``inner``."""
+
+    def __init__(self, children: DataFrame, is_root: bool):
+        self.children = children
+        self._held = children.toArrow() if is_root else None
 
-    def closest(self, count: int) -> Column:
-        """The ``count`` cells whose centres are nearest to ``vector``."""
-        centres, count = self._shared_centres, min(count, len(self))
+    def descend(self, queries: DataFrame, choose: Choice) -> DataFrame:
+        """Add the ``steps`` to the chosen children. Below the root, a query gives a row for each of its ``cells``."""
+        kept, held = queries.drop("cells"), self._held
+        columns, schema = kept.columns, f"{kept.schema.toDDL()}, {_STEPS}"
 
-        @F.arrow_udf("array<bigint>")
-        def closest_cells(vectors: pa.Array) -> pa.Array:
-            slabs = distance_slabs(as_matrix(vectors), centres.value)
-            chosen = [np.argpartition(squared, count - 1)[:, :count] for _, squared in slabs]
-            return as_vectors(np.vstack(chosen))
+        def step(rows: pa.Table, children: pa.Table) -> pa.Table:
+            return _step(choose, rows.select(columns), children)
 
-        return closest_cells("vector")
+        def from_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from step(pa.table(batch), held).to_batches()
 
-    def within(self, reach: Column) -> Column:
-        """Every cell that may hold a point within ``reach`` of ``vector``.
+        if held is None:
+            return meet(queries, self.children, step, schema, max_residents=FANOUT)
+        return kept.mapInArrow(from_root, schema)
 
-        Another cell's points lie beyond the plane halfway between its centre and the query's own.
+
+class Cells:
+    """The cells of ``rows`` points, one at least, with a unique ``id`` and a ``vector``.
+
+    ``residents`` are those points with their ``cell``, and ``levels`` the tree from the top down.
+    """
+
+    def __init__(self, points: DataFrame, rows: int, seed: int = SEED):
+        self.levels: list[_Level] = []
+        settled, crowded = [], points.selectExpr("*", "0L AS cell", f"{rows:d}L AS size")
+        while True:
+            placed = self._add_level(crowded, seed + len(self.levels))
+            inner = self.levels[-1].children.where("inner").selectExpr("id AS cell", "size")
+            if inner.isEmpty():
+                break
+            settled.append(materialize(lookup(placed, inner, "cell", "anti")))
+            crowded = materialize(lookup(placed, inner, "cell"))
+        self.residents = reduce(DataFrame.unionByName, settled, placed)
+
+    def _add_level(self, points: DataFrame, seed: int) -> DataFrame:
+        """Split the cells of points that know their ``cell`` and its ``size``, and return them in their new cells."""
+        parts = F.least(F.ceil(F.col("size") / POINTS_PER_CELL), F.lit(FANOUT))
+        sample = points.select("cell", "size", "vector", parts.alias("parts"), lot("id", seed).alias("lot"))
+        centres = materialize(
+            sample.where(f"lot * size <= parts * {_SAMPLE_PER_CELL}")
+            .groupBy("cell", "parts")
+            .applyInArrow(_split, "cell bigint, size bigint, place bigint, centre array<double>")
+            .selectExpr("cell", "xxhash64(cell, place) AS id", "centre", "size AS parent_size", "false AS inner")
+        )
+        moving = points.withColumn("cells", F.array("cell")).drop("cell", "size")
+        moved = _Level(centres, not self.levels).descend(moving, partial(_closest, 1))
+        placed = materialize(moved.selectExpr("* EXCEPT (steps)", "steps[0].child AS cell", "steps[0].distance AS far"))
+        by_cell = placed.groupBy(F.col("cell").alias("id"))
+        extents = by_cell.agg(F.expr("count(*) AS size"), F.expr("max(far) AS radius"))
+        # A cell that kept all points of its parent holds points that k-means cannot tell apart.
+        inner = F.expr(f"size > {_OVERFULL * POINTS_PER_CELL} AND size < parent_size")
+        self.levels.append(_Level(materialize(centres.join(extents, "id").withColumn("inner", inner)), not self.levels))
+        return placed.drop("far")
+
+    def fewest_holding(self, points: int) -> int:
+        """A number of cells that hold this many points, whichever cells they are."""
+        leaves = reduce(DataFrame.union, (level.children.where("NOT inner").select("size") for level in self.levels))
+        sizes = [size for (size,) in leaves.orderBy("size").limit(points).collect()]
+        return int(np.searchsorted(np.cumsum(sizes), points)) + 1
+
+    def closest(self, queries: DataFrame, count: int) -> DataFrame:
+        """Give queries (``id``, ``vector``) ``count`` near ``cells``, nearest first, keeping as many at every level."""
+        choose = partial(_closest, count)
+        found = self.levels[0].descend(queries.select("id", "vector"), choose)
+        for level in self.levels[1:]:
+            found = materialize(found)
+            deeper = level.descend(found.selectExpr("id", "vector", _INNER_CELLS), choose)
+            best = F.expr(f"slice(sort_array(flatten(collect_list(steps))), 1, {count:d}) AS steps")
+            arrived = found.withColumn("steps", F.expr("filter(steps, s -> NOT s.inner)"))
+            found = arrived.unionByName(deeper).groupBy("id").agg(F.first("vector").alias("vector"), best)
+        return found.selectExpr("id", "vector", "sort_array(steps).child AS cells")
+
+    def within(self, queries: DataFrame) -> DataFrame:
+        """Give queries (``id``, ``vector``, ``reach``) all ``cells`` that may hold a point within their reach.
+
+        A query's cells may be spread over several rows.
         """
-        shared = self._shared_centres
-
-        @F.arrow_udf("array<bigint>")
-        def reachable_cells(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-            queries, centres, limits = as_matrix(vectors), shared.value, reaches.to_numpy()
-            slack, cells, lengths = float_slack(queries, centres) + np.finfo(float).tiny, [], []
-            for rows, squared in distance_slabs(queries, centres):
-                apart = np.sqrt(squared_distances(centres[squared.argmin(axis=1)], centres) + slack)
-                excess = squared - squared.min(axis=1, keepdims=True)
-                reachable = excess <= 2 * apart * limits[rows, None] + 4 * slack
-                cells.append(np.nonzero(reachable)[1])
-                lengths.append(reachable.sum(axis=1))
-            return as_lists(np.concatenate(cells), np.concatenate(lengths))
-
-        return reachable_cells("vector", reach.cast("double"))
+        columns, arrived = ["id", "vector", "reach"], []
+        travelling = queries.select(*columns)
+        for level in self.levels:
+            found = level.descend(travelling, _within_reach)
+            found = found if level is self.levels[-1] else materialize(found)
+            arrived.append(found.selectExpr(*columns, "filter(steps, s -> NOT s.inner).child AS cells"))
+            travelling = found.selectExpr(*columns, _INNER_CELLS)
+        return reduce(DataFrame.union, arrived)

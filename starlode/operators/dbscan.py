@@ -64,7 +64,7 @@ def _link_to_cores(radius: float, visitors: pa.Table, cores: pa.Table) -> pa.Tab
 def _anchored_points(sites: DataFrame, count: int, radius: float, min_neighbours: int) -> DataFrame:
     """The core and border sites: ``id``, ``core`` and the ``anchors`` of the core groups next to them."""
     cells = Cells(sites, count)
-    asking = sites.select("id", "vector", cells.within(F.lit(radius)).alias("cells"))
+    asking = cells.within(sites.withColumn("reach", F.lit(float(radius)))).drop("reach")
     neighbourhoods = (
         meet(asking, cells.residents, partial(_count_neighbours, radius), "id string, cell bigint, neighbours bigint")
         .groupBy("id")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,31 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.operators.blocks import meet
-from starlode.operators.cells import Cells
-from starlode.operators.joins import broadcast_if_small
-from starlode.operators.matrices import (
-    as_matrix,
-    as_vectors,
-    distance_slabs,
-    float_slack,
-    sample_matrix,
-    squared_distances,
-    squared_norms,
-)
+from starlode.operators.cells import FANOUT, Cells
+from starlode.operators.joins import lookup
+from starlode.operators.matrices import as_matrix, as_vectors, distance_slabs, float_slack, sample_matrix, squared_norms
 from starlode.operators.ranking import top_per_group
-from starlode.operators.sampling import SEED, lot
+from starlode.operators.sampling import SEED
 from starlode.session import materialize
 
 log = logging.getLogger(__name__)
 
 RECALL = 0.96
 
-# Beyond this many points, broadcast centres would give cells too large, so pivots take their place.
-MAX_POINTS_FOR_CENTRES = 40_000_000
-POINTS_PER_PIVOT = 600
-
 _TRIAL_QUERIES = 600
-# Trial queries are drawn independently of centres and pivots, which would be unusually easy queries.
+# Trial queries are drawn independently of the samples behind the cells, which would be unusually easy queries.
 _TRIAL_SEED_OFFSET = 1_000
 _CANDIDATES = "id string, neighbour_id string, distance double, cell bigint"
 
@@ -83,70 +72,54 @@ def _no_neighbours(queries: DataFrame) -> DataFrame:
     return queries.limit(0).selectExpr("id", "id AS neighbour_id", "0D AS distance", "0 AS rank")
 
 
+def _once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search for one query of each distinct vector, and give its neighbours to all."""
+    named = queries.selectExpr("id AS query_id", "md5(to_json(vector)) AS id", "vector")
+    found = search(materialize(named.drop("query_id").dropDuplicates(["id"])))
+    return lookup(named.drop("vector"), found, "id").selectExpr("query_id AS id", "neighbour_id", "distance", "rank")
+
+
+def _exact_search(cells: Cells, count: int, queries: DataFrame) -> DataFrame:
+    nearby = _search(cells.closest(queries, cells.fewest_holding(count)), cells.residents, count)
+    bounded = queries.join(nearby.groupBy("id").agg(F.expr("max(distance) AS reach")), "id")
+    return _search(cells.within(bounded), cells.residents, count)
+
+
 def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
     """The exact ``count`` nearest points of every query; a query that is a point finds itself.
 
-    A search of the query's own cell bounds the distance of its last neighbour. A second search visits
+    A search of the query's closest cells bounds the distance of its last neighbour. A second search visits
     just the cells within that bound.
     """
-    queries, points = queries.select("id", "vector"), _eligible(points, count)
+    points = _eligible(points, count)
     rows = points.count()
     if not rows:
         return _no_neighbours(queries)
-    cells = Cells(points, rows)
-    at_home = _search(queries.withColumn("cells", cells.closest(1)), cells.residents, count)
-    if len(cells) == 1:
-        return at_home.drop("cell")
-    bounds = at_home.where(F.col("rank") == count).select("id", "distance")
-    bounded = queries.join(bounds, "id", "left").select(
-        "id", "vector", F.coalesce("distance", F.lit(math.inf)).alias("reach")
-    )
-    return _search(bounded.withColumn("cells", cells.within(F.col("reach"))), cells.residents, count).drop("cell")
+    return _once_per_vector(queries, partial(_exact_search, Cells(points, rows), count))
 
 
 def _as_queries(spark: SparkSession, vectors: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": list(map(str, range(len(vectors)))), "vector": as_vectors(vectors)}))
 
 
-def _search_near_centres(queries: DataFrame, cells: Cells, trial: np.ndarray, count: int, recall: float) -> DataFrame:
-    everywhere = F.expr(f"sequence(0L, {len(cells) - 1})")
-    visitors = _as_queries(queries.sparkSession, trial).withColumn("cells", everywhere)
-    truth = _search(visitors, cells.residents, count).selectExpr("int(id) AS query", "cell").toArrow()
-    closeness = squared_distances(trial, cells.centres).argsort().argsort()
-    needed = closeness[truth["query"].to_numpy(), truth["cell"].to_numpy()] + 1
-    visited = max(int(np.quantile(needed, recall, method="higher")), cells.fewest_holding(count))
-    log.info("Each query visits %d of %d cells", visited, len(cells))
-    return _search(queries.withColumn("cells", cells.closest(visited)), cells.residents, count)
-
-
-def _search_near_pivots(
-    queries: DataFrame, points: DataFrame, trial: np.ndarray, count: int, recall: float, seed: int
-) -> DataFrame:
-    """Keep cells small at any scale by giving each of a fixed share of the points, the pivots, its own.
-
-    The pivots stay a table. Finding the closest ones is the same search over that many times fewer points.
-    """
-    drawn = points.where(lot("id", seed) <= 1 / POINTS_PER_PIVOT)
-    pivots = materialize(drawn.groupBy("vector").agg(F.min("id").alias("id")))
-
-    def with_cells(rows: DataFrame, visited: int) -> DataFrame:
-        closest = approximate_neighbours(rows, pivots, visited, recall, seed + 1)
-        return rows.join(closest.groupBy("id").agg(F.expr("collect_set(xxhash64(neighbour_id)) AS cells")), "id")
-
-    residents = materialize(with_cells(points, 1).selectExpr("id", "vector", "cells[0] AS cell"))
-    asking = _as_queries(queries.sparkSession, trial)
-    homes = residents.selectExpr("id AS neighbour_id", "cell")
-    truth = materialize(broadcast_if_small(nearest_neighbours(asking, points, count)).join(homes, "neighbour_id"))
+def _cells_to_visit(cells: Cells, trial: DataFrame, count: int, recall: float) -> int:
+    """How many of their closest cells the trial queries need for the recall."""
+    truth = _exact_search(cells, count, trial).select("id", "cell").collect()
 
-    def recall_with(visited: int) -> float:
-        reached = truth.join(with_cells(asking, visited), "id")
-        return reached.selectExpr("avg(int(array_contains(cells, cell)))").first()[0]
+    def needed_among(width: int) -> float:
+        routes = dict(cells.closest(trial, width).select("id", "cells").collect())
+        places = [routes[query].index(cell) + 1 if cell in routes[query] else math.inf for query, cell in truth]
+        return np.quantile(places, recall, method="higher")
 
-    visited = count
-    while recall_with(visited) < recall:
-        visited *= 2
-    log.info("Each query visits the cells of %d pivots", visited)
-    return _search(with_cells(queries, visited), residents, count)
+    width = FANOUT
+    while math.isinf(needed := needed_among(width)):
+        width *= 4
+    visited = max(int(needed), cells.fewest_holding(count))
+    # A narrow descent can lose a cell at an upper level that a wide one ranks high.
+    while math.isinf(needed_among(visited)):
+        visited += 1 + visited // 2
+    log.info("Each query visits %d cells", visited)
+    return visited
 
 
 def approximate_neighbours(
@@ -165,6 +138,6 @@ def approximate_neighbours(
     if not (asking and rows):
         return _no_neighbours(queries)
     trial = sample_matrix(queries, asking, _TRIAL_QUERIES, seed + _TRIAL_SEED_OFFSET)
-    if rows > MAX_POINTS_FOR_CENTRES:
-        return _search_near_pivots(queries, points, trial, count, recall, seed).drop("cell")
-    return _search_near_centres(queries, Cells(points, rows, seed), trial, count, recall).drop("cell")
+    cells = Cells(points, rows, seed)
+    visited = _cells_to_visit(cells, _as_queries(queries.sparkSession, trial), count, recall)
+    return _once_per_vector(queries, lambda unique: _search(cells.closest(unique, visited), cells.residents, count))

@@ -18,8 +18,9 @@ from tests.builders import point_id, points_frame
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    """Make a few hundred points take the paths of a large input: many cells, each cut into blocks."""
-    monkeypatch.setattr(cells, "POINTS_PER_CELL", 40)
+    """Make a few hundred points take the paths of a large input: a tree of cells, each cut into blocks."""
+    monkeypatch.setattr(cells, "POINTS_PER_CELL", 20)
+    monkeypatch.setattr(cells, "FANOUT", 4)
     monkeypatch.setattr(blocks, "MAX_RESIDENTS", 25)
     monkeypatch.setattr(blocks, "MAX_VISITORS", 100)
 
@@ -51,11 +52,10 @@ def test_searching_fewer_points_than_wanted(spark, search, points):
     assert search(points_frame(spark, matrix), points_frame(spark, matrix[:points]), 5).count() == 3 * points
 
 
-@pytest.mark.parametrize(("dimensions", "max_for_centres"), [(24, 10_000), (8, 1_000)], ids=["centres", "pivots"])
-def test_approximate_search_reaches_its_recall_without_structure(spark, monkeypatch, dimensions, max_for_centres):
+@pytest.mark.parametrize(("dimensions", "fanout"), [(24, 128), (8, 3)], ids=["one level", "several levels"])
+def test_approximate_search_reaches_its_recall_without_structure(spark, monkeypatch, dimensions, fanout):
     monkeypatch.setattr(cells, "POINTS_PER_CELL", 60)
-    monkeypatch.setattr(neighbours, "POINTS_PER_PIVOT", 20)
-    monkeypatch.setattr(neighbours, "MAX_POINTS_FOR_CENTRES", max_for_centres)
+    monkeypatch.setattr(cells, "FANOUT", fanout)
     queries, matrix = np.split(np.random.default_rng(0).normal(size=(4_000, dimensions)), [1_000])
     found = approximate_neighbours(points_frame(spark, queries), points_frame(spark, matrix), 5)
     distances = np.array([row.distance for row in found.orderBy("id", "rank").collect()]).reshape(-1, 5)
@@ -63,6 +63,22 @@ def test_approximate_search_reaches_its_recall_without_structure(spark, monkeypa
     assert 0.93 < (distances <= fifth + 1e-9).mean() < 1
 
 
+def test_distance_computations_grow_with_the_points_not_with_their_square(spark, monkeypatch):
+    monkeypatch.setattr(cells, "POINTS_PER_CELL", 25)
+    monkeypatch.setattr(cells, "FANOUT", 32)
+
+    def computations(size):
+        random = np.random.default_rng(size)
+        points = points_frame(spark, random.normal(random.uniform(0, 1_000, (size // 20, 8)).repeat(20, axis=0)))
+        index = cells.Cells(points, size)
+        visits = index.within(points.withColumn("reach", F.lit(4.0))).select(F.explode("cells").alias("cell"))
+        # No query reaches a cell without passing one list of centres per level.
+        return visits.join(index.residents, "cell").count() + visits.count() * len(index.levels) * cells.FANOUT
+
+    small, medium, large = map(computations, (2_000, 8_000, 32_000))
+    assert medium < 4 * 1.5 * small and large < 16 * 1.5 * small
+
+
 @pytest.mark.parametrize(("radius", "min_neighbours"), [(1.0, 3), (1.5, 6), (0.0, 2), (50.0, 5)])
 def test_dbscan_is_exact(spark, small_blocks, radius, min_neighbours):
     matrix = _grid_points_with_copies()
