@@ -1,10 +1,13 @@
 """Text encoding. The tiny model is made up for these tests: each word's vector is a row of the identity."""
 
+import sys
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from starlode.operators.encoding import encoded, onnx_encoder
-from starlode.plans.embeddings import review_text_encoding
+from starlode.operators.encoding import encoded, model_loader, onnx_encoder
+from starlode.plans.embeddings import review_hashed_words, review_text_encoding
 from starlode.session import small_frame
 from tests.builders import read_table, review, write_data
 
@@ -43,10 +46,10 @@ def onnx_model(tmp_path):
     return str(tmp_path / "model.onnx")
 
 
-def _encode(spark, tmp_path, texts, **options):
+def _encode(spark, tmp_path, texts, job=review_text_encoding, table="review_vectors", **options):
     data = write_data(tmp_path / "data", reviews=[review(str(at), text=text) for at, text in enumerate(texts)])
-    vectors = review_text_encoding(spark, data, str(tmp_path), **options).orderBy("review_id").collect()
-    assert len(read_table(tmp_path, "review_vectors")) == len(texts)
+    vectors = job(spark, data, str(tmp_path), **options).orderBy("review_id").collect()
+    assert len(read_table(tmp_path, table)) == len(texts)
     return np.array([row.embedding for row in vectors])
 
 
@@ -70,8 +73,36 @@ def test_batches_are_bounded_and_vectors_return_to_their_rows(spark):
     assert [row[0] for row in texts.select(vector).collect()] == [[5, 1], [1, 2], [4, 2], [2, 2], [3, 2]]
 
 
+class _WordTokenizer:
+    def __call__(self, texts, add_special_tokens):
+        return {"input_ids": [[WORDS.index(word) for word in text.split()] for text in texts]}
+
+    def num_special_tokens_to_add(self):
+        return 2
+
+    def batch_decode(self, windows):
+        return [" ".join(WORDS[token] for token in window) for window in windows]
+
+
+def test_a_sentence_transformer_sees_the_whole_of_a_long_text(monkeypatch):
+    def encode(texts, batch_size):
+        """Like a real model, this stand-in reads no more than its window."""
+        windows = [text.split()[:4] for text in texts]
+        return np.array([[window.count(word) / max(len(window), 1) for word in WORDS] for window in windows])
+
+    model = SimpleNamespace(max_seq_length=6, tokenizer=_WordTokenizer(), encode=encode)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=lambda name: model))
+    vectors = model_loader("made-up-model")()(["good " * 4 + "bad " * 6, "", "good"])
+    assert vectors.tolist() == [[0, 0.4, 0.6], [0, 0, 0], [0, 1, 0]]
+
+
+def test_encoding_without_a_model_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="Name a pretrained model"):
+        review_text_encoding(spark, str(tmp_path))
+
+
 def test_the_baseline_puts_texts_with_shared_words_close(spark, tmp_path):
     texts = ["warm soup and fresh bread", "Fresh bread and WARM tea", "slow repair of my bike", None]
-    soup, tea, bike, empty = _encode(spark, tmp_path, texts)
+    soup, tea, bike, empty = _encode(spark, tmp_path, texts, review_hashed_words, "review_hashed_words")
     assert np.linalg.norm(soup - tea) < np.linalg.norm(soup - bike)
     assert empty.tolist() == [0] * 32
