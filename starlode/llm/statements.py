@@ -45,7 +45,8 @@ WITH payloads AS (
 SELECT page_id,
        strlen(payload) AS payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1] FOR place IN range(1, 160, 5)],
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1]
+            FOR place IN range(1, 160, 5)],
            ''
        ) AS payload_digest,
        if(page_id = original, 'response', 'revisit') AS record_type,
