@@ -114,11 +114,18 @@ def gain_ratios(contingency: DataFrame, classes: int) -> DataFrame:
 
 
 def group_moments(values: DataFrame, *groups: str) -> DataFrame:
-    """Size, mean and sample variance of the non-null values of a ``long_form``, per feature and group."""
+    """Size, mean and sample variance of the non-null values of a ``long_form``, per feature and group.
+
+    Summing equal values leaves rounding errors, so a constant is known by its extremes and gets its exact moments.
+    """
     return (
         values.where("value IS NOT NULL")
         .groupBy("feature", *groups)
-        .agg(F.expr("count(*) AS size"), F.expr("avg(value) AS mean"), F.expr("var_samp(value) AS variance"))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
+            F.expr("IF(min(value) = max(value) AND count(*) > 1, 0D, var_samp(value)) AS variance"),
+        )
     )
 
 
@@ -128,7 +135,8 @@ def f_scores(moments: DataFrame) -> DataFrame:
     Unlike in an analysis of variance, the variance within groups is a plain average, so a small group
     weighs as much as a large one.
     """
-    overall = moments.groupBy("feature").agg(F.expr("sum(size * mean) / sum(size) AS overall_mean"))
+    overall_mean = "IF(min(mean) = max(mean), min(mean), sum(size * mean) / sum(size)) AS overall_mean"
+    overall = moments.groupBy("feature").agg(F.expr(overall_mean))
     return (
         # The overall means have one row per feature.
         moments.join(F.broadcast(overall), "feature")
