@@ -30,20 +30,23 @@ from starlode.operators.sampling import SEED
 from starlode.operators.training import CHEAP_ROWS, COSTLY_ROWS, training_layout
 
 LOGISTIC_ITERATIONS = 1_000
-SVM_TOLERANCE = 1e-3
+SVM_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
 class Tuning:
-    """The sizes of the models. Every tree level and every network pass reads all training rows once."""
+    """The sizes of the models. Every tree level and every network pass reads all training rows once.
+
+    The network stops before ``network_passes`` once its loss has converged.
+    """
 
     trees: int = 100
-    forest_depth: int = 8
-    boosting_depth: int = 3
+    forest_depth: int = 10
+    boosting_depth: int = 6
     kernel_landmarks: int = 400
     voters: int = 5
     hidden_layers: Sequence[int] = (128, 64, 32)
-    network_passes: int = 40
+    network_passes: int = 1_024
 
 
 @dataclass(frozen=True)
@@ -75,10 +78,14 @@ class Training:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``score`` adds the ``probability`` of label 1. ``losses`` holds the training loss per pass, if any."""
+    """``score`` adds the ``probability`` of label 1. ``losses`` holds the training loss per pass, if any.
+
+    ``model`` is the MLlib model that gives the probability by itself, if there is one.
+    """
 
     score: Callable[[DataFrame], DataFrame]
     losses: list[float] = field(default_factory=list)
+    model: Model | None = None
 
 
 def with_probability(model: Model, rows: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def with_probability(model: Model, rows: DataFrame) -> DataFrame:
 
 
 def _from_mllib(model: Model, losses: list[float] | None = None) -> Classifier:
-    return Classifier(lambda rows: with_probability(model, rows), losses or [])
+    return Classifier(lambda rows: with_probability(model, rows), losses or [], model)
 
 
 def _dense(rows: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def _network(training: Training) -> Classifier:
 def _linear_svm(training: Training) -> Classifier:
     """A linear SVM whose margin becomes a probability through a fitted sigmoid (Platt, 1999)."""
     examples = training.laid_out(CHEAP_ROWS)
-    svm = LinearSVC(tol=SVM_TOLERANCE, **training.unit_penalty, **training.weighting).fit(examples)
+    svm = LinearSVC(maxIter=SVM_ITERATIONS, **training.unit_penalty, **training.weighting).fit(examples)
     margin = vector_to_array("rawPrediction")[1]
     margins = svm.transform(examples).select(
         "label", array_to_vector(F.array(margin)).alias("features"), *training.weighting.values()

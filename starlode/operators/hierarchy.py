@@ -1,7 +1,8 @@
 """A Ward hierarchy over any number of points.
 
 Ward's method needs only the size and mean of the groups that it merges. K-means first condenses all
-points into a fixed number of tight groups on the cluster; only those are merged in memory.
+points into a chosen number of tight groups on the cluster; only those are merged in memory. With no more
+distinct points than groups, each is a group of its own.
 """
 
 from __future__ import annotations
@@ -10,21 +11,20 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.joins import lookup
+from starlode.operators.kmeans import MAX_ITERATIONS, laid_out
 from starlode.operators.matrices import squared_distances, squared_norms
-from starlode.operators.ranking import top
 from starlode.operators.sampling import SEED
 from starlode.operators.scaling import moments_by
-from starlode.operators.training import training_layout
+from starlode.operators.training import COSTLY_ROWS
 from starlode.session import small_frame
 
 GROUPS = 256
 
-_CONDENSING_PASSES = 8
+# Each pass of the seeding draws the points far from all seeds so far; this many leave no lone point out.
+_SEEDING_PASSES = 6
 
 
 class Merge(NamedTuple):
@@ -54,13 +54,11 @@ def ward_merges(sizes: np.ndarray, means: np.ndarray) -> list[Merge]:
 
 def _condensed(points: DataFrame, groups: int, seed: int) -> DataFrame:
     """Add ``group``, a small number; equal points share one."""
-    distinct = points.select("vector").distinct()
-    if distinct.limit(groups + 1).count() <= groups:
-        return lookup(points, top(distinct, ["vector"], groups).withColumnRenamed("rank", "group"), "vector")
-    points = points.withColumn("features", array_to_vector(F.col("vector")))
-    features = training_layout(points.select("id", "features"), "id", points.count())
-    model = KMeans(k=groups, maxIter=_CONDENSING_PASSES, seed=seed, predictionCol="group").fit(features)
-    return model.transform(points).drop("features")
+    features, rows, tolerance = laid_out(points, COSTLY_ROWS)
+    if not rows:
+        return points.withColumn("group", F.lit(0))
+    estimator = KMeans(k=groups, initSteps=_SEEDING_PASSES, maxIter=MAX_ITERATIONS, tol=tolerance, seed=seed)
+    return estimator.setPredictionCol("group").fit(features).transform(features).drop("features")
 
 
 class Hierarchy:

@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from starlode.operators.sampling import SEED
 from starlode.operators.scaling import moments
-from starlode.operators.silhouette import silhouettes
+from starlode.operators.silhouette import SILHOUETTE_ERROR, silhouettes
 from starlode.operators.training import CHEAP_ROWS, training_layout
-from starlode.session import concurrently, materialize
+from starlode.session import concurrently
 
 MAX_ITERATIONS = 300
 # A fit has converged when no centre moves by more than this share of the typical standard deviation.
 TOLERANCE = 0.01
 
 _ATTEMPTS = 3
-# K-means clusters are compact, so a small sample of each gives their mean distances.
-_SILHOUETTE_SAMPLE = 400
 
 
 class Segmentation(NamedTuple):
@@ -33,6 +31,14 @@ class Segmentation(NamedTuple):
     silhouettes: list[float | None]
 
 
+def laid_out(points: DataFrame, min_rows_per_task: int = CHEAP_ROWS) -> tuple[DataFrame, int, float]:
+    """Points materialized with MLlib ``features``, their number, and how little a converged centre moves."""
+    overall = moments(points)
+    rows, tolerance = (overall.rows, TOLERANCE * math.sqrt((overall.deviation**2).mean())) if overall else (0, 0)
+    stored = training_layout(points.selectExpr("*", "id AS _key"), "_key", rows, min_rows_per_task)
+    return stored.withColumn("features", array_to_vector(F.col("vector"))), rows, tolerance
+
+
 def _fit(features: DataFrame, k: int, tolerance: float, seed: int) -> KMeansModel | None:
     """A model with k non-empty clusters, or None if the points do not yield that many."""
     estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=tolerance, predictionCol=f"of_{k}")
@@ -43,7 +49,9 @@ def _fit(features: DataFrame, k: int, tolerance: float, seed: int) -> KMeansMode
     return None
 
 
-def best_kmeans(points: DataFrame, candidates: range, seed: int = SEED) -> Segmentation:
+def best_kmeans(
+    points: DataFrame, candidates: range, seed: int = SEED, silhouette_error: float = SILHOUETTE_ERROR
+) -> Segmentation:
     """Cluster points (``id``, ``vector``) for every k and keep the best, the smaller k on ties.
 
     A k needs more than k points, k of them distinct; otherwise its silhouette is None. If that holds for
@@ -51,20 +59,16 @@ def best_kmeans(points: DataFrame, candidates: range, seed: int = SEED) -> Segme
     """
     if not candidates or min(candidates) < 2:
         raise ValueError("The range of k must not be empty or start below 2.")
-    overall = moments(points)
-    rows, tolerance = (overall.rows, TOLERANCE * math.sqrt((overall.deviation**2).mean())) if overall else (0, 0)
-    labelled = points.withColumn("features", array_to_vector(F.col("vector")))
-    features = training_layout(labelled.select("id", "features"), "id", rows, CHEAP_ROWS)
+    labelled, rows, tolerance = laid_out(points)
     possible = [k for k in candidates if k < rows]
-    fits = concurrently(points.sparkSession, lambda k: _fit(features, k, tolerance, seed), possible)
+    fits = concurrently(points.sparkSession, lambda k: _fit(labelled.select("features"), k, tolerance, seed), possible)
     models = {k: model for k, model in zip(possible, fits) if model}
     if not models:
         return Segmentation(points.withColumn("cluster", F.lit(0)), 1, [None] * len(candidates))
 
     for model in models.values():
         labelled = model.transform(labelled)
-    labelled = materialize(labelled.drop("features"))
-    per_cluster = silhouettes(labelled, [f"of_{k}" for k in models], seed, _SILHOUETTE_SAMPLE)
+    per_cluster = silhouettes(labelled, [f"of_{k}" for k in models], seed, silhouette_error)
     means = dict(per_cluster.groupBy("labelling").agg(F.expr("sum(points * silhouette) / sum(points)")).collect())
     scores = {k: means[position] for position, k in enumerate(models)}
     best = max(scores, key=lambda k: (scores[k], -k))

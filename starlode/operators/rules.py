@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.functions.columns import ratio_excess, wide
+from starlode.functions.columns import ratio_excess, text_array, wide
 from starlode.functions.sets import contains_all, masked, subset_masks
 from starlode.operators.joins import lookup
 
@@ -67,15 +67,38 @@ def association_rules(
     )
 
 
-def matching_antecedents(baskets: DataFrame, antecedents: DataFrame) -> DataFrame:
+def _openings(baskets: DataFrame, antecedents: DataFrame, by_rarity: Sequence[str] | None) -> list[DataFrame]:
+    """Baskets once per item and pair of items, and antecedents under their first two items, as ``opening``."""
+
+    def ordered(items: str) -> Column:
+        return F.col(items) if by_rarity is None else F.array_intersect(text_array(by_rarity), items)
+
+    later_items = "slice(_ordered, position + 2, size(_ordered))"
+    openings = f"""flatten(transform(_ordered, (item, position) ->
+        array_append(transform({later_items}, later -> array(item, later)), array(item))))"""
+    probes = baskets.withColumn("_ordered", ordered("items")).selectExpr("*", f"explode({openings}) AS opening")
+    return [probes.drop("_ordered"), antecedents.withColumn("opening", F.slice(ordered("antecedent"), 1, 2))]
+
+
+def matching_antecedents(
+    baskets: DataFrame, antecedents: DataFrame, by_rarity: Sequence[str] | None = None
+) -> DataFrame:
     """Pair each basket (``items``) with every ``antecedent`` that it contains. Both are sorted sets.
 
     An antecedent is filed under its first two items, and a basket looks up only its own items and
-    pairs of items, so the join is on equal keys and neither side has to be small.
+    pairs of items, so the join is on equal keys and neither side has to be small. If ``by_rarity`` lists the
+    antecedents' items, rarest first, they are filed under their rarest two, which few baskets look up.
     """
-    later_items = "slice(items, position + 2, size(items))"
-    openings = f"""flatten(transform(items, (item, position) ->
-        array_append(transform({later_items}, later -> array(item, later)), array(item))))"""
-    probes = baskets.selectExpr("*", f"explode({openings}) AS opening")
-    filed = antecedents.selectExpr("*", "slice(antecedent, 1, 2) AS opening")
+    probes, filed = _openings(baskets, antecedents, by_rarity)
     return lookup(probes, filed, "opening").where(contains_all("items", "antecedent")).drop("opening")
+
+
+def matched_baskets(baskets: DataFrame, antecedents: DataFrame, by_rarity: Sequence[str] | None = None) -> DataFrame:
+    """The distinct ``items`` that contain any ``antecedent``. Only antecedents that contain no other are tried."""
+    antecedents = antecedents.select("antecedent").distinct()
+    probes, filed = _openings(antecedents.toDF("items"), antecedents, by_rarity)
+    filed = filed.withColumnRenamed("opening", "filed")
+    is_match = (F.col("opening") == F.col("filed")) & contains_all("items", "antecedent")
+    redundant = probes.join(filed, is_match & F.expr("size(items) > size(antecedent)"), "semi")
+    minimal = filed.join(redundant.selectExpr("items AS antecedent"), "antecedent", "anti")
+    return _openings(baskets, antecedents, by_rarity)[0].join(minimal, is_match, "semi").select("items").distinct()

@@ -30,6 +30,22 @@ class Moments(NamedTuple):
         scale = vectors.constant(np.where(self.deviation > 0, self.deviation, 1.0))
         return F.zip_with(self.centred(), scale, lambda value, deviation: value / deviation)
 
+    def z_scores(self) -> Column:
+        """Like ``standardized``, but missing values and constant dimensions become 0."""
+        ratios = F.zip_with(self.centred(), vectors.constant(self.deviation), F.try_divide)
+        return F.transform(ratios, lambda ratio: F.coalesce(ratio, F.lit(0.0)))
+
+    def as_json(self) -> dict:
+        return {"rows": self.rows, "mean": self.mean.tolist(), "deviation": self.deviation.tolist()}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> Moments:
+        return cls(saved["rows"], np.array(saved["mean"]), np.array(saved["deviation"]))
+
+    @classmethod
+    def of_nothing(cls, dimensions: int) -> Moments:
+        return cls(0, np.zeros(dimensions), np.zeros(dimensions))
+
 
 def moments_by(frame: DataFrame, group: Column) -> dict[object, Moments]:
     """The moments of each of a few groups."""

@@ -8,6 +8,7 @@ taken whole, so small inputs get the exact value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,7 +20,10 @@ from starlode.operators.matrices import as_matrix, as_vectors, distance_slabs, s
 from starlode.operators.sampling import SEED, lot
 from starlode.operators.scaling import moments_by
 
-SAMPLE_PER_CLUSTER = 1_000
+SILHOUETTE_ERROR = 0.02
+
+# After calibration, one sampled point errs on a mean distance by less than this share, even with long tails.
+_RELATIVE_SPREAD = 1 / 3
 
 
 class _Clusters:
@@ -96,13 +100,15 @@ def _point_scores(points: DataFrame, clusters: _Clusters, sample: pa.Table) -> C
 
 
 def silhouettes(
-    points: DataFrame, labellings: Sequence[str], seed: int = SEED, sample_size: int = SAMPLE_PER_CLUSTER
+    points: DataFrame, labellings: Sequence[str], seed: int = SEED, error: float = SILHOUETTE_ERROR
 ) -> DataFrame:
     """Per ``labelling`` (a position in the list) and ``cluster``: its ``points`` and mean ``silhouette``.
 
     Points have a unique ``id``, a ``vector`` and, per labelling, a column of a few small cluster numbers.
-    The frame is read three times, however many labellings there are.
+    The frame is read three times, however many labellings there are. A cluster's sample is large enough for
+    ``error`` to be two standard errors: 1,112 points by default.
     """
+    sample_size = math.ceil((2 * _RELATIVE_SPREAD / error) ** 2)
     points = points.select("id", "vector", F.array(*labellings).alias("clusters"))
     clusters = _Clusters(points, len(labellings))
     scores = F.expr("array(double(NULL))")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starlode.functions.labels import MIN_USEFUL
 from starlode.operators.rules import association_rules
 from starlode.plans.categories import BASKET_CATEGORIES
-from starlode.plans.features import review_table, review_vocabulary
+from starlode.plans.features import save_review_features
 from starlode.plans.patterns import (
     CATEGORY_SUPPORT,
     MIN_SIZE,
@@ -50,9 +50,7 @@ def study_end_to_end_rules(
         Study(Dataset(spark, data_dir), cities, start_date, min_reviews).save(study_dir)
 
     def build_features() -> None:
-        study = Dataset(spark, study_dir)
-        features = review_table(study, review_vocabulary(study, top_categories), min_useful)
-        write_table(features, feature_dir, "review_features")
+        save_review_features(Dataset(spark, study_dir), feature_dir, top_categories, min_useful)
 
     def mine() -> None:
         features = spark.read.parquet(f"{feature_dir}/review_features.parquet")

@@ -14,7 +14,7 @@ from starlode.operators.rules import matching_antecedents
 from starlode.operators.sampling import per_label
 from starlode.plans.categories import BASKET_CATEGORIES, category_baskets
 from starlode.plans.patterns import CATEGORY_SUPPORT, MIN_SIZE, TRAIT_SUPPORT, label_itemsets, sets_as_text
-from starlode.plans.traits import CONTRAST_TRAITS, trait_baskets
+from starlode.plans.traits import CONTRAST_TRAITS, TRAIT_PERCENTILE, trait_baskets
 from starlode.session import concurrently, materialize
 from starlode.sources.dataset import Dataset
 from starlode.sources.pattern_files import read_patterns, write_patterns
@@ -51,6 +51,7 @@ def exclusive_patterns(
     top_categories: int = BASKET_CATEGORIES,
     min_useful: int = MIN_USEFUL,
     min_mean_useful: float = MIN_MEAN_USEFUL,
+    trait_percentile: float = TRAIT_PERCENTILE,
     min_support: float | None = None,
     min_size: int = MIN_SIZE,
     count: int = PATTERNS_PER_SIDE,
@@ -60,10 +61,10 @@ def exclusive_patterns(
     The task is 'category' or 'user', and sets the default minimum support. A support below the minimum
     counts as 0.
     """
-    paths = _paths(output_folder(spark, output_dir, data_dir), task)
-    data = Dataset(spark, data_dir)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
+    paths = _paths(folder, task)
     if task == "user":
-        baskets = trait_baskets(data, CONTRAST_TRAITS, min_mean_useful, output_dir)
+        baskets = trait_baskets(data, CONTRAST_TRAITS, min_mean_useful, trait_percentile, folder)
     else:
         baskets = category_baskets(data, top_categories, min_useful)
     support = TASK_SUPPORTS[task] if min_support is None else min_support
@@ -79,14 +80,36 @@ def exclusive_patterns(
     return sets_as_text(ranked)
 
 
-def exclusive_category_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exclusive_category_patterns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    top_categories: int = BASKET_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    min_support: float = TASK_SUPPORTS["category"],
+    min_size: int = MIN_SIZE,
+    count: int = PATTERNS_PER_SIDE,
+) -> DataFrame:
     """Find the category combinations whose support differs most between helpful and unhelpful reviews."""
-    return exclusive_patterns(spark, data_dir, output_dir, task="category")
+    limits = {"top_categories": top_categories, "min_useful": min_useful, "min_support": min_support}
+    return exclusive_patterns(spark, data_dir, output_dir, task="category", min_size=min_size, count=count, **limits)
 
 
-def exclusive_user_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exclusive_user_patterns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_mean_useful: float = MIN_MEAN_USEFUL,
+    trait_percentile: float = TRAIT_PERCENTILE,
+    min_support: float = TASK_SUPPORTS["user"],
+    min_size: int = MIN_SIZE,
+    count: int = PATTERNS_PER_SIDE,
+) -> DataFrame:
     """Find the trait combinations whose support differs most between helpful and unhelpful users."""
-    return exclusive_patterns(spark, data_dir, output_dir, task="user")
+    limits = {"min_mean_useful": min_mean_useful, "trait_percentile": trait_percentile, "min_support": min_support}
+    return exclusive_patterns(spark, data_dir, output_dir, task="user", min_size=min_size, count=count, **limits)
 
 
 def recounted_category_contrasts(

@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.vectors import assemble, one_hot
-from starlode.operators.classifiers import Training, Tuning, check_model_name, fit_classifier
+from starlode.operators.classifiers import Classifier, Training, Tuning, check_model_name, fit_classifier
 from starlode.operators.evaluation import classification_report, confusion_counts, roc_auc
 from starlode.operators.sampling import Split
 from starlode.operators.scaling import standardize
 from starlode.operators.statistics import label_shares
 from starlode.plans.features import features_except, review_table, review_vocabulary
-from starlode.session import materialize, small_frame
+from starlode.session import small_frame
 from starlode.sources.dataset import Dataset
-from starlode.sources.sinks import write_report
+from starlode.sources.sinks import write_reports, write_table
 
 TEST_SHARE = 0.25
 SIMILARITIES = ("sim_helpful", "sim_unhelpful")
@@ -53,7 +53,7 @@ class Experiment:
     model: str
     tuning: Tuning
     seed: int
-    output_dir: str | None = None
+    folder: str
     scored: Sequence[str] = ("test",)
     ties_are_helpful: bool = False
 
@@ -61,14 +61,18 @@ class Experiment:
         check_model_name(self.model)
 
     def run(self, split: Split, inputs: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
-        """One row per row of the split, with null results where it is not scored.
+        """Fit, predict and report. ``inputs`` are the split's used rows with ``features`` and the ``shown`` columns."""
+        classifier = self.fit(split, inputs)
+        return self.report(self.predict(classifier, split, inputs, shown), classifier.losses)
 
-        ``inputs`` are the split's used rows with their ``features`` and the further columns to be shown.
-        """
+    def fit(self, split: Split, inputs: DataFrame) -> Classifier:
         training = Training(inputs.where("split = 'train'"), split.train_sizes, self.seed, self.tuning)
-        classifier = fit_classifier(self.model, training)
+        return fit_classifier(self.model, training)
+
+    def predict(self, classifier: Classifier, split: Split, inputs: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
+        """One row per row of the split, with null results where it is not scored."""
         columns, is_scored = ["id", "label", "split"], F.col("split").isin(*self.scored)
-        results = (
+        return (
             classifier.score(inputs.where(is_scored).select(*columns, *shown, "features"))
             .select(*columns, *shown, "probability")
             .unionByName(inputs.where(~is_scored).select(*columns, *shown), allowMissingColumns=True)
@@ -76,22 +80,19 @@ class Experiment:
             .selectExpr("*", f"int(probability {'>=' if self.ties_are_helpful else '>'} 0.5) AS prediction")
             .withColumnRenamed("id", "review_id")
         )
-        if self.output_dir:
-            results = materialize(results)
-            self._report(results, classifier.losses)
-        return results
 
-    def _report(self, results: DataFrame, losses: Sequence[float]) -> None:
+    def report(self, results: DataFrame, losses: Sequence[float]) -> DataFrame:
+        """Save the results as ``predictions``, report on the saved rows, and return them."""
+        spark, results = results.sparkSession, write_table(results, self.folder, "predictions")
         scored = results.where("prediction IS NOT NULL")
-        scores = classification_report(confusion_counts(scored, ["split"]), ["split"])
+        confusion = confusion_counts(scored, ["split"])
         reports = {
-            "review_labels": label_shares(results),
-            "sample_labels": label_shares(results.where("split <> 'unused'")),
-            "class_scores": scores.orderBy("split", "scope"),
-            "roc_auc": roc_auc(scored, "probability", ["split"]).orderBy("split"),
+            "review_labels": lambda: label_shares(results),
+            "sample_labels": lambda: label_shares(results.where("split <> 'unused'")),
+            "class_scores": lambda: classification_report(confusion, ["split"]).orderBy("split", "scope"),
+            "roc_auc": lambda: roc_auc(scored, "probability", ["split"]).orderBy("split"),
         }
         if losses:
-            passes = list(enumerate(losses))
-            reports["training_loss"] = small_frame(results.sparkSession, passes, "pass int, loss double")
-        for name, report in reports.items():
-            write_report(report, self.output_dir, name)
+            reports["training_loss"] = lambda: small_frame(spark, list(enumerate(losses)), "pass int, loss double")
+        write_reports(spark, self.folder, reports)
+        return results

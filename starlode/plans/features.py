@@ -1,4 +1,8 @@
-"""Feature tables of reviews and of users, the input of trait mining, clustering and the classifiers."""
+"""Feature tables of reviews and of users, the input of trait mining, clustering and the classifiers.
+
+Those jobs build the features from raw tables. Given the output folder of ``review_features`` or ``user_features``
+as their data folder, they start from the saved table instead.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlode.functions.columns import ratio_excess
+from starlode.functions.columns import ratio_excess, text_array
 from starlode.functions.labels import MIN_MEAN_USEFUL, MIN_USEFUL, helpful_label
 from starlode.functions.lists import elite_year_count, known_pieces, piece_count
 from starlode.functions.text import word_count
@@ -25,7 +29,7 @@ from starlode.plans.study import START_DATE
 from starlode.session import small_frame, spread
 from starlode.sources.dataset import Dataset
 from starlode.sources.schemas import COMPLIMENTS
-from starlode.sources.sinks import write_report, write_table
+from starlode.sources.sinks import output_folder, write_report, write_table
 
 VOTES = ("useful", "funny", "cool")
 USER_VOTES = tuple(f"{vote}_user" for vote in VOTES)
@@ -46,7 +50,8 @@ FEATURES = (
     "checkin_count",
     "tip_count",
 )
-_CONSTANT_PER_USER = (*_PROFILE, "elite_years", "friend_count", "month_std")
+_FROM_PROFILE = (*_PROFILE, "elite_years", "friend_count")
+_CONSTANT_PER_USER = (*_FROM_PROFILE, "month_std")
 
 
 def features_except(*excluded: str) -> list[str]:
@@ -84,22 +89,26 @@ def _monthly_activity(dated: DataFrame) -> DataFrame:
     )
 
 
+def _starts_from(data: Dataset, table: str) -> bool:
+    return table in data and "reviews" not in data
+
+
 def review_vocabulary(data: Dataset, top_categories: int) -> list[str]:
+    """The most mentioned categories. A saved feature table has no more than it was built with."""
+    if _starts_from(data, "review_features"):
+        return [row.category for row in data["category_vocabulary"].orderBy("rank").limit(top_categories).collect()]
     return category_vocabulary(reviewed_businesses(data), top_categories)
 
 
-def review_table(data: Dataset, vocabulary: Sequence[str], min_useful: int = MIN_USEFUL) -> DataFrame:
-    """One row of ``FEATURES`` per complete review, with its ids, city, ``top_categories`` and ``label``.
-
-    Incomplete reviews give no row, but they still count towards their author's monthly activity.
-    """
-    reviews, businesses = data["reviews"], categorised_businesses(data)
-    activity = _monthly_activity(lookup(_dated(reviews), businesses, "business_id", "semi"))
+def _described(data: Dataset, chosen: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """The ``FEATURES`` of some reviews. All reviews count towards their author's monthly activity."""
+    businesses = categorised_businesses(data)
+    activity = _monthly_activity(lookup(_dated(data["reviews"]), businesses, "business_id", "semi"))
     authors = activity.join(_profiles(data["reviewers"]), "user_id")
     places = with_checkin_count(businesses, data["checkins"])
     places = places.withColumn("top_categories", known_pieces("categories", vocabulary))
 
-    rows = _dated(spread(reviews, "review_id").dropna()).withColumn("word_count", word_count("text"))
+    rows = _dated(chosen).withColumn("word_count", word_count("text"))
     rows = lookup(rows, tip_counts(data, TIP_KEY), TIP_KEY, "left")
     rows = lookup(lookup(rows, places, "business_id"), authors, ["user_id", "month"])
     derived = {
@@ -107,23 +116,55 @@ def review_table(data: Dataset, vocabulary: Sequence[str], min_useful: int = MIN
         "days_since_first": whole_days(F.expr("written - earliest")),
         "days_since_start": whole_days(F.col("written") - int(utc_moment(START_DATE).timestamp())),
         "tip_count": F.expr("coalesce(tip_count, 0)"),
-        "label": helpful_label(min_useful),
     }
-    described = ["review_id", "user_id", "business_id", "city", "top_categories"]
-    return rows.withColumns(derived).selectExpr(*described, *FEATURES, "label")
+    identity = ["review_id", "user_id", "business_id", "city", "top_categories"]
+    return rows.withColumns(derived).selectExpr(*identity, *FEATURES)
+
+
+def review_table(data: Dataset, vocabulary: Sequence[str], min_useful: int = MIN_USEFUL) -> DataFrame:
+    """One row of ``FEATURES`` per complete review, with its ids, city, ``top_categories`` and ``label``."""
+    if _starts_from(data, "review_features"):
+        known = F.array_intersect("top_categories", text_array(vocabulary))
+        rows = data["review_features"].withColumn("top_categories", known)
+    else:
+        rows = _described(data, spread(data["reviews"], "review_id").dropna(), vocabulary)
+    return rows.withColumn("label", helpful_label(min_useful))
+
+
+def unvoted_review_table(data: Dataset, vocabulary: Sequence[str]) -> DataFrame:
+    """The rows that ``review_table`` leaves out only because they have no count of useful votes."""
+    unvoted = data["reviews"].where("useful IS NULL")
+    return _described(data, unvoted.dropna(subset=unvoted.drop("useful").columns), vocabulary)
 
 
 def user_table(data: Dataset, min_mean_useful: float = MIN_MEAN_USEFUL) -> DataFrame:
     """Each user's mean of every review feature, and a ``label`` from the mean of useful votes."""
+    if _starts_from(data, "user_features"):
+        return data["user_features"].withColumn("label", (F.col("useful") >= min_mean_useful).cast("int"))
+    # From raw tables the profile is joined once per user, so that it is not carried through every review.
+    saved = _starts_from(data, "review_features")
+    averaged = FEATURES if saved else features_except(*_FROM_PROFILE)
     # Averaging a constant would blur its last digits and break ties between users.
-    means = ", ".join(f"double({'max' if f in _CONSTANT_PER_USER else 'avg'}({f})) AS {f}" for f in FEATURES)
+    means = ", ".join(f"double({'max' if f in _CONSTANT_PER_USER else 'avg'}({f})) AS {f}" for f in averaged)
     helpful = ratio_excess(F.sum("useful"), F.count("*"), min_mean_useful) >= 0
-    return (
+    users = (
         review_table(data, vocabulary=[])
         .groupBy("user_id")
         .agg(F.expr(f"struct({means}) AS means"), helpful.cast("int").alias("label"))
         .select("user_id", "means.*", "label")
     )
+    users = users if saved else users.join(_profiles(data["reviewers"]), "user_id")
+    return users.selectExpr("user_id", *(f"double({name}) AS {name}" for name in FEATURES), "label")
+
+
+def save_review_features(
+    data: Dataset, folder: str, top_categories: int = FEATURE_CATEGORIES, min_useful: int = MIN_USEFUL
+) -> DataFrame:
+    """Write ``review_features`` and the ranked ``category_vocabulary``, and return the saved features."""
+    vocabulary = review_vocabulary(data, top_categories)
+    ranked = small_frame(data.spark, list(enumerate(vocabulary, 1)), "rank int, category string")
+    write_table(ranked.coalesce(1), folder, "category_vocabulary")
+    return write_table(review_table(data, vocabulary, min_useful), folder, "review_features")
 
 
 def review_features(
@@ -139,14 +180,9 @@ def review_features(
     Reviews with missing values and users with a single active month are left out. Saves the ranked
     category vocabulary and reports the share of each label.
     """
-    data = Dataset(spark, data_dir)
-    vocabulary = review_vocabulary(data, top_categories)
-    features = review_table(data, vocabulary, min_useful)
-    if output_dir:
-        features = write_table(features, output_dir, "review_features")
-        ranked = small_frame(spark, list(enumerate(vocabulary, 1)), "rank int, category string")
-        write_table(ranked, output_dir, "category_vocabulary")
-        write_report(label_shares(features), output_dir, "review_labels")
+    folder = output_folder(spark, output_dir, data_dir)
+    features = save_review_features(Dataset(spark, data_dir), folder, top_categories, min_useful)
+    write_report(label_shares(features), folder, "review_labels")
     return features
 
 
@@ -154,8 +190,8 @@ def user_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_mean_useful: float = MIN_MEAN_USEFUL
 ) -> DataFrame:
     """Average the review features per user and label helpful users. Reports the share of each label."""
+    folder = output_folder(spark, output_dir, data_dir)
     users = user_table(Dataset(spark, data_dir), min_mean_useful)
-    if output_dir:
-        users = write_table(users, output_dir, "user_features")
-        write_report(label_shares(users), output_dir, "user_labels")
+    users = write_table(users, folder, "user_features")
+    write_report(label_shares(users), folder, "user_labels")
     return users

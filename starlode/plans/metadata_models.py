@@ -17,10 +17,19 @@ from starlode.plans.experiment import TEST_SHARE, Experiment, review_metadata, s
 from starlode.plans.rule_model import RuleModel, RuleSettings
 from starlode.session import concurrently, materialize
 from starlode.sources.dataset import Dataset
+from starlode.sources.sinks import output_folder, write_table
 
 SMALL_TEST_SHARE = 0.2
 
 
+def _on_balanced_sample(
+    experiment: Experiment, data: Dataset, top_categories: int, min_useful: int, excluded: Sequence[str] = ()
+) -> DataFrame:
+    rows, vector = review_metadata(data, top_categories, min_useful, excluded)
+    split = stratified_split(materialize(rows), "id", TEST_SHARE, experiment.seed, balanced=True)
+    return experiment.run(split, standardized_features(split.used, vector))
+
+
 def metadata_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -38,35 +47,88 @@ def metadata_classifier(
     ``excluded`` names further features to withhold, such as the other votes, which readers cast together
     with the useful ones. Reports label shares, class scores, the confusion matrix and ROC AUC.
     """
-    experiment = Experiment(model, tuning, seed, output_dir)
-    rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful, excluded)
-    split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
-    return experiment.run(split, standardized_features(split.used, vector))
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
+    return _on_balanced_sample(experiment, Dataset(spark, data_dir), top_categories, min_useful, excluded)
 
 
-def metadata_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "logistic",
+    top_categories: int = FEATURE_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
+    seed: int = SEED,
+) -> DataFrame:
     """Predict helpfulness from metadata with L2-penalised logistic regression."""
-    return metadata_classifier(spark, data_dir, output_dir, model="logistic")
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
+    return _on_balanced_sample(experiment, Dataset(spark, data_dir), top_categories, min_useful)
 
 
-def metadata_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "forest",
+    top_categories: int = FEATURE_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
+    seed: int = SEED,
+) -> DataFrame:
     """Predict helpfulness from metadata with a random forest."""
-    return metadata_classifier(spark, data_dir, output_dir, model="forest")
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
+    return _on_balanced_sample(experiment, Dataset(spark, data_dir), top_categories, min_useful)
 
 
-def metadata_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "boosted_trees",
+    top_categories: int = FEATURE_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
+    seed: int = SEED,
+) -> DataFrame:
     """Predict helpfulness from metadata with gradient-boosted trees."""
-    return metadata_classifier(spark, data_dir, output_dir, model="boosted_trees")
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
+    return _on_balanced_sample(experiment, Dataset(spark, data_dir), top_categories, min_useful)
 
 
-def metadata_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_kernel_svm(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "kernel_svm",
+    top_categories: int = FEATURE_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
+    seed: int = SEED,
+) -> DataFrame:
     """Predict helpfulness from metadata with a support vector machine on an approximate radial kernel."""
-    return metadata_classifier(spark, data_dir, output_dir, model="kernel_svm")
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
+    return _on_balanced_sample(experiment, Dataset(spark, data_dir), top_categories, min_useful)
 
 
-def metadata_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_knn(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "knn",
+    top_categories: int = FEATURE_CATEGORIES,
+    min_useful: int = MIN_USEFUL,
+    tuning: Tuning = Tuning(),
+    seed: int = SEED,
+) -> DataFrame:
     """Predict helpfulness from metadata by the vote of about the five nearest training reviews."""
-    return metadata_classifier(spark, data_dir, output_dir, model="knn")
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
+    return _on_balanced_sample(experiment, Dataset(spark, data_dir), top_categories, min_useful)
 
 
 def metadata_mlp(
@@ -83,7 +145,7 @@ def metadata_mlp(
 
     Reports the training loss per pass beside the test scores.
     """
-    experiment = Experiment("mlp", tuning, seed, output_dir, ties_are_helpful=True)
+    experiment = Experiment("mlp", tuning, seed, output_folder(spark, output_dir, data_dir), ties_are_helpful=True)
     rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", SMALL_TEST_SHARE, seed, balanced=True)
     return experiment.run(split, standardized_features(split.used, vector))
@@ -101,7 +163,7 @@ def class_weighted_classifier(
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from all reviews, giving each class the same total weight instead of thinning one."""
-    experiment = Experiment(model, tuning, seed, output_dir, ties_are_helpful=True)
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir), ties_are_helpful=True)
     rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", SMALL_TEST_SHARE, seed)
     weight = F.try_divide(F.lit(sum(split.class_sizes.values()) / 2), per_label(split.class_sizes))
@@ -112,6 +174,7 @@ def class_weighted_classifier(
 def model_comparison(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     models: Sequence[str] = ("logistic", "forest", "boosted_trees", "rules"),
     top_categories: int = FEATURE_CATEGORIES,
@@ -119,9 +182,13 @@ def model_comparison(
     tuning: Tuning = Tuning(),
     seed: int = SEED,
 ) -> DataFrame:
-    """Compare models, the rule classifier among them, on one shared balanced sample and test quarter."""
+    """Compare models, the rule classifier among them, on one shared balanced sample and test quarter.
+
+    Saves each model's test predictions.
+    """
     for model in models:
         check_model_name(model, also=("rules",))
+    folder = output_folder(spark, output_dir, data_dir)
     rows, vector = review_metadata(Dataset(spark, data_dir), top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
     inputs = standardized_features(split.used, vector)
@@ -129,11 +196,13 @@ def model_comparison(
 
     def evaluate(model: str) -> DataFrame:
         if model == "rules":
-            rules = RuleModel(split.rows.where("split = 'train'"), RuleSettings())
+            rules = RuleModel.mine(split.rows.where("split = 'train'"), RuleSettings())
             results = rules.predict(split.rows.where("split = 'test'")).selectExpr("*", "prediction AS probability")
         else:
-            results = Experiment(model, tuning, seed).run(split, inputs).where("split = 'test'")
-        results = materialize(results.select("label", "probability", "prediction"))
+            classifier = Experiment(model, tuning, seed, folder).fit(split, inputs)
+            results = classifier.score(inputs.where("split = 'test'"))
+        results = results.selectExpr("id AS review_id", "label", "probability", "int(probability > 0.5) AS prediction")
+        results = write_table(results, folder, f"{model}_predictions")
         scores = positive_class_scores(confusion_counts(results))
         auc = F.lit(roc_auc(results, "probability").first().auc).cast("double")
         return scores.selectExpr(f"'{model}' AS model", f"{sample_rows}L AS sample_rows", "*").withColumn("auc", auc)

@@ -12,7 +12,7 @@ from starlode.functions.lists import joined
 from starlode.operators.itemsets import frequent_itemsets, support_difference, with_support
 from starlode.operators.rules import association_rules
 from starlode.plans.categories import BASKET_CATEGORIES, category_baskets
-from starlode.plans.traits import USER_TRAITS, trait_baskets
+from starlode.plans.traits import TRAIT_PERCENTILE, USER_TRAITS, trait_baskets
 from starlode.session import materialize
 from starlode.sources.dataset import Dataset
 from starlode.sources.pattern_files import write_patterns, write_patterns_by_label
@@ -114,12 +114,14 @@ def user_trait_itemsets(
     output_dir: str | None = None,
     *,
     min_mean_useful: float = MIN_MEAN_USEFUL,
+    trait_percentile: float = TRAIT_PERCENTILE,
     min_support: float = TRAIT_SUPPORT,
     min_size: int = MIN_SIZE,
 ) -> DataFrame:
     """Mine the top-fifth traits that helpful and unhelpful users often combine; one CSV per label."""
-    prefix = f"{output_folder(spark, output_dir, data_dir)}/user_itemsets"
-    baskets = trait_baskets(Dataset(spark, data_dir), USER_TRAITS, min_mean_useful, output_dir)
+    folder = output_folder(spark, output_dir, data_dir)
+    prefix = f"{folder}/user_itemsets"
+    baskets = trait_baskets(Dataset(spark, data_dir), USER_TRAITS, min_mean_useful, trait_percentile, folder)
     return sets_as_text(with_support(save_itemsets(label_itemsets(baskets, min_support, min_size), prefix)))
 
 
@@ -129,12 +131,14 @@ def user_trait_rules(
     output_dir: str | None = None,
     *,
     min_mean_useful: float = MIN_MEAN_USEFUL,
+    trait_percentile: float = TRAIT_PERCENTILE,
     min_support: float = TRAIT_SUPPORT,
     min_size: int = MIN_SIZE,
 ) -> DataFrame:
     """Derive association rules between the top-fifth traits of users; one CSV per label."""
-    prefix = f"{output_folder(spark, output_dir, data_dir)}/user_rules"
-    baskets = trait_baskets(Dataset(spark, data_dir), USER_TRAITS, min_mean_useful, output_dir)
+    folder = output_folder(spark, output_dir, data_dir)
+    prefix = f"{folder}/user_rules"
+    baskets = trait_baskets(Dataset(spark, data_dir), USER_TRAITS, min_mean_useful, trait_percentile, folder)
     return sets_as_text(save_rules(label_rules(baskets, min_support, min_size), prefix))
 
 

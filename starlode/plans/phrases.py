@@ -42,12 +42,11 @@ def rating_phrase_report(
     ``review_file`` names other reviews to read, such as a region extract. Reports each list
     alphabetically.
     """
-    data = Dataset(spark, data_dir)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
     reviews = read_file(spark, review_file, REVIEWS) if review_file else data["reviews"]
     documents = _documents(reviews, data.stop_words(), rating_side()).where("rating IS NOT NULL")
     leading = leading_terms(documents, sizes, "rating", count).withColumnRenamed("term", "phrase")
-    if output_dir:
-        write_report(leading.orderBy("rating", "n", "phrase"), output_dir, "phrases")
+    write_report(leading.orderBy("rating", "n", "phrase"), folder, "phrases")
     return leading
 
 
@@ -55,11 +54,11 @@ def region_phrase_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, state: str = STATE, city: str = CITY
 ) -> DataFrame:
     """Save a region's reviews as JSON Lines, and list the most frequent phrases of the saved reviews."""
-    data = Dataset(spark, data_dir)
-    path = f"{output_folder(spark, output_dir, data_dir)}/reviews.jsonl"
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
+    path = f"{folder}/reviews.jsonl"
     regional = lookup(data["reviews"], region_businesses(data["businesses"], state, city), "business_id", "semi")
     write_json_lines(regional.select(REVIEWS.names), path)
-    return rating_phrase_report(spark, data_dir, output_dir, review_file=path)
+    return rating_phrase_report(spark, data_dir, folder, review_file=path)
 
 
 def rating_phrase_weights(

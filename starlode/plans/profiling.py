@@ -24,7 +24,7 @@ from starlode.operators.statistics import (
 from starlode.session import materialize, small_frame, spread
 from starlode.sources.dataset import Dataset
 from starlode.sources.schemas import ENTITIES
-from starlode.sources.sinks import write_table
+from starlode.sources.sinks import output_folder, write_table
 
 BINARIZATIONS = {"median": 0.5, "p80": 0.8}
 
@@ -49,14 +49,14 @@ def reviewer_binarization(
 
     Saves every user's flags for each method; the ``unchanged`` columns keep their values.
     """
+    folder = output_folder(spark, output_dir, data_dir)
     users = Dataset(spark, data_dir)["reviewers"]
     found = percentiles(users, numeric_columns(users, unchanged), list(BINARIZATIONS.values()))
     distributions = []
     for position, method in enumerate(BINARIZATIONS):
         limits = {column: values[position] for column, values in found.items()}
         distributions.append(flag_distribution(users, limits).selectExpr(f"'{method}' AS method", "*"))
-        if output_dir:
-            write_table(binarize(users, limits), output_dir, f"reviewer_flags_{method}")
+        write_table(binarize(users, limits), folder, f"reviewer_flags_{method}")
     return reduce(DataFrame.union, distributions)
 
 

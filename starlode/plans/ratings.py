@@ -14,9 +14,9 @@ from starlode.operators.ranking import rank_all, top, top_per_group
 from starlode.operators.sequences import frequent_subsequences
 from starlode.operators.statistics import class_counts, gain_ratios, required_count
 from starlode.plans.businesses import profile_table
-from starlode.session import small_frame
+from starlode.session import materialize, small_frame
 from starlode.sources.dataset import Dataset
-from starlode.sources.sinks import write_report
+from starlode.sources.sinks import output_folder, write_report
 
 RATING_FEATURES = ("main_category", "price_range", "city", "hours_bin", "checkin_bin")
 SEQUENCE_STEPS = ("main_category", "price_range", "checkin_bin", "hours_bin")
@@ -51,15 +51,15 @@ def rating_probability_report(
     Only values with enough businesses to hold a probability to the standard error take part. Reports the
     ten likeliest values per feature and class.
     """
+    folder = output_folder(spark, output_dir, data_dir)
     cells = (
         _supported_values(spark, data_dir, RATING_FEATURES, standard_error)
         .selectExpr("feature", "value", "posexplode(counts) AS (rating_class, businesses)", "total")
         .selectExpr("*", "businesses / total AS probability")
     )
-    ranked = rank_all(cells, ["feature", "rating_class"], [F.desc("probability"), "value"])
-    if output_dir:
-        likeliest = ranked.where(F.col("rank") <= REPORTED_RANKS).orderBy("feature", "rating_class", "rank")
-        write_report(likeliest, output_dir, "likeliest_values")
+    ranked = materialize(rank_all(cells, ["feature", "rating_class"], [F.desc("probability"), "value"]))
+    likeliest = ranked.where(F.col("rank") <= REPORTED_RANKS).orderBy("feature", "rating_class", "rank")
+    write_report(likeliest, folder, "likeliest_values")
     return ranked
 
 
@@ -90,15 +90,15 @@ def rating_probability_ordered(
 
 def rating_gain_ratio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank business features by their information gain ratio for the rating class. Reports class shares."""
-    counts = _value_counts(spark, data_dir, RATING_FEATURES)
-    if output_dir:
-        shares = (
-            counts.where(F.col("feature") == RATING_FEATURES[0])
-            .selectExpr("posexplode(counts) AS (rating_class, count)", "total")
-            .groupBy("rating_class")
-            .agg(F.expr("sum(count) AS businesses"), F.expr("sum(count) / sum(total) AS share"))
-        )
-        write_report(shares.orderBy("rating_class"), output_dir, "rating_classes")
+    folder = output_folder(spark, output_dir, data_dir)
+    counts = materialize(_value_counts(spark, data_dir, RATING_FEATURES))
+    shares = (
+        counts.where(F.col("feature") == RATING_FEATURES[0])
+        .selectExpr("posexplode(counts) AS (rating_class, count)", "total")
+        .groupBy("rating_class")
+        .agg(F.expr("sum(count) AS businesses"), F.expr("sum(count) / sum(total) AS share"))
+    )
+    write_report(shares.orderBy("rating_class"), folder, "rating_classes")
     order = [F.round("gain_ratio", 9).desc(), "feature"]
     return top(gain_ratios(counts, len(CLASS_NAMES)), order, len(RATING_FEATURES))
 
@@ -123,11 +123,11 @@ def rating_sequence_patterns(
 
     Reports the ten most frequent patterns per rating.
     """
+    folder = output_folder(spark, output_dir, data_dir)
     patterns = _sequences(spark, data_dir, steps, min_count, range(min_length, max_length + 1))
-    ranked = rank_all(patterns, ["rating"], [F.desc("businesses"), "pattern"])
-    if output_dir:
-        leading = ranked.where(F.col("rank") <= REPORTED_RANKS).orderBy("rating", "rank")
-        write_report(leading, output_dir, "leading_sequences")
+    ranked = materialize(rank_all(patterns, ["rating"], [F.desc("businesses"), "pattern"]))
+    leading = ranked.where(F.col("rank") <= REPORTED_RANKS).orderBy("rating", "rank")
+    write_report(leading, folder, "leading_sequences")
     return ranked
 
 

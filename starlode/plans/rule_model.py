@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.functions.columns import text_array
@@ -13,16 +14,16 @@ from starlode.operators.evaluation import classification_report, confusion_count
 from starlode.operators.itemsets import frequent_itemsets
 from starlode.operators.joins import lookup
 from starlode.operators.quantiles import flag_distribution, names_reaching
-from starlode.operators.rules import association_rules, matching_antecedents
+from starlode.operators.rules import association_rules, matched_baskets, matching_antecedents
 from starlode.operators.sampling import SEED, balanced_sample
 from starlode.plans.categories import FEATURE_CATEGORIES
 from starlode.plans.features import USER_VOTES, review_table, review_vocabulary
 from starlode.plans.patterns import sets_as_text
-from starlode.plans.traits import trait_limits
+from starlode.plans.traits import TRAIT_PERCENTILE, trait_limits
 from starlode.session import materialize
 from starlode.sources.dataset import Dataset
 from starlode.sources.pattern_files import write_patterns
-from starlode.sources.sinks import output_folder, write_report
+from starlode.sources.sinks import output_folder, write_report, write_table
 
 # The review features that can become items of a rule, beside the top categories.
 RULE_TRAITS = (
@@ -46,61 +47,71 @@ class RuleSettings:
 
     top_categories: int = FEATURE_CATEGORIES
     min_useful: int = MIN_USEFUL
+    trait_percentile: float = TRAIT_PERCENTILE
     min_support: float = 0.1
     min_antecedent: int = 3
     max_size: int = 8
     kulczynski_above: float = 0.75
 
 
+def _items(limits: dict[str, float | None]) -> Column:
+    return F.sort_array(F.array_union("top_categories", names_reaching(limits)))
+
+
+@dataclass
 class RuleModel:
-    """Trait limits from all given review feature rows, and ``rules`` from the helpful ones."""
+    """The values from which features count as traits, and rules over traits and categories."""
+
+    limits: dict[str, float | None]
+    rules: DataFrame
 
-    def __init__(self, features: DataFrame, settings: RuleSettings):
-        self.limits = trait_limits(features, RULE_TRAITS)
-        baskets = features.where("label = 1").select(self._items().alias("items"))
+    @classmethod
+    def mine(cls, features: DataFrame, settings: RuleSettings) -> RuleModel:
+        """Take the limits from all given review feature rows, and the rules from the helpful ones."""
+        limits = trait_limits(features, RULE_TRAITS, settings.trait_percentile)
+        baskets = features.where("label = 1").select(_items(limits).alias("items"))
         itemsets = materialize(frequent_itemsets(baskets, settings.min_support, max_size=settings.max_size))
-        self.rules = materialize(
-            association_rules(
-                itemsets, min_antecedent=settings.min_antecedent, kulczynski_above=settings.kulczynski_above
-            )
-        )
+        strength = {"min_antecedent": settings.min_antecedent, "kulczynski_above": settings.kulczynski_above}
+        return cls(limits, materialize(association_rules(itemsets, **strength)))
 
-    def _items(self) -> Column:
-        return F.sort_array(F.array_union("top_categories", names_reaching(self.limits)))
+    @cached_property
+    def _used_items(self) -> list[str]:
+        """The items of the antecedents, rarest first. There are no more than top categories and traits."""
+        uses = self.rules.selectExpr("explode(antecedent) AS item").groupBy("item").count()
+        return [item for _, item in sorted(uses.select("count", "item").collect())]
 
     def itemised(self, features: DataFrame) -> DataFrame:
         """Add the ``items`` that some antecedent uses, so that most reviews share a few baskets."""
-        # There are no more distinct items than top categories and traits.
-        used = self.rules.selectExpr("explode(antecedent) AS item").distinct().collect()
-        return features.withColumn("items", F.array_intersect(text_array(sorted(r.item for r in used)), self._items()))
+        used = text_array(sorted(self._used_items))
+        return features.withColumn("items", F.array_intersect(used, _items(self.limits)))
 
-    def matches(self, baskets: DataFrame) -> DataFrame:
-        """Pair distinct baskets with each ``antecedent`` they contain, and its number of ``rules``."""
-        return matching_antecedents(baskets, self.rules.groupBy("antecedent").agg(F.expr("count(*) AS rules")))
+    def matches(self, baskets: DataFrame, *summaries: Column) -> DataFrame:
+        """Pair distinct baskets with each ``antecedent`` they contain, its number of ``rules`` and their summaries."""
+        antecedents = self.rules.groupBy("antecedent").agg(F.expr("count(*) AS rules"), *summaries)
+        return matching_antecedents(baskets, antecedents, self._used_items)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add a 0/1 ``prediction``."""
         rows = self.itemised(features)
-        matched = self.matches(rows.select("items").distinct()).selectExpr("items", "1 AS prediction").distinct()
-        return lookup(rows, matched, "items", "left").fillna({"prediction": 0}).drop("items")
+        matched = matched_baskets(rows.select("items").distinct(), self.rules, self._used_items)
+        predicted = lookup(rows, matched.selectExpr("items", "1 AS prediction"), "items", "left")
+        return predicted.fillna({"prediction": 0}).drop("items")
 
 
 def _fit(spark: SparkSession, data_dir: str, settings: RuleSettings) -> tuple[DataFrame, RuleModel]:
     data = Dataset(spark, data_dir)
     table = review_table(data, review_vocabulary(data, settings.top_categories), settings.min_useful)
     features = materialize(table.selectExpr("review_id", "label", "top_categories", *RULE_TRAITS))
-    return features, RuleModel(features, settings)
+    return features, RuleModel.mine(features, settings)
 
 
 def _fit_and_save(
-    spark: SparkSession, data_dir: str, output_dir: str | None, settings: RuleSettings
+    spark: SparkSession, data_dir: str, folder: str, settings: RuleSettings
 ) -> tuple[DataFrame, RuleModel]:
-    folder = output_folder(spark, output_dir, data_dir)
     features, model = _fit(spark, data_dir, settings)
     strongest_first = model.rules.orderBy(F.desc("kulczynski"), "antecedent", "consequent")
     write_patterns(strongest_first, f"{folder}/helpful_rules.csv")
-    if output_dir:
-        write_report(flag_distribution(features, model.limits), folder, "review_traits")
+    write_report(flag_distribution(features, model.limits), folder, "review_traits")
     return features, model
 
 
@@ -108,7 +119,7 @@ def helpful_rule_mining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Mine strong rules over the categories and top-fifth traits of helpful reviews, and write them as CSV."""
-    _, model = _fit_and_save(spark, data_dir, output_dir, settings)
+    _, model = _fit_and_save(spark, data_dir, output_folder(spark, output_dir, data_dir), settings)
     return sets_as_text(model.rules)
 
 
@@ -124,13 +135,13 @@ def rule_classifier(
 
     ``in_sample`` marks a class-balanced sample, on which the scores are reported.
     """
-    features, model = _fit_and_save(spark, data_dir, output_dir, settings)
+    folder = output_folder(spark, output_dir, data_dir)
+    features, model = _fit_and_save(spark, data_dir, folder, settings)
     predicted = model.predict(balanced_sample(features, "review_id", seed))
     predicted = predicted.selectExpr("review_id", "label", "prediction", "kept AS in_sample")
-    if output_dir:
-        predicted = materialize(predicted)
-        scores = classification_report(confusion_counts(predicted.where("in_sample")))
-        write_report(scores, output_dir, "rule_scores")
+    predicted = write_table(predicted, folder, "predictions")
+    scores = classification_report(confusion_counts(predicted.where("in_sample")))
+    write_report(scores, folder, "rule_scores")
     return predicted
 
 
@@ -149,7 +160,7 @@ def rule_coverage(spark: SparkSession, data_dir: str, *, settings: RuleSettings
     everyone = features.agg(*counts).first()
     pairs = model.matches(model.itemised(features).groupBy("items").agg(*counts))
     return sets_as_text(
-        pairs.withColumn("alone", F.count("*").over(Window.partitionBy("items")) == 1)
+        lookup(pairs, pairs.groupBy("items").agg(F.expr("count(*) = 1 AS alone")), "items")
         .groupBy("antecedent", "rules")
         .agg(
             F.expr("sum(reviews) AS matched"),

@@ -16,7 +16,7 @@ from starlode.operators.sampling import (
 from starlode.operators.statistics import label_shares
 from starlode.plans.experiment import TEST_SHARE
 from starlode.sources.dataset import Dataset
-from starlode.sources.sinks import write_report, write_table
+from starlode.sources.sinks import output_folder, write_report, write_table
 
 
 def _labelled_reviews(spark: SparkSession, data_dir: str, min_useful: int) -> DataFrame:
@@ -35,11 +35,11 @@ def balanced_review_sample(
 
     Saves the kept reviews in shuffled order and reports their label shares.
     """
+    folder = output_folder(spark, output_dir, data_dir)
     sample = balanced_sample(_labelled_reviews(spark, data_dir, min_useful), "review_id", seed)
-    if output_dir:
-        # The order of the draw would put the thinned class first, so the shuffle uses another seed.
-        shuffled = sample.where("kept").drop("class_quota", "kept").orderBy(ticket("review_id", seed + 1))
-        write_report(label_shares(write_table(shuffled, output_dir, "balanced_reviews")), output_dir, "sample_labels")
+    # The order of the draw would put the thinned class first, so the shuffle uses another seed.
+    shuffled = sample.where("kept").drop("class_quota", "kept").orderBy(ticket("review_id", seed + 1))
+    write_report(label_shares(write_table(shuffled, folder, "balanced_reviews")), folder, "sample_labels")
     return sample.select("review_id", "label", "class_quota", "kept")
 
 
@@ -61,8 +61,8 @@ def reviewer_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, size: int = 500, seed: int = SEED
 ) -> DataFrame:
     """Mark a random sample of users of a fixed size, and save their whole profiles."""
+    folder = output_folder(spark, output_dir, data_dir)
     users = Dataset(spark, data_dir)["reviewers"]
     sample = fixed_size_sample(users, "user_id", size, seed)
-    if output_dir:
-        write_table(sample.where("kept").select(users.columns), output_dir, "sampled_reviewers")
+    write_table(sample.where("kept").select(users.columns), folder, "sampled_reviewers")
     return sample.select("user_id", "sample_size", "kept")

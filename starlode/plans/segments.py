@@ -17,7 +17,7 @@ from starlode.operators.kmeans import Segmentation, best_kmeans
 from starlode.operators.neighbours import nearest_neighbours
 from starlode.operators.sampling import SEED
 from starlode.operators.scaling import principal_coordinates, standardize
-from starlode.operators.silhouette import silhouettes
+from starlode.operators.silhouette import SILHOUETTE_ERROR, silhouettes
 from starlode.operators.statistics import OUTLIER_Z, f_scores, group_moments, outlier_scores
 from starlode.operators.training import training_layout
 from starlode.plans.businesses import BUSINESS_FEATURES, business_table
@@ -26,12 +26,13 @@ from starlode.plans.engagement import category_shares
 from starlode.plans.features import FEATURES, VOTES, review_vocabulary, user_table
 from starlode.session import materialize, small_frame, spread
 from starlode.sources.dataset import Dataset
-from starlode.sources.sinks import write_report, write_table
+from starlode.sources.sinks import output_folder, write_report, write_table
 
 MIN_K = 2
 MAX_K = 8
+RADIUS = 1.5
 MIN_NEIGHBOURS = 5
-IMPORTANCE_TREES = 200
+HIERARCHY_CLUSTERS = 5
 LEADING_FEATURES = 10
 
 # Density and hierarchy also see whether a user is helpful; k-means does not.
@@ -39,13 +40,21 @@ _STANDARDISED = (*FEATURES, "label")
 
 
 def _inliers(
-    table: DataFrame, key: str, screened: Sequence[str], vector: Column, limit: float, output_dir: str | None
+    table: DataFrame, key: str, screened: Sequence[str], vector: Column, limit: float, folder: str
 ) -> DataFrame:
-    """Points of the rows that are not extreme in any screened column. Reports how many are."""
-    scored = outlier_scores(materialize(table), screened, limit)
-    if output_dir:
-        write_report(scored.selectExpr("count(*) AS rows", "count_if(is_outlier) AS outliers"), output_dir, "outliers")
-    return materialize(scored.where("NOT is_outlier").select(F.col(key).alias("id"), vector.alias("vector")))
+    """Points of the rows of a materialized table that are not extreme in any screened column. Reports how many are."""
+    scored = outlier_scores(table, screened, limit)
+    write_report(scored.selectExpr("count(*) AS rows", "count_if(is_outlier) AS outliers"), folder, "outliers")
+    return scored.where("NOT is_outlier").select(F.col(key).alias("id"), vector.alias("vector"))
+
+
+def ordinary_users(users: DataFrame, outlier_z: float, folder: str) -> DataFrame:
+    """The unscaled points of a materialized ``user_table`` without its outliers, whose number is reported."""
+    return _inliers(users, "user_id", FEATURES, assemble(FEATURES), outlier_z, folder)
+
+
+def standardised_users(users: DataFrame, features: Sequence[str] = _STANDARDISED) -> DataFrame:
+    return standardize(materialize(users.select(F.col("user_id").alias("id"), assemble(features).alias("vector"))))
 
 
 def _cluster_moments(points: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -53,7 +62,7 @@ def _cluster_moments(points: DataFrame, names: Sequence[str]) -> DataFrame:
     return group_moments(values, "cluster")
 
 
-def _profile(points: DataFrame, names: Sequence[str]) -> DataFrame:
+def cluster_profile(points: DataFrame, names: Sequence[str]) -> DataFrame:
     """The mean of every feature in every cluster, to four decimals."""
     means = _cluster_moments(points, names).selectExpr("cluster", "size", "feature", "bround(mean, 4) AS mean")
     return means.orderBy("cluster", F.array_position(text_array(names), F.col("feature")))
@@ -71,12 +80,11 @@ def _assignments(found: Segmentation, key: str, axes: int = 0) -> DataFrame:
 
 
 def _user_segments(
-    data: Dataset, output_dir: str | None, candidates: range, outlier_z: float, seed: int
+    data: Dataset, folder: str, candidates: range, outlier_z: float, silhouette_error: float, seed: int
 ) -> Segmentation:
-    points = _inliers(user_table(data), "user_id", FEATURES, assemble(FEATURES), outlier_z, output_dir)
-    found = best_kmeans(points, candidates, seed)
-    if output_dir:
-        write_report(_profile(found.points, FEATURES), output_dir, "user_cluster_profile")
+    points = ordinary_users(materialize(user_table(data)), outlier_z, folder)
+    found = best_kmeans(points, candidates, seed, silhouette_error)
+    write_report(cluster_profile(found.points, FEATURES), folder, "user_cluster_profile")
     return found
 
 
@@ -87,6 +95,7 @@ def user_kmeans(
     *,
     min_k: int = MIN_K,
     max_k: int = MAX_K,
+    silhouette_error: float = SILHOUETTE_ERROR,
     outlier_z: float = OUTLIER_Z,
     seed: int = SEED,
 ) -> DataFrame:
@@ -94,15 +103,16 @@ def user_kmeans(
 
     Outliers are removed first. Reports their number and the mean of every feature per cluster.
     """
-    found = _user_segments(Dataset(spark, data_dir), output_dir, range(min_k, max_k + 1), outlier_z, seed)
+    folder = output_folder(spark, output_dir, data_dir)
+    found = _user_segments(Dataset(spark, data_dir), folder, range(min_k, max_k + 1), outlier_z, silhouette_error, seed)
     return _assignments(found, "user_id", axes=2)
 
 
-def _forest_importances(found: Segmentation, seed: int) -> list[float]:
+def _forest_importances(found: Segmentation, trees: int, depth: int, seed: int) -> list[float]:
     if found.k < 2:
         return [0.0] * len(FEATURES)
     rows = found.points.select("id", "cluster", array_to_vector(F.col("vector")).alias("features"))
-    forest = RandomForestClassifier(numTrees=IMPORTANCE_TREES, labelCol="cluster", seed=seed)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, labelCol="cluster", seed=seed)
     return forest.fit(training_layout(rows, "id", rows.count())).featureImportances.toArray().tolist()
 
 
@@ -113,17 +123,21 @@ def user_cluster_drivers(
     *,
     min_k: int = MIN_K,
     max_k: int = MAX_K,
+    silhouette_error: float = SILHOUETTE_ERROR,
     outlier_z: float = OUTLIER_Z,
+    trees: int = 200,
+    depth: int = 30,
     seed: int = SEED,
 ) -> DataFrame:
     """Explain the user segments: each feature's moments per cluster, F-score and forest importance.
 
     Saves every user's cluster with three principal coordinates, and reports the ten leading features.
     """
-    found = _user_segments(Dataset(spark, data_dir), output_dir, range(min_k, max_k + 1), outlier_z, seed)
+    folder = output_folder(spark, output_dir, data_dir)
+    found = _user_segments(Dataset(spark, data_dir), folder, range(min_k, max_k + 1), outlier_z, silhouette_error, seed)
     moments = materialize(_cluster_moments(found.points, FEATURES))
     in_order = F.expr("sort_array(collect_list(struct(cluster, size, mean, variance))) AS clusters")
-    importance = F.map_from_arrays(text_array(FEATURES), constant(_forest_importances(found, seed)))
+    importance = F.map_from_arrays(text_array(FEATURES), constant(_forest_importances(found, trees, depth, seed)))
     explained = f_scores(moments).join(moments.groupBy("feature").agg(in_order), "feature")
     explained = explained.select(
         "feature",
@@ -132,11 +146,10 @@ def user_cluster_drivers(
         "f_score",
         importance[F.col("feature")].alias("importance"),
     )
-    if output_dir:
-        write_table(_assignments(found, "user_id", axes=3).drop("k", "silhouettes"), output_dir, "user_clusters")
-        for score in ("f_score", "importance"):
-            leading = explained.orderBy(F.desc(score), "feature").limit(LEADING_FEATURES)
-            write_report(leading.select("feature", score), output_dir, f"features_by_{score}")
+    write_table(_assignments(found, "user_id", axes=3).drop("k", "silhouettes"), folder, "user_clusters")
+    for score in ("f_score", "importance"):
+        leading = explained.orderBy(F.desc(score), "feature").limit(LEADING_FEATURES)
+        write_report(leading.select("feature", score), folder, f"features_by_{score}")
     return explained
 
 
@@ -148,6 +161,7 @@ def business_kmeans(
     top_categories: int = FEATURE_CATEGORIES,
     min_k: int = MIN_K,
     max_k: int = MAX_K,
+    silhouette_error: float = SILHOUETTE_ERROR,
     outlier_z: float = OUTLIER_Z,
     seed: int = SEED,
 ) -> DataFrame:
@@ -156,13 +170,13 @@ def business_kmeans(
     Outliers in the numeric columns are removed first; a rare category makes no outlier. Reports their
     number and the mean of every feature per cluster.
     """
+    folder = output_folder(spark, output_dir, data_dir)
     table, vocabulary = business_table(Dataset(spark, data_dir), top_categories)
     vector = F.concat(assemble(BUSINESS_FEATURES), one_hot("top_categories", vocabulary))
-    points = _inliers(table, "business_id", BUSINESS_FEATURES, vector, outlier_z, output_dir)
-    found = best_kmeans(points, range(min_k, max_k + 1), seed)
-    if output_dir:
-        names = [*BUSINESS_FEATURES, *(f"category={name}" for name in vocabulary)]
-        write_report(_profile(found.points, names), output_dir, "business_cluster_profile")
+    points = _inliers(materialize(table), "business_id", BUSINESS_FEATURES, vector, outlier_z, folder)
+    found = best_kmeans(points, range(min_k, max_k + 1), seed, silhouette_error)
+    names = [*BUSINESS_FEATURES, *(f"category={name}" for name in vocabulary)]
+    write_report(cluster_profile(found.points, names), folder, "business_cluster_profile")
     return _assignments(found, "business_id")
 
 
@@ -174,45 +188,41 @@ def user_taste_kmeans(
     top_categories: int = FEATURE_CATEGORIES,
     min_k: int = MIN_K,
     max_k: int = MAX_K,
+    silhouette_error: float = SILHOUETTE_ERROR,
     seed: int = SEED,
 ) -> DataFrame:
     """Segment users by taste, the share of their reviews in each top category, choosing k by silhouette.
 
     Users who reviewed no top category are left out. Reports the mean shares per cluster.
     """
-    data = Dataset(spark, data_dir)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
     vocabulary = review_vocabulary(data, top_categories)
     shares = F.expr("map_from_entries(collect_list((category, share))) AS shares")
     vector = F.transform(text_array(vocabulary), lambda name: F.coalesce(F.col("shares")[name], F.lit(0.0)))
     tastes = category_shares(data, vocabulary).groupBy(F.col("user_id").alias("id")).agg(shares)
-    found = best_kmeans(materialize(tastes.select("id", vector.alias("vector"))), range(min_k, max_k + 1), seed)
-    if output_dir:
-        write_report(_profile(found.points, vocabulary), output_dir, "taste_cluster_profile")
+    points = materialize(tastes.select("id", vector.alias("vector")))
+    found = best_kmeans(points, range(min_k, max_k + 1), seed, silhouette_error)
+    write_report(cluster_profile(found.points, vocabulary), folder, "taste_cluster_profile")
     return _assignments(found, "user_id")
 
 
-def _standardised_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = user_table(Dataset(spark, data_dir))
-    return standardize(materialize(users.select(F.col("user_id").alias("id"), assemble(_STANDARDISED).alias("vector"))))
-
-
 def user_dbscan(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    radius: float = 1.5,
+    radius: float = RADIUS,
     min_neighbours: int = MIN_NEIGHBOURS,
 ) -> DataFrame:
     """Find dense groups of users by their standardised features, and mark the rest as noise.
 
     Reports the size of every cluster, noise included.
     """
-    users = dbscan(_standardised_users(spark, data_dir), radius, min_neighbours).withColumnRenamed("id", "user_id")
-    if output_dir:
-        users = materialize(users)
-        sizes = users.groupBy("cluster").agg(F.expr("count(*) AS users")).orderBy("cluster")
-        write_report(sizes, output_dir, "density_cluster_sizes")
+    folder = output_folder(spark, output_dir, data_dir)
+    clustered = dbscan(standardised_users(user_table(Dataset(spark, data_dir))), radius, min_neighbours)
+    users = write_table(clustered.withColumnRenamed("id", "user_id"), folder, "density_clusters")
+    sizes = users.groupBy("cluster").agg(F.expr("count(*) AS users")).orderBy("cluster")
+    write_report(sizes, folder, "density_cluster_sizes")
     return users
 
 
@@ -223,14 +233,14 @@ def user_k_distance(
 
     Saves the distances as an ascending curve, whose knee suggests a radius.
     """
-    points = _standardised_users(spark, data_dir)
+    folder = output_folder(spark, output_dir, data_dir)
+    points = standardised_users(user_table(Dataset(spark, data_dir)))
     distances = (
         nearest_neighbours(points, points, min_neighbours)
         .groupBy(F.col("id").alias("user_id"))
         .agg(F.expr(f"max(IF(rank = {min_neighbours:d}, distance, NULL)) AS k_distance"))
     )
-    if output_dir:
-        distances = write_table(materialize(distances).orderBy("k_distance"), output_dir, "k_distance_curve")
+    distances = write_table(materialize(distances).orderBy("k_distance"), folder, "k_distance_curve")
     return distances
 
 
@@ -239,32 +249,36 @@ def user_hierarchical_clusters(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    clusters: int = 5,
+    clusters: int = HIERARCHY_CLUSTERS,
     leaves: int = 30,
+    groups: int = GROUPS,
     seed: int = SEED,
 ) -> DataFrame:
     """Place all users in one Ward hierarchy, and give each one's group at a coarse and at a fine cut.
 
-    Reports the tree above the leaves and the mean of every standardised feature per cluster.
+    The hierarchy starts from ``groups`` k-means groups. Reports the tree above the leaves
+    and the mean of every standardised feature per cluster.
     """
-    if not 1 <= clusters <= leaves <= GROUPS:
-        raise ValueError(f"The cuts must satisfy 1 <= clusters <= leaves <= {GROUPS}.")
-    hierarchy = Hierarchy(_standardised_users(spark, data_dir), seed=seed)
+    if not 1 <= clusters <= leaves <= groups:
+        raise ValueError("The cuts must satisfy 1 <= clusters <= leaves <= groups.")
+    folder = output_folder(spark, output_dir, data_dir)
+    hierarchy = Hierarchy(standardised_users(user_table(Dataset(spark, data_dir))), groups, seed)
     users = hierarchy.points.withColumns({"cluster": hierarchy.cut(clusters), "leaf": hierarchy.cut(leaves)})
-    if output_dir:
-        write_report(hierarchy.tree(leaves), output_dir, "hierarchy_tree")
-        write_report(_profile(users, _STANDARDISED), output_dir, "hierarchy_profile")
+    write_report(hierarchy.tree(leaves), folder, "hierarchy_tree")
+    write_report(cluster_profile(users, _STANDARDISED), folder, "hierarchy_profile")
     return users.selectExpr("id AS user_id", "cluster", "leaf")
 
 
-def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def approx_silhouette(
+    spark: SparkSession, data_dir: str, *, silhouette_error: float = SILHOUETTE_ERROR, seed: int = SEED
+) -> DataFrame:
     """Estimate how well elite status separates users by their lifetime statistics, per segment and overall."""
     columns = ["review_count", *VOTES, "fans", "average_stars"]
     complete = spread(Dataset(spark, data_dir)["reviewers"].dropna(subset=columns), "user_id")
     points = complete.select(
         F.col("user_id").alias("id"), assemble(columns).alias("vector"), F.expr("IF(elite <> '', 1, 0) AS is_elite")
     )
-    scores = silhouettes(standardize(materialize(points)), ["is_elite"], seed).selectExpr(
+    scores = silhouettes(standardize(materialize(points)), ["is_elite"], seed, silhouette_error).selectExpr(
         "explode(array(IF(cluster = 1, 'elite', 'regular'), 'all')) AS segment", "points", "silhouette"
     )
     nobody = small_frame(spark, [("all", 0, None)], "segment string, points bigint, silhouette double")

@@ -80,8 +80,9 @@ class Study:
 
     @property
     def tip_summaries(self) -> DataFrame:
-        summaries = self.data["tip_summaries"] if self.data.is_study_set else summarise_tips(self.data["tips"])
-        return self.by_active_users(self.in_area(summaries))
+        if self.data.is_study_set:
+            return self.by_active_users(self.in_area(self.data["tip_summaries"]))
+        return summarise_tips(self.by_active_users(self.in_area(self.data["tips"])))
 
     def save(self, folder: str) -> dict[str, DataFrame]:
         """Write the five tables as JSON Lines and return the saved copies by name."""
@@ -125,9 +126,8 @@ def study_preprocess(
     """
     folder = output_folder(spark, output_dir, data_dir)
     saved = Study(Dataset(spark, data_dir), cities, start_date, min_reviews).save(folder)
-    if output_dir:
-        counts = (rows.selectExpr(f"'{name}' AS output", "count(*) AS rows_kept") for name, rows in saved.items())
-        write_report(reduce(DataFrame.union, counts), folder, "study_rows")
+    counts = (rows.selectExpr(f"'{name}' AS output", "count(*) AS rows_kept") for name, rows in saved.items())
+    write_report(reduce(DataFrame.union, counts), folder, "study_rows")
     return saved["reviews"]
 
 
@@ -170,9 +170,8 @@ def study_merged_dataset(
     merged = lookup(lookup(study.reviews, study.tip_summaries, TIP_KEY, "left"), businesses, "business_id")
     write_json_lines(merged, f"{folder}/merged.jsonl")
     merged = read_file(spark, f"{folder}/merged.jsonl", merged.schema)
-    if output_dir:
-        shape = missing_values(merged).withColumn("total_columns", F.lit(len(merged.columns)))
-        write_report(shape, folder, "merged_missing_values")
+    shape = missing_values(merged).withColumn("total_columns", F.lit(len(merged.columns)))
+    write_report(shape, folder, "merged_missing_values")
     review = ["review_id", "user_id", "business_id", "stars", "useful", "text", "date"]
     business = ["name", "city", "categories", "stars_biz", "checkin_count"]
     return merged.select(*review, *business, "tip_count", "avg_tip_len", "last_tip_date", "compliment_count")

@@ -70,7 +70,7 @@ def text_only_classifier(
 
     The vocabulary and its weights come from the training rows only.
     """
-    experiment = Experiment(model, tuning, seed, output_dir, scored=("train", "test"))
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir), scored=("train", "test"))
     return _from_terms(experiment, Dataset(spark, data_dir), pruning, min_useful)
 
 
@@ -84,7 +84,7 @@ def text_linear_svm(
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from TF-IDF terms with a linear support vector machine that gives probabilities."""
-    experiment = Experiment("linear_svm", Tuning(), seed, output_dir)
+    experiment = Experiment("linear_svm", Tuning(), seed, output_folder(spark, output_dir, data_dir))
     return _from_terms(experiment, Dataset(spark, data_dir), pruning, min_useful)
 
 
@@ -103,8 +103,8 @@ def text_hybrid_classifier(
 
     Writes the training rows' similarities and labels as CSV.
     """
-    experiment = Experiment(model, tuning, seed, output_dir)
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
+    experiment = Experiment(model, tuning, seed, folder)
     rows, vector = review_metadata(data, top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
 
@@ -130,7 +130,7 @@ def sparse_hybrid_classifier(
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from metadata together with the text's TF-IDF terms, each term its own input."""
-    experiment = Experiment(model, tuning, seed, output_dir)
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir))
     data = Dataset(spark, data_dir)
     rows, vector = review_metadata(data, top_categories, min_useful)
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
@@ -151,7 +151,7 @@ def embedding_only_classifier(
     seed: int = SEED,
 ) -> DataFrame:
     """Predict helpfulness from sentence vectors alone, scoring training rows too to expose overfitting."""
-    experiment = Experiment(model, tuning, seed, output_dir, scored=("train", "test"))
+    experiment = Experiment(model, tuning, seed, output_folder(spark, output_dir, data_dir), scored=("train", "test"))
     data = Dataset(spark, data_dir)
     rows = _unit_vectors(data, dimensions).join(_labelled_reviews(data, min_useful).drop("text"), "id")
     split = stratified_split(materialize(rows), "id", TEST_SHARE, seed, balanced=True)
@@ -174,8 +174,8 @@ def embedding_hybrid_classifier(
 
     The classes are not balanced. Writes similarities and labels as a training CSV and a test CSV.
     """
-    experiment = Experiment(model, tuning, seed, output_dir)
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir, data_dir)
+    experiment = Experiment(model, tuning, seed, folder)
     rows, vector = review_metadata(data, top_categories, min_useful, excluded=(*VOTES, *USER_VOTES))
     split = stratified_split(materialize(_unit_vectors(data, dimensions).join(rows, "id")), "id", TEST_SHARE, seed)
     used = split.used.withColumns(centroid_cosines(split.rows.where("split = 'train'")))

@@ -1,4 +1,4 @@
-"""Traits: the features in which a user or review belongs to the top fifth."""
+"""Traits: the features in which a user or review reaches a percentile, by default the top fifth."""
 
 from __future__ import annotations
 
@@ -24,18 +24,17 @@ CONTRAST_TRAITS = features_except("useful", "useful_user", *COMPLIMENTS)
 _TOLERANCE = 1e-9
 
 
-def trait_limits(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The value from which each column counts as a trait."""
-    exact = thresholds(rows, columns, TRAIT_PERCENTILE)
+def trait_limits(rows: DataFrame, columns: Sequence[str], percentile: float) -> dict[str, float | None]:
+    """The value from which each column counts as a trait. A ``percentile`` of 0.5 is the median."""
+    exact = thresholds(rows, columns, percentile)
     return {column: None if limit is None else limit - _TOLERANCE for column, limit in exact.items()}
 
 
 def trait_baskets(
-    data: Dataset, traits: Sequence[str], min_mean_useful: float, output_dir: str | None
+    data: Dataset, traits: Sequence[str], min_mean_useful: float, percentile: float, folder: str
 ) -> DataFrame:
     """Every user as a basket of traits, with a ``label``. Reports zeros and ones per trait."""
     users = materialize(user_table(data, min_mean_useful).selectExpr("label", *traits))
-    limits = trait_limits(users, traits)
-    if output_dir:
-        write_report(flag_distribution(users, limits), output_dir, "user_traits")
+    limits = trait_limits(users, traits, percentile)
+    write_report(flag_distribution(users, limits), folder, "user_traits")
     return users.select("label", names_reaching(limits).alias("items"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,19 +34,28 @@ class Dataset:
     """Tables stored as ``<name>.parquet``, ``<name>.jsonl`` or ``<name>.json`` in one folder.
 
     The folder may hold the raw tables or a saved study set. A study set is presented in the raw shape,
-    except for its tips, which exist only as ``tip_summaries``.
+    except for its tips, which exist only as ``tip_summaries``. Tables that other jobs saved are read as they are.
+    ``replaced`` gives frames to use in place of some tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, replaced: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._replaced = replaced or {}
+
+    def __contains__(self, name: str) -> bool:
+        return any(files.exists(self.spark, f"{self.folder}/{name}{suffix}") for suffix in SUFFIXES)
 
     @cached_property
     def is_study_set(self) -> bool:
         return files.exists(self.spark, f"{self.folder}/tip_summaries.jsonl")
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]
         path = f"{self.folder}/{self._file_name(name)}"
+        if name not in RAW_TABLES | STUDY_TABLES:
+            return self.spark.read.parquet(path)
         if not (name in STUDY_TABLES and self.is_study_set):
             return read_file(self.spark, path, RAW_TABLES[name])
         saved = read_file(self.spark, path, STUDY_TABLES[name])

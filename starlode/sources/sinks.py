@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlode.session import materialize, scratch_folder
+from starlode.session import concurrently, materialize, scratch_folder
 from starlode.sources import files
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,11 @@ def write_report(frame: DataFrame, folder: str, name: str) -> None:
     write_csv(frame, f"{folder}/reports/{name}.csv")
 
 
+def write_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
+    """Compute and save several named summaries side by side."""
+    concurrently(spark, lambda name: write_report(reports[name](), folder, name), reports)
+
+
 def run_stage(spark: SparkSession, path: str, settings: Mapping[str, object], write: Callable[[], None]) -> None:
     """Call ``write`` to fill the folder ``path``, unless a run with the same settings finished it.
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlode.operators import blocks, cells, neighbours
+from starlode.operators import blocks, cells, kmeans
 from starlode.operators.components import connected_components
 from starlode.operators.dbscan import dbscan
 from starlode.operators.hierarchy import Hierarchy
@@ -115,7 +115,7 @@ def test_sampled_silhouettes_hold_with_long_tails_and_copies(spark, seed):
     matrix = random.lognormal(clusters[:, None], 1.5, (6_000, 4))
     matrix[clusters == 2] = 40
     exact = brute_force.silhouettes(matrix, clusters)
-    found = _silhouettes(spark, matrix, clusters, seed=seed, sample_size=500)
+    found = _silhouettes(spark, matrix, clusters, seed=seed)
     assert found == pytest.approx([exact[clusters == c].mean() for c in range(3)], abs=0.02)
 
 
@@ -127,6 +127,19 @@ def test_kmeans_finds_the_planted_number_of_clusters(spark):
     assert len(set(zip(planted, (row.cluster for row in found.points.orderBy("id").collect())))) == 3
 
 
+def test_the_silhouette_of_every_k_is_within_the_default_error(spark, monkeypatch):
+    labellings = []
+
+    def recording(points, names, *options):
+        labellings.extend(np.array(points.orderBy("id").select(names).collect()).T)
+        return silhouettes(points, names, *options)
+
+    monkeypatch.setattr(kmeans, "silhouettes", recording)
+    matrix = np.random.default_rng(0).lognormal(0, 1, (5_000, 3))
+    found = best_kmeans(points_frame(spark, matrix), range(2, 9)).silhouettes
+    assert found == pytest.approx([brute_force.silhouettes(matrix, each).mean() for each in labellings], abs=0.02)
+
+
 def test_kmeans_skips_more_clusters_than_distinct_points(spark):
     found = best_kmeans(points_frame(spark, np.array([[0], [0], [5], [5]])), range(2, 5))
     assert (found.k, found.silhouettes) == (2, [1.0, None, None])

@@ -7,10 +7,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from starlode.operators.classifiers import Training, fit_classifier, logistic_model
+from starlode.operators.neighbours import approximate_neighbours
+from starlode.operators.sampling import stratified_split
 from starlode.operators.tfidf import Pruning, Vectorizer, fit_vocabulary, tokenized
 from starlode.plans import metadata_models, text_models
+from starlode.plans.experiment import review_metadata, standardized_features
 from starlode.plans.rule_model import rule_classifier
-from starlode.session import small_frame
+from starlode.session import materialize, small_frame
+from starlode.sources.dataset import Dataset
 from tests import brute_force
 from tests.builders import points_frame, read_table, write_data
 from tests.support import read_csv, stated
@@ -54,6 +58,16 @@ def test_held_out_accuracy(spark, small_dir, tmp_path, job, min_auc, scored):
     _check_predictions(job(spark, small_dir, str(tmp_path)).toPandas(), tmp_path, min_auc, scored=scored)
 
 
+def test_the_voters_are_true_neighbours(spark, data_root):
+    rows, vector = review_metadata(Dataset(spark, data_root / "sf0.1"), 50, 2)
+    split = stratified_split(materialize(rows), "id", 0.25, balanced=True)
+    inputs = standardized_features(split.used, vector).withColumn("vector", vector_to_array("features"))
+    test, train = (materialize(inputs.where(f"split = '{name}'").select("id", "vector")) for name in ("test", "train"))
+    found = approximate_neighbours(test, train, 5).orderBy("id", "rank").limit(5 * 500).toPandas().distance
+    queries, points = (np.stack(frame.toPandas().vector) for frame in (test.orderBy("id").limit(500), train))
+    assert (found <= np.sort(brute_force.distances(queries, points))[:, 4].repeat(5) + 1e-9).mean() >= 0.9
+
+
 def test_the_network_reports_a_falling_loss(spark, small_dir, tmp_path):
     result = metadata_models.metadata_mlp(spark, small_dir, str(tmp_path)).toPandas()
     _check_predictions(result, tmp_path, 0.78, test_share=0.2)

@@ -1,10 +1,13 @@
 """Physical plans: hot keys are split, and scans read no more than they need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starlode.operators.joins import lookup
 from starlode.operators.ranking import top_per_group
+from starlode.plans.features import review_features, user_table
 from starlode.plans.study import Study, top_review_cities
 from starlode.sources.dataset import Dataset
 
@@ -54,3 +57,21 @@ def test_study_filters_reach_the_scans(spark, tiny_dir, final_plan):
     plan = final_plan(Study(Dataset(spark, tiny_dir), min_reviews=1).reviews)
     assert "GreaterThanOrEqual(date,2019-01-01 00:00:00)" in plan
     assert "In(city" in plan
+
+
+def _shuffled_columns(frame, capsys):
+    frame.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+
+def test_tips_are_filtered_before_they_are_summarised(spark, tiny_dir, capsys):
+    Study(Dataset(spark, tiny_dir)).tip_summaries.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+
+
+def test_profiles_are_shuffled_once_for_the_user_table(spark, tiny_dir, tmp_path, configured, capsys):
+    review_features(spark, tiny_dir, str(tmp_path))
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert sum("fans" in columns for columns in _shuffled_columns(user_table(Dataset(spark, tiny_dir)), capsys)) == 1
+    assert len(_shuffled_columns(user_table(Dataset(spark, tmp_path)), capsys)) == 1
