@@ -42,7 +42,8 @@ def _add_options(parser: argparse.ArgumentParser, owner: Callable) -> None:
             type=typing.get_args(kind)[0] if many or isinstance(kind, UnionType) else kind,
             nargs="*" if many else None,
             default=default,
-            help="default: %(default)s",
+            required=default is inspect.Parameter.empty,
+            help="required" if default is inspect.Parameter.empty else "default: %(default)s",
         )
 
 

@@ -13,8 +13,9 @@ def run(spark, monkeypatch):
 
 def test_every_job_is_a_command():
     parser = cli.build_parser()
+    required = {"score_new_reviews": ["--model-dir", "model"], "apply_saved_rules": ["--rule-dir", "rules"]}
     for name in all_jobs():
-        assert parser.parse_args([name, "in", "out"]).job == name
+        assert parser.parse_args([name, "in", "out", *required.get(name, [])]).job == name
 
 
 def test_options_reach_the_job(run, tiny_dir, tmp_path):
