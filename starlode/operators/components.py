@@ -3,26 +3,51 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.joins import lookup
 from starlode.session import materialize
 
+MAX_EDGES_PER_TASK = 100_000
+
+
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """The least of ``size`` vertices that each is connected to by the edges from ``left`` to ``right``."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges]).dictionary_encode()
+        roots = least_connected(*np.split(ends.indices.to_numpy(), 2), len(ends.dictionary))
+        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (``a``, ``b``): each linked ``node`` and its ``component``, one of its nodes.
 
     Every pass merges each node into the first of itself and its neighbours in a fresh random order.
     That removes a constant share of the nodes whatever the shape of the graph, so even a long chain
-    takes a logarithmic number of passes. Nodes linked only to themselves give no row.
+    takes a logarithmic number of passes. The last pass merges all that is left, once that fits one task.
+    Nodes linked only to themselves give no row.
     """
     merges = []
     for step in itertools.count():
         ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(ordered.distinct())
-        if edges.isEmpty():
+        if edges.count() <= MAX_EDGES_PER_TASK:
             break
         merge = materialize(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
@@ -34,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = lookup(edges, merge.withColumnRenamed("node", end), end)
             edges = moved.drop(end).withColumnRenamed("component", end)
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = edges.coalesce(1).mapInArrow(_contract_all, edges.toDF("node", "component").schema)
     for merge in reversed(merges):
         traced = lookup(merge, components.toDF("component", "final"), "component", "left")
         components = traced.selectExpr("node", "coalesce(final, component) AS component")

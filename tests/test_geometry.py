@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlode.operators import blocks, cells, kmeans
+from starlode.operators import blocks, cells, components, kmeans
 from starlode.operators.components import connected_components
 from starlode.operators.dbscan import dbscan
 from starlode.operators.hierarchy import Hierarchy
@@ -88,7 +88,9 @@ def test_dbscan_is_exact(spark, small_blocks, radius, min_neighbours):
     assert [row.cluster for row in found] == clusters
 
 
-def test_components_of_long_chains(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 10_000])
+def test_components_of_long_chains(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
     chains = spark.range(1_000).where("id <> 499").selectExpr("id AS a", "id + 1 AS b")
     found = connected_components(chains).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert sorted(row[1:] for row in found.collect()) == [(0, 499, 500), (500, 1_000, 501)]
