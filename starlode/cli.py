@@ -13,7 +13,7 @@ import typing
 from collections.abc import Callable, Sequence
 from types import UnionType
 
-from starlode.jobs import all_jobs
+from starlode.jobs import Jobs, all_jobs
 from starlode.session import build_session, size_shuffles
 from starlode.sources import files
 from starlode.sources.sinks import output_folder, write_table
@@ -54,10 +54,10 @@ def _chosen(owner: Callable, arguments: argparse.Namespace) -> dict[str, object]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starlode", description="Mine review data on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -66,14 +66,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, save its result as ``results/<job>.parquet``, and show the first rows."""
-    parser = build_parser()
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starlode").setLevel(logging.INFO)
 
-    job, spark = all_jobs()[arguments.job], build_session(f"starlode {arguments.job}")
+    job, spark = jobs[arguments.job], build_session(f"starlode {arguments.job}")
     options = _chosen(job, arguments)
     size_shuffles(spark, files.total_bytes(spark, arguments.data_dir))
     try:

@@ -7,25 +7,32 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from starlode import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions whose first parameters are ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
 
 @cache
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public batch or streaming function whose first parameters are ``spark`` and ``data_dir``."""
+def all_jobs() -> Jobs:
+    """Every batch and streaming job on review data."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+    return {name: job for module in modules for name, job in jobs_in(module).items()}

@@ -6,6 +6,7 @@ optionally a ``weight``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -26,18 +27,22 @@ from pyspark.sql import functions as F
 from starlode.operators.joins import lookup
 from starlode.operators.matrices import as_matrix, as_vectors, sample_matrix, squared_distances
 from starlode.operators.neighbours import approximate_neighbours
-from starlode.operators.sampling import SEED
+from starlode.operators.sampling import SEED, stratified_split
 from starlode.operators.training import CHEAP_ROWS, COSTLY_ROWS, training_layout
+from starlode.session import materialize
 
 LOGISTIC_ITERATIONS = 1_000
 SVM_ITERATIONS = 1_000
 
+_VALIDATION_SHARE = 0.1
+_PASSES_PER_VALIDATION = 20
+
 
 @dataclass(frozen=True)
 class Tuning:
     """The sizes of the models. Every tree level and every network pass reads all training rows once.
 
-    The network stops before ``network_passes`` once its loss has converged.
+    The network stops before ``network_passes`` once its loss on held-back rows has not fallen for ``patience`` passes.
     """
 
     trees: int = 100
@@ -47,6 +52,7 @@ class Tuning:
     voters: int = 5
     hidden_layers: Sequence[int] = (128, 64, 32)
     network_passes: int = 1_024
+    patience: int = 60
 
 
 @dataclass(frozen=True)
@@ -123,11 +129,28 @@ def _boosted_trees(training: Training) -> Classifier:
 
 
 def _network(training: Training) -> Classifier:
-    examples, tuning = training.laid_out(), training.tuning
+    """Train until the loss on a tenth of the training rows has converged, and keep the weights that did best there.
+
+    The training loss is no guide: without a penalty it falls to zero as the network learns its rows by heart.
+    """
+    tuning = training.tuning
+    split = stratified_split(training.rows, "id", _VALIDATION_SHARE, training.seed + 1)
+    examples = replace(training, rows=split.rows.where("split = 'train'"), sizes=split.train_sizes).laid_out()
+    held_back = materialize(split.rows.where("split = 'test'")) if any(split.test_sizes.values()) else examples
     layers = [examples.first().features.size, *tuning.hidden_layers, 2]
-    network = MultilayerPerceptronClassifier(layers=layers, maxIter=tuning.network_passes, seed=training.seed)
-    model = network.fit(examples)
-    return _from_mllib(model, model.summary().objectiveHistory)
+    network = MultilayerPerceptronClassifier(layers=layers, seed=training.seed)
+    log_loss = "avg(-ln(greatest(IF(label = 1, probability, 1 - probability), 1e-15)))"
+    losses, best_loss, best_pass, best = [], math.inf, 0, None
+    for done in range(0, tuning.network_passes, _PASSES_PER_VALIDATION):
+        model = network.setMaxIter(min(_PASSES_PER_VALIDATION, tuning.network_passes - done)).fit(examples)
+        losses += model.summary().objectiveHistory[bool(losses) :]
+        loss = with_probability(model, held_back).selectExpr(log_loss).first()[0]
+        if loss < best_loss - network.getTol():
+            best_loss, best_pass, best = loss, done, model
+        if done - best_pass >= tuning.patience:
+            break
+        network.setInitialWeights(model.weights)
+    return _from_mllib(best, losses)
 
 
 def _linear_svm(training: Training) -> Classifier:
