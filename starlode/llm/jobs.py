@@ -27,7 +27,7 @@ from starlode.llm.tables import read_table, stage, whole_text
 from starlode.llm.token_files import read_token_files, write_token_files
 from starlode.llm.vector_search import Search, nearest_by_inner_product
 from starlode.llm.warc import captures, read_archives, write_archives
-from starlode.session import scratch_folder
+from starlode.sources.sinks import output_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
@@ -57,7 +57,7 @@ def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer: str = STORAGE_TOKENIZER
 ) -> DataFrame:
     """Write all token ids as ORC, and read back each document's start, length and checksum."""
-    path = output_dir or scratch_folder(spark, "tokens")
+    path = f"{output_folder(spark, output_dir, data_dir)}/tokens.orc"
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,10 @@ def inner_product_neighbours(
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
-    """Each document's probability of good quality, learnt from the labels of those that are not held out."""
+    """Each document's probability of good quality, learnt from the labels of those that are not held out.
+
+    A document without an id can have no label, and counts as held out.
+    """
     docs = read_table(spark, data_dir, "documents")
     described = stage(docs.select("doc_id", text_statistics().alias("statistics")), "statistics")
     model = fit_discriminant(described, read_table(spark, data_dir, "labels").where(~held_out()))
@@ -117,7 +120,7 @@ def repeated_line_report(
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list the records that are read back."""
-    path = output_dir or scratch_folder(spark, "archives")
+    path = f"{output_folder(spark, output_dir, data_dir)}/archives"
     write_archives(read_table(spark, data_dir, "pages"), path)
     return captures(read_archives(spark, path)).drop("url", "payload")
 
