@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starlode.llm.arrays import offsets_of, ranges, text_batches
 from starlode.llm.packing_plan import Configuration, plan_sequences
 from starlode.llm.tables import stage, unpack, whole_text
-from starlode.llm.tokens import Encoder, share_tokenizer
+from starlode.llm.tokens import BATCH_BYTES, share_encoder
 from starlode.operators.ranking import running_total
 from starlode.session import small_frame
 
@@ -27,13 +27,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_i
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers.
     A null or empty text gives a piece with the end id alone. Every row gives its pieces, whatever its id.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = share_encoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_batches(batches):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, counts = encoder.encode(batch["text"])
+        for batch in text_batches(batches, BATCH_BYTES):
+            ids, counts = encoder().encode(batch["text"])
             per_text = -(-counts // capacity)
             owners, numbers = np.repeat(np.arange(len(batch)), per_text), ranges(np.zeros_like(counts), per_text)
             lengths = np.minimum(counts[owners] - numbers * capacity, capacity)

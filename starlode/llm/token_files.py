@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starlode.llm.arrays import offsets_of, text_batches
 from starlode.llm.tables import whole_text
-from starlode.llm.tokens import Encoder, share_tokenizer
+from starlode.llm.tokens import BATCH_BYTES, share_encoder
 from starlode.operators.joins import broadcast_if_small
 from starlode.operators.matrices import as_lists
 
@@ -38,13 +38,12 @@ def write_token_files(
     Files continue one another in name order. A null or empty text gives the end id alone. Every row is written:
     those without an id come first, and those that share an id follow one another in an order fixed by their texts.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = share_encoder(docs.sparkSession, tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
-        for batch in text_batches(batches):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids, counts = encoder.encode(batch["text"])
+        written = 0
+        for batch in text_batches(batches, BATCH_BYTES):
+            ids, counts = encoder().encode(batch["text"])
             positions = written + offsets_of(counts)[:-1]
             written += len(ids)
             yield pa.record_batch(

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded once per task.
+"""Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded once per worker.
 
 Subword tokenizers cut a text into words before they merge anything. A text's ids are therefore the ids of its
 words laid end to end, and most words of a corpus have been seen before.
@@ -8,27 +8,39 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starlode.llm.arrays import byte_view, offsets_of, ranges
 
-MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
+# Every batch looks through all remembered words, so batches are larger here than elsewhere.
+BATCH_BYTES = 6 << 20
 _WORDS_PER_CALL = 256
 
 # Holds every kind of place at which texts are cut. A tokenizer that merges across one of them gets whole texts.
 _PROBE = "The café's open, isn't it?\n\nYes.\nNo!  OK_go a-b a/b (x) e.g. 12 345\n  if x:\n\treturn é, ok.  "
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file to the executors. A relative path is taken from the folder in ``TOKENIZER_DIR``."""
-    return spark.sparkContext.broadcast(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text("utf-8"))
+def share_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder. A relative path is taken from the folder in ``TOKENIZER_DIR``.
+
+    A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has seen.
+    """
+    shared = spark.sparkContext.broadcast({"file": Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["file"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _byte_set(characters: str) -> np.ndarray:
