@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starlode.llm.arrays import slices, text_batches
 from starlode.llm.lsh_forest import Forest
 from starlode.llm.tables import KEY, key_columns, nulls_last, one_row_per_key, stage, whole_text
-from starlode.operators.components import connected_components
+from starlode.operators.components import connected_components, least_connected
 from starlode.operators.joins import lookup
 from starlode.operators.matrices import as_lists, as_matrix, as_vectors
 
@@ -74,16 +74,6 @@ def _visits(nodes: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     return guests.groupBy("node", "block").agg(F.collect_list("partner").alias("partners"))
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """The least of the ``size`` vertices that each is connected to by the edges from ``left`` to ``right``."""
-    roots = np.arange(size)
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, left, roots[right])
-        np.minimum.at(roots, right, roots[left])
-        roots = roots[roots]
-    return roots
-
-
 def _link_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     """For each linked node of a tile: the documents that it is linked to there, and a node that it is connected to."""
     nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
@@ -95,7 +85,7 @@ def _link_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, ours, copies[theirs])
     np.add.at(links, theirs, copies[ours])
-    found, roots = links > 0, nodes[_roots(ours, theirs, len(nodes))]
+    found, roots = links > 0, nodes[least_connected(ours, theirs, len(nodes))]
     return pa.table({"node": nodes[found], "links": links[found], "root": roots[found]})
 
 
@@ -118,10 +108,13 @@ def _classify(docs: DataFrame, forest: Forest, block_size: int) -> tuple[DataFra
     """The sketches, the nodes with their ``component`` and ``links``, and each component's ``first`` document."""
     sketches, nodes = _sketches_and_nodes(docs, forest)
     links = _links(docs, nodes, forest, block_size)
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    linked = components.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
-    nodes = nodes.drop("labels").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    nodes = stage(nodes, "classified")
+    # Two trees of the tiles' spanning forests belong together if they share a node.
+    roots = F.sort_array(F.collect_set("root")).alias("roots")
+    linked = links.groupBy("node").agg(F.sum("links").alias("links"), roots)
+    joined = connected_components(linked.selectExpr("roots[0] AS a", "explode(roots) AS b")).toDF("root", "component")
+    rooted = nodes.drop("labels").join(linked, "node", "left").withColumn("root", F.expr("coalesce(roots[0], node)"))
+    nodes = lookup(rooted, joined, "root", "left").withColumn("component", F.coalesce("component", "root"))
+    nodes = stage(nodes.drop("roots", "root"), "classified")
     return sketches, nodes, nodes.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("size"))
 
 
