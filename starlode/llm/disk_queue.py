@@ -21,7 +21,7 @@ class Workspace:
     """
 
     folder: str | None
-    page: int = 1 << 19
+    page: int = 1 << 20
 
     def file(self) -> BinaryIO:
         return io.BytesIO() if self.folder is None else tempfile.TemporaryFile(dir=self.folder)

@@ -29,13 +29,14 @@ from starlode.operators.joins import lookup
 from starlode.session import shared_folder, task_count
 from starlode.sources import files
 
-# A text to be cut is a document or a segment of one, which begins at byte ``base`` of the document.
+# A text to be cut is a part or a segment of a document, which begins at byte ``base`` of the document.
 _TEXT = [*KEY, "base"]
 _SEGMENTS = (
     "row_id long, row_digest long, base int, start int, length int, end int, copies long, core long, content binary"
 )
 _SPANS = "row_id long, row_digest long, start int, end int"
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
+_WINDOWS_PER_PART = 1 << 18
 _REFINEMENT = 16
 _WINDOWS_AT_ONCE = 1 << 15
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -104,8 +105,6 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], min_length: int, space: Works
         for spool, column in zip(places, [*batch.select(_TEXT).columns, firsts]):
             spool.append(np.asarray(column))
         joined.append(np.insert(data + np.uint16(_FIRST_BYTE), offsets[1:], _SEPARATOR))
-    if not joined.size:
-        return
     places[-1].append(np.array([joined.size]))
     joined.append(np.array([_END]))
     ids, digests, bases, firsts = (spool.finish() for spool in places)
@@ -158,6 +157,15 @@ def _triage(texts: DataFrame, min_length: int, spacing: int) -> tuple[DataFrame,
     return copied.select(*KEY, "start", "end"), stage(_excerpts(texts, lookup(variants, contested, "core")), "excerpts")
 
 
+def _parts(docs: DataFrame, min_length: int) -> DataFrame:
+    """The texts in overlapping parts of bounded size, such that every window lies in exactly one."""
+    texts = docs.select(*key_columns(), whole_text().cast("binary").alias("text"))
+    last_window = F.length("text") - min_length
+    bases = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(_WINDOWS_PER_PART)))
+    part = F.substring("text", F.col("base") + 1, _WINDOWS_PER_PART + min_length - 1)
+    return texts.withColumn("base", F.explode(bases)).select(*_TEXT, part.alias("text"))
+
+
 def _mounted_shared_folder(spark: SparkSession) -> str | None:
     folder = files.qualified(spark, f"{shared_folder(spark)}/suffix-queues")
     if not folder.startswith("file:"):
@@ -167,24 +175,28 @@ def _mounted_shared_folder(spark: SparkSession) -> str | None:
 
 
 def find_repeated_spans(
-    docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 8 << 20, space: Workspace | None = None
+    docs: DataFrame, *, min_length: int = 400, shard_bytes: int = 2 << 20, space: Workspace | None = None
 ) -> DataFrame:
     """``KEY``, ``start`` and ``end`` of byte spans, which may overlap, that together cover all repeated windows.
 
-    Shards have about ``shard_bytes``, and no core may fill more than a sixteenth of one. Their queues and arrays go to
+    Shards have about ``shard_bytes``, and no core may fill more than half of one. Their queues and arrays go to
     the shared folder if that is a mounted file system. An object store cannot be mapped, so there a shard stays in
     memory, at some 50 bytes per byte, unless ``space`` names a folder that the executors have mounted.
     """
     spark = docs.sparkSession
-    sort_shard = partial(_sort_shard, min_length=min_length, space=space or Workspace(_mounted_shared_folder(spark)))
-    texts = docs.select(*key_columns(), F.lit(0).alias("base"), whole_text().cast("binary").alias("text"))
-    found, spacing = [], max(min_length * 5 // 8, 1)
+    space = space or Workspace(_mounted_shared_folder(spark))
+
+    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sort_shard(batches, min_length, space)
+
+    texts, found, spacing = _parts(docs, min_length), [], max(min_length * 5 // 8, 1)
     while True:
         copied, contested = _triage(texts, min_length, spacing)
-        crowded = (F.col("rivals") * (min_length + spacing) > shard_bytes // 16) & F.lit(spacing > 1)
+        crowded = (F.col("rivals") * (min_length + spacing) > shard_bytes // 2) & F.lit(spacing > 1)
         sizes = dict(contested.groupBy(crowded).agg(F.sum(F.length("text"))).collect())
-        shards = task_count(spark, sizes.get(False, 0), shard_bytes // 32, shard_bytes)
-        found += [copied, contested.where(~crowded).repartition(shards, "core").mapInArrow(sort_shard, _SPANS)]
+        shard = F.pmod("core", F.lit(task_count(spark, sizes.get(False, 0), shard_bytes // 8, shard_bytes)))
+        shards = contested.where(~crowded).withColumn("shard", shard).groupBy("shard")
+        found += [copied, shards.applyInArrow(sort_shard, _SPANS)]
         if True not in sizes:
             return reduce(DataFrame.unionByName, found)
         texts, spacing = contested.where(crowded).select(*_TEXT, "text"), -(-spacing // _REFINEMENT)
