@@ -105,6 +105,15 @@ class _Text:
     def is_valley(self, positions: np.ndarray) -> np.ndarray:
         return self.rises[positions] & ~self.rises[positions - 1]
 
+    def along_runs(self, positions: np.ndarray) -> np.ndarray:
+        """The positions to the left of these within their runs of one symbol, nearest first."""
+        symbol, steps = self.symbols[positions[0]], []
+        while len(positions):
+            positions = positions - 1
+            positions = positions[self.symbols[positions] == symbol]
+            steps.append(positions)
+        return np.concatenate(steps)
+
     def compare(self, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None) -> np.ndarray:
         """Common prefixes of pairs of different suffixes, found by reading them; the reading may stop at ``enough``."""
         common, active, read = np.zeros(len(left), np.int64), np.arange(len(left)), 0
@@ -143,20 +152,26 @@ def _sweep(text: _Text, seeds: Iterable[Batch], upwards: bool, with_prefixes: bo
         buckets = _Buckets(text.symbols[positions])
         queue.push(buckets.claim(tails, -1) - 1, positions[buckets.order], common[buckets.order])
 
-    minima, last = _PrefixMinima(text), 0 if upwards else len(text.symbols) - 1
+    minima, last, popped, complete = _PrefixMinima(text), 0 if upwards else len(text.symbols) - 1, 0, 0
     for positions, common in queue.drain():
         if with_prefixes:
-            # Where a bucket's induced suffixes meet its seeds, they share no more than a run of one symbol.
-            seams = (common == 0).nonzero()[0]
-            common[seams] = text.compare(_previous(positions, last)[seams], positions[seams])
+            # No value is induced where a bucket's induced suffixes meet its seeds, nor deep within a run.
+            unknown = (common == 0).nonzero()[0]
+            common[unknown] = text.compare(_previous(positions, last)[unknown], positions[unknown])
             minima.observe(common)
-            last = positions[-1]
-        sources = ((text.rises[positions - 1] != upwards) & (positions > 0)).nonzero()[0]
+        last, popped = positions[-1], popped + len(positions)
+        preceding = text.symbols[positions - 1]
+        sources = ((text.rises[positions - 1] != upwards) & (preceding != complete) & (positions > 0)).nonzero()[0]
         if len(sources):
-            buckets = _Buckets(text.symbols[positions[sources] - 1])
-            sources = sources[buckets.order]
+            buckets, symbol = _Buckets(preceding[sources]), text.symbols[last]
+            sources, feeds_itself = sources[buckets.order], popped == heads[symbol] < tails[symbol]
             shared = minima.induce(sources, buckets) if with_prefixes else np.zeros_like(sources)
             queue.push(buckets.claim(heads, 1), positions[sources] - 1, shared)
+            if feeds_itself:
+                # All that this bucket still lacks lies in runs of its own symbol, so it need not wait for each turn.
+                rest, complete = text.along_runs(positions[sources[preceding[sources] == symbol]] - 1), symbol
+                queue.push(np.arange(heads[symbol], tails[symbol]), rest, np.zeros_like(rest))
+                heads[symbol] = tails[symbol]
         yield positions, common
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,10 @@ from starlode.sources import files
 
 # A text to be cut is a part or a segment of a document, which begins at byte ``base`` of the document.
 _TEXT = [*KEY, "base"]
-_SEGMENTS = (
-    "row_id long, row_digest long, base int, start int, length int, end int, copies long, core long, content binary"
-)
+_SEGMENTS = """
+    row_id long, row_digest long, base int, start int, length int, end int,
+    copies long, anchors long, core long, content binary
+"""
 _SPANS = "row_id long, row_digest long, start int, end int"
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 _WINDOWS_PER_PART = 1 << 18
@@ -65,35 +66,47 @@ def _anchors(data: np.ndarray, min_length: int, spacing: int) -> tuple[np.ndarra
     return starts[changes], anchors[changes]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], min_length: int, spacing: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of the segments of each text. Identical neighbours, as in periodic text, give one row up to ``end``."""
-    core_length = min_length - spacing + 1
-    for batch in text_batches(batches, spacing << 12):
-        data, offsets = byte_view(batch["text"])
-        changes, anchors = _anchors(data, min_length, spacing)
-        starts = np.union1d(changes, offsets[offsets < len(data)])
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(data)) + min_length - 1, offsets[rows + 1])
-        starts, ends, rows = (column[ends - starts >= min_length] for column in (starts, ends, rows))
-        if not len(rows):
-            continue
-        raw = data.tobytes()
-        contents = [xxhash.xxh3_128_digest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-        firsts = np.flatnonzero(run_starts(rows, np.array(contents, "S16")))
-        lasts = np.append(firsts[1:], len(rows)) - 1
-        anchors = anchors[np.searchsorted(changes, starts[firsts], "right") - 1].tolist()
-        cores = [xxhash.xxh3_64_intdigest(raw[anchor : anchor + core_length]) for anchor in anchors]
-        texts = batch.select(_TEXT).take(rows[firsts])
-        shift = texts["base"].to_numpy() - offsets[rows[firsts]]
-        columns = {
-            "start": (starts[firsts] + shift).astype(np.int32),
-            "length": (ends - starts)[firsts].astype(np.int32),
-            "end": (ends[lasts] + shift).astype(np.int32),
-            "copies": lasts - firsts + 1,
-            "core": np.array(cores, np.uint64).view(np.int64),
-            "content": pa.array(contents, pa.binary()).take(firsts),
-        }
-        yield pa.record_batch({**dict(zip(_TEXT, texts.columns)), **columns})
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """128-bit hashes of stretches of the data, as pairs of numbers."""
+    digests = (xxhash.xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+
+
+def _segments(texts: pa.RecordBatch, min_length: int, spacing: int) -> pa.RecordBatch:
+    """The hashes of the texts' segments.
+
+    In periodic text the anchor changes with every period. Identical neighbours therefore give one row, whose
+    ``copies`` reach to ``end``, and other neighbours with one core join into a segment of several ``anchors``.
+    """
+    data, offsets = byte_view(texts["text"])
+    changes, anchors = _anchors(data, min_length, spacing)
+    starts = np.union1d(changes, offsets[:-1])
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(data)) + min_length - 1, offsets[rows + 1])
+    starts, ends, rows = (column[ends - starts >= min_length] for column in (starts, ends, rows))
+    anchors, data = anchors[np.searchsorted(changes, starts, "right") - 1], data.tobytes()
+    cores, contents = _digests(data, anchors, anchors + min_length - spacing + 1)[:, 0], _digests(data, starts, ends)
+
+    differs = run_starts(rows, *contents.T)
+    single = differs & np.roll(differs, -1)
+    firsts = np.flatnonzero(run_starts(rows, cores, single) | (differs & ~single))
+    counts = np.diff(firsts, append=len(rows))
+    reaches, joined = ends[firsts + counts - 1], single[firsts] & (counts > 1)
+    starts, ends, contents = starts[firsts], np.where(joined, reaches, ends[firsts]), contents[firsts]
+    contents[joined] = _digests(data, starts[joined], ends[joined])
+
+    owners = texts.select(_TEXT).take(rows[firsts])
+    shift = owners["base"].to_numpy() - offsets[rows[firsts]]
+    columns = {
+        "start": (starts + shift).astype(np.int32),
+        "length": (ends - starts).astype(np.int32),
+        "end": (reaches + shift).astype(np.int32),
+        "copies": np.where(joined, 1, counts),
+        "anchors": np.where(joined, counts, 1),
+        "core": cores[firsts],
+        "content": pa.Array.from_buffers(pa.binary(16), len(firsts), [None, pa.py_buffer(contents)]).cast(pa.binary()),
+    }
+    return pa.record_batch({**dict(zip(_TEXT, owners.columns)), **columns})
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch], min_length: int, space: Workspace) -> Iterator[pa.RecordBatch]:
@@ -127,33 +140,38 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], min_length: int, space: Works
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted segments as texts of their own, with the number of ``rivals`` for their ``core``."""
+    """The wanted segments as texts of their own, with their ``core`` and the ``volume`` of its segments."""
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             data, offsets = byte_view(batch["text"])
             rows = np.repeat(np.arange(len(batch)), batch["segments"].value_lengths())
-            starts, lengths, cores, rivals = batch["segments"].flatten().flatten()
+            starts, lengths, cores, volumes = batch["segments"].flatten().flatten()
             firsts = (offsets[:-1] - batch["base"].to_numpy())[rows] + starts.to_numpy()
             cut = [data[first : first + length].tobytes() for first, length in zip(firsts, lengths.to_numpy())]
-            columns = [*batch.select(KEY).take(rows).columns, starts, pa.array(cut, pa.binary()), cores, rivals]
-            yield pa.record_batch(columns, [*_TEXT, "text", "core", "rivals"])
+            columns = [*batch.select(KEY).take(rows).columns, starts, pa.array(cut, pa.binary()), cores, volumes]
+            yield pa.record_batch(columns, [*_TEXT, "text", "core", "volume"])
 
-    orders = wanted.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "length", "core", "rivals")).alias("segments"))
-    schema = "row_id long, row_digest long, base int, text binary, core long, rivals long"
+    orders = wanted.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "length", "core", "volume")).alias("segments"))
+    schema = "row_id long, row_digest long, base int, text binary, core long, volume long"
     return lookup(texts, orders, _TEXT).mapInArrow(excerpt, schema).dropDuplicates(_TEXT)
 
 
 def _triage(texts: DataFrame, min_length: int, spacing: int) -> tuple[DataFrame, DataFrame]:
-    """The spans of segments that occur twice, and one of each segment that shares its core with a different one."""
-    segments = stage(texts.mapInArrow(partial(_cut, min_length=min_length, spacing=spacing), _SEGMENTS), "segments")
-    recurring = segments.groupBy("core").agg(F.sum("copies").alias("total")).where("total > 1").select("core")
+    """The spans of segments that occur twice, and one of each segment whose core recurs other than in its copies."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_segments(batch, min_length, spacing) for batch in text_batches(batches, spacing << 12))
+
+    segments = stage(texts.mapInArrow(cut, _SEGMENTS), "segments")
+    recurring = segments.groupBy("core").agg(F.expr("sum(copies * anchors) AS total")).where("total > 1").select("core")
     segments = stage(lookup(segments, recurring, "core", "left_semi"), "recurring-segments")
 
-    example = [F.first(name).alias(name) for name in (*_TEXT, "start", "length")]
+    example = [F.first(name).alias(name) for name in (*_TEXT, "start", "length", "anchors")]
     variants = stage(segments.groupBy("core", "content").agg(F.sum("copies").alias("total"), *example), "variants")
     copied = lookup(segments, variants.where("total > 1").select("content"), "content", "left_semi")
-    contested = variants.groupBy("core").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    contested = variants.groupBy("core").agg(F.sum("anchors").alias("rivals"), F.sum("length").alias("volume"))
+    contested = contested.where("rivals > 1").drop("rivals")
     return copied.select(*KEY, "start", "end"), stage(_excerpts(texts, lookup(variants, contested, "core")), "excerpts")
 
 
@@ -192,7 +210,7 @@ def find_repeated_spans(
     texts, found, spacing = _parts(docs, min_length), [], max(min_length * 5 // 8, 1)
     while True:
         copied, contested = _triage(texts, min_length, spacing)
-        crowded = (F.col("rivals") * (min_length + spacing) > shard_bytes // 2) & F.lit(spacing > 1)
+        crowded = (F.col("volume") > shard_bytes // 2) & F.lit(spacing > 1)
         sizes = dict(contested.groupBy(crowded).agg(F.sum(F.length("text"))).collect())
         shard = F.pmod("core", F.lit(task_count(spark, sizes.get(False, 0), shard_bytes // 8, shard_bytes)))
         shards = contested.where(~crowded).withColumn("shard", shard).groupBy("shard")
