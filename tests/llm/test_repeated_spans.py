@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starlode.llm import repeated_spans
 from starlode.llm.disk_queue import Workspace
 from starlode.llm.induced_sort import sorted_suffixes
 from starlode.llm.repeated_spans import cut_spans, drop_repeated_spans, find_repeated_spans
@@ -64,11 +65,13 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay(spark):
     rows = [(key, f"{prose(key)} {passage[key:]} {prose(-key)}") for key in range(10, 40)]
     rows += odd_rows() + [(1, f"<{exact}>"), (2, exact), (3, f"[{exact[:399]}]"), (4, "z" * 401), (5, "y" * 400)]
     rows += [(6, "la " * 5_000), (7, short[:150]), (8, short[150:]), (9, f"{short} {short}")]
+    rows += [(key, "".join(f"{word} " * key for word in prose(key % 4, 6).split())) for key in range(41, 110, 3)]
     assert _found(drop_repeated_spans(documents(spark, rows))) == _expected(rows, 400)
 
 
 @pytest.mark.parametrize("min_length", [9, 40])
-def test_crowded_cores_are_cut_again_and_queues_spill(spark, tmp_path, min_length):
+def test_crowded_cores_are_cut_again_and_queues_spill(spark, tmp_path, monkeypatch, min_length):
+    monkeypatch.setattr(repeated_spans, "_WINDOWS_PER_PART", 50)
     draw = random.Random(min_length)
 
     def noise():
