@@ -18,6 +18,7 @@ SYMBOL_BITS = 7
 MAX_TREES = 1 << (63 - DEPTH * SYMBOL_BITS)
 
 _SHINGLES_AT_ONCE = 1 << 16
+_SEEKERS_AT_ONCE = 64
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -85,10 +86,11 @@ class Forest:
         leaves, owners = indexed.ravel()[order], order // self.trees
         met, climbing = np.zeros((len(seekers), len(indexed)), bool), np.arange(len(seekers))
         for shift in self.shifts():
-            lowest = seekers[climbing].ravel() >> shift << shift
-            firsts = leaves.searchsorted(lowest)
-            counts = leaves.searchsorted(lowest | (1 << shift) - 1, "right") - firsts
-            met[climbing.repeat(self.trees).repeat(counts), owners[ranges(firsts, counts)]] = True
+            for rows in np.array_split(climbing, 1 + len(climbing) // _SEEKERS_AT_ONCE):
+                lowest = seekers[rows].ravel() >> shift << shift
+                firsts = leaves.searchsorted(lowest)
+                counts = leaves.searchsorted(lowest | (1 << shift) - 1, "right") - firsts
+                met[rows.repeat(self.trees).repeat(counts), owners[ranges(firsts, counts)]] = True
             climbing = climbing[~met[climbing].all(axis=1)]
             if not len(climbing):
                 break

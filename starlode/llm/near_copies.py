@@ -4,6 +4,9 @@ Documents with the same shingle set are one *node*. Nodes that share a branch of
 of bounded size, and two blocks meet in a *tile* only if they share a branch. A tile finds and verifies its links, and
 reports just their counts and a spanning forest, so a large group of near copies is spread over many tasks and its
 pairs never become rows.
+
+Jaccard distance obeys the triangle inequality. The nodes within half the allowed distance of a large group's
+consensus, its *circle*, are therefore all linked. Their links are counted, and no tile compares two of them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlode.llm.arrays import slices, text_batches
@@ -25,7 +28,8 @@ from starlode.operators.joins import lookup
 from starlode.operators.matrices import as_lists, as_matrix, as_vectors
 
 # A node takes one place in a block, and one more for every so many shingles.
-_SHINGLES_PER_PLACE = 4096
+_SHINGLES_PER_PLACE = 2048
+_NO_CIRCLE = -1
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -52,26 +56,58 @@ def _sketches_and_nodes(docs: DataFrame, forest: Forest) -> tuple[DataFrame, Dat
     return sketches, stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _visits(nodes: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """For each node that shares a branch with another: its ``block``, and the blocks that hold such ``partners``."""
+def _shared_branches(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` with every ``branch`` that it shares with another, and that branch's least node, its ``leader``."""
     branches = F.transform("labels", lambda label: F.shiftright(label, forest.shifts()[-1]))
     leaves = nodes.select("node", "places", F.explode(branches).alias("branch"))
     shared = leaves.groupBy("branch").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    members = stage(lookup(leaves, shared.where("leader < last").drop("last"), "branch"), "branches")
+    return stage(lookup(leaves, shared.where("leader < last").drop("last"), "branch"), "branches")
 
-    # Near copies mostly agree on the least node that they meet, which therefore names their blocks.
-    homes = members.groupBy("node", "places").agg(F.min("leader").alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_size).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    blocks = lookup(homes, parts, "home").select("node", block.alias("block"))
 
-    present = lookup(members, blocks, "node").groupBy("branch", "block").agg(F.collect_list("node").alias("nodes"))
-    present = stage(present, "branch-blocks")
-    meetings = lookup(present, present.select("branch", F.col("block").alias("partner")), "branch")
+def _shingled(docs: DataFrame, nodes: DataFrame, members: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The nodes on shared branches with their ``shingles``, their ``home``, and which of its ``parts`` they are in.
+
+    A node's home is the least node that it meets, on which near copies mostly agree.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingled(texts: pa.Array) -> pa.Array:
+        sets = [shingles for rows in slices(texts) for shingles in forest.shingle_sets(texts[rows])]
+        return as_lists(np.concatenate(sets), [len(shingles) for shingles in sets])
+
+    homes = members.groupBy("node").agg(F.min("leader").alias("home"), F.first("places").alias("places"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_size).alias("parts"))
+    wanted = nodes.select("node", "first.row_id", "first.row_digest", "copies", "labels")
+    wanted = wanted.join(lookup(homes, parts, "home"), "node")
+    texts = lookup(docs.select(*key_columns(), whole_text().alias("text")), wanted, KEY).dropDuplicates(["node"])
+    sets = texts.withColumns({"shingles": shingled("text"), "part": F.pmod(F.xxhash64("node"), "parts")})
+    return stage(sets.drop("text", *KEY), "shingles")
+
+
+def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each node's ``block`` and ``circle``. A crowded home's consensus is what most nodes of its first part hold."""
+    crowded = sets.where("parts > 1")
+    voters = crowded.where("part = 0").withColumn("voters", F.count("*").over(Window.partitionBy("home")))
+    votes = voters.selectExpr("home", "voters", "explode(shingles) AS shingle").groupBy("home", "voters", "shingle")
+    consensus = votes.count().where("2 * count > voters").groupBy("home").agg(F.collect_list("shingle").alias("centre"))
+    overlap = F.array_size(F.array_intersect("shingles", "centre"))
+    is_close = overlap / (F.array_size("shingles") + F.array_size("centre") - overlap) > (1 + threshold) / 2 + 1e-12
+    circled = lookup(crowded, consensus, "home", "left").withColumn("circle", F.when(is_close, F.col("home")))
+    placed = circled.unionByName(sets.where("parts = 1"), allowMissingColumns=True).fillna({"circle": _NO_CIRCLE})
+    return stage(placed.selectExpr("node", "copies", "circle", "xxhash64(home, circle, part) AS block"), "blocks")
+
+
+def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``block`` and the ``partners``: the blocks that it must be compared with."""
+    present = lookup(members, blocks, "node").groupBy("branch", "circle", "block")
+    present = stage(present.agg(F.collect_list("node").alias("nodes")), "branch-blocks")
+    hosts = present.selectExpr("branch", "circle AS other", "block AS partner")
+    strangers = lookup(present, hosts.drop("partner").distinct(), "branch")
+    meetings = lookup(strangers.where(f"other <> circle OR other = {_NO_CIRCLE}"), hosts, ["branch", "other"])
     tiles = meetings.where("block <> partner OR size(nodes) > 1").groupBy("block", "partner")
     guests = tiles.agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     guests = guests.select("block", "partner", F.explode("nodes").alias("node"))
-    return guests.groupBy("node", "block").agg(F.collect_list("partner").alias("partners"))
+    return guests.groupBy("node").agg(F.first("block").alias("block"), F.collect_list("partner").alias("partners"))
 
 
 def _link_tile(tile: pa.Table, forest: Forest) -> pa.Table:
@@ -90,18 +126,20 @@ def _link_tile(tile: pa.Table, forest: Forest) -> pa.Table:
 
 
 def _links(docs: DataFrame, nodes: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def shingled(texts: pa.Array) -> pa.Array:
-        sets = [shingles for rows in slices(texts) for shingles in forest.shingle_sets(texts[rows])]
-        return as_lists(np.concatenate(sets), [len(shingles) for shingles in sets])
+    """For each ``node`` and each tile or circle that links it: its ``links`` there, and a ``root`` connected to it."""
+    members = _shared_branches(nodes, forest)
+    sets = _shingled(docs, nodes, members, forest, block_size)
+    blocks = _blocks(sets, forest.threshold)
 
-    guests = nodes.select("node", "first.row_id", "first.row_digest", "copies", "labels")
-    guests = stage(guests.join(_visits(nodes, forest, block_size), "node"), "guests")
-    texts = lookup(docs.select(*key_columns(), whole_text().alias("text")), guests, KEY).dropDuplicates(["node"])
-    visits = texts.withColumn("shingles", shingled("text")).withColumn("partner", F.explode("partners"))
+    visits = sets.join(_visits(members, blocks), "node").withColumn("partner", F.explode("partners"))
     tile = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     tiles = visits.select(*tile, "block", "node", "copies", "labels", "shingles").groupBy("low", "high")
-    return stage(tiles.applyInArrow(lambda rows: _link_tile(rows, forest), "node long, links long, root long"), "links")
+    verified = tiles.applyInArrow(lambda rows: _link_tile(rows, forest), "node long, links long, root long")
+
+    circled = blocks.where(F.col("circle") != _NO_CIRCLE)
+    circles = circled.groupBy("circle").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    counted = lookup(circled, circles, "circle").selectExpr("node", "size - copies AS links", "root")
+    return stage(verified.union(counted), "links")
 
 
 def _classify(docs: DataFrame, forest: Forest, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -118,7 +156,7 @@ def _classify(docs: DataFrame, forest: Forest, block_size: int) -> tuple[DataFra
     return sketches, nodes, nodes.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("size"))
 
 
-def jaccard_join(docs: DataFrame, forest: Forest = Forest(), *, block_size: int = 256) -> DataFrame:
+def jaccard_join(docs: DataFrame, forest: Forest = Forest(), *, block_size: int = 512) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
 
     ``n_links`` counts the other rows that reach the forest's threshold, copies included. A class is what links
@@ -132,7 +170,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), *, block_size: int
     return lookup(sketches.select("doc_id", "fingerprint"), verdicts, "fingerprint").drop("fingerprint")
 
 
-def drop_near_copies(docs: DataFrame, forest: Forest = Forest(), *, block_size: int = 256) -> DataFrame:
+def drop_near_copies(docs: DataFrame, forest: Forest = Forest(), *, block_size: int = 512) -> DataFrame:
     """Exactly one row of each class of ``jaccard_join``, that with the smallest id, with all its columns."""
     _, _, classes = _classify(docs, forest, block_size)
     return one_row_per_key(docs, classes.select("first.*"))
