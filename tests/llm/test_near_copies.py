@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starlode.llm import near_copies
 from starlode.llm.lsh_forest import Forest
 from starlode.llm.near_copies import drop_near_copies, jaccard_join
 from tests.llm.corpora import bag, documents, odd_rows, prose
@@ -55,6 +56,20 @@ def test_classes_and_links_are_those_of_all_pairs(spark, block_size):
     assert bag(jaccard_join(documents(spark, _rows()), block_size=block_size), "*") == Counter(all_pairs(_rows()))
 
 
+def test_a_large_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, link_tile = spark.sparkContext.accumulator(0), near_copies._link_tile
+
+    def counting(tile, forest):
+        compared.add(len(tile))
+        return link_tile(tile, forest)
+
+    monkeypatch.setattr(near_copies, "_link_tile", counting)
+    rows = [(key, f"{prose('template', 100)} page{key}") for key in range(3_000)] + [(-1, prose("template", 85))]
+    found = jaccard_join(documents(spark, rows), block_size=50)
+    assert bag(found, "class_id", "class_size", "n_links") == {(-1, 3_001, 3_000): 3_001}
+    assert compared.value < 2 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, [*odd_rows(), (2, prose(0, 100)), (1, prose(0, 95))])
     kept = drop_near_copies(docs)
