@@ -1,6 +1,6 @@
 """Which lines many documents share, kept up to date batch by batch in levelled runs of sorted line hashes.
 
-A run is a Parquet folder, bucketed and sorted by hash, so runs are joined by merging and never shuffled.
+A run is a Parquet folder, bucketed and sorted by hash, so a run is joined by merging and never shuffled.
 """
 
 from __future__ import annotations
@@ -92,10 +92,16 @@ class LineIndex:
         return [*(run for run in runs if run.level > level), merged]
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
+        """One row per hash, by joins: Spark 4.1 plans a union of bucketed scans as bucketed but does not run it so."""
+
+        def merge(left: DataFrame, right: DataFrame) -> DataFrame:
+            both = left.join(right.toDF("hash", "more", "rival").hint("merge"), "hash", "full")
+            holders = "coalesce(holders, 0) + coalesce(more, 0) AS holders"
+            return both.selectExpr("hash", holders, "greatest(keeper, rival) AS keeper")
+
         if not runs:
             return self._spark.range(0).selectExpr("X'' AS hash", "id AS holders", "id AS keeper")
-        stacked = reduce(DataFrame.union, map(self._read, runs))
-        return stacked.groupBy("hash").agg(F.sum("holders").alias("holders"), F.max("keeper").alias("keeper"))
+        return reduce(merge, map(self._read, runs))
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:

@@ -66,11 +66,16 @@ def test_an_index_is_reopened_compacted_and_skips_what_is_settled(spark, tmp_pat
 
 
 def test_runs_are_merged_without_a_shuffle(spark, tmp_path, capsys):
-    index = LineIndex(spark, str(tmp_path), buckets=2)
+    index = LineIndex(spark, str(tmp_path), min_documents=2, buckets=2)
     for key in (1, 2):
         index.add(str(key), hash_lines(documents(spark, [(key, NOTICE)])))
     index.frequent().explain()
     assert "Exchange" not in capsys.readouterr().out
+    assert [row.keeper for row in index.frequent().collect()] == [2]
+
+    index.add("3", hash_lines(documents(spark, [(3, NOTICE)])))
+    (compacted,) = index.runs
+    assert spark.read.parquet(f"{tmp_path}/runs/{compacted.name}").drop("hash").collect() == [(3, 3)]
 
 
 def test_no_documents_give_no_rows(spark):
