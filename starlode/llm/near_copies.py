@@ -29,6 +29,8 @@ from starlode.operators.matrices import as_lists, as_matrix, as_vectors
 
 # A node takes one place in a block, and one more for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
+# Up to this many blocks of one home, comparing them costs less than finding their circle.
+_FEW_PARTS = 8
 _NO_CIRCLE = -1
 
 
@@ -86,15 +88,19 @@ def _shingled(docs: DataFrame, nodes: DataFrame, members: DataFrame, forest: For
 
 def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
     """Each node's ``block`` and ``circle``. A crowded home's consensus is what most nodes of its first part hold."""
-    crowded = sets.where("parts > 1")
+    crowded = sets.where(F.col("parts") > _FEW_PARTS)
+    others = sets.where(F.col("parts") <= _FEW_PARTS).withColumn("circle", F.lit(_NO_CIRCLE).cast("long"))
+    columns = ["node", "copies", "circle", "xxhash64(home, circle, part) AS block"]
+    if crowded.isEmpty():
+        return others.selectExpr(*columns)
     voters = crowded.where("part = 0").withColumn("voters", F.count("*").over(Window.partitionBy("home")))
     votes = voters.selectExpr("home", "voters", "explode(shingles) AS shingle").groupBy("home", "voters", "shingle")
     consensus = votes.count().where("2 * count > voters").groupBy("home").agg(F.collect_list("shingle").alias("centre"))
     overlap = F.array_size(F.array_intersect("shingles", "centre"))
     is_close = overlap / (F.array_size("shingles") + F.array_size("centre") - overlap) > (1 + threshold) / 2 + 1e-12
-    circled = lookup(crowded, consensus, "home", "left").withColumn("circle", F.when(is_close, F.col("home")))
-    placed = circled.unionByName(sets.where("parts = 1"), allowMissingColumns=True).fillna({"circle": _NO_CIRCLE})
-    return stage(placed.selectExpr("node", "copies", "circle", "xxhash64(home, circle, part) AS block"), "blocks")
+    circle = F.when(is_close, F.col("home")).otherwise(_NO_CIRCLE)
+    circled = lookup(crowded, consensus, "home", "left").withColumn("circle", circle)
+    return stage(circled.selectExpr(*columns), "circles").union(others.selectExpr(*columns))
 
 
 def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:

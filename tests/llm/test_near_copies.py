@@ -51,7 +51,7 @@ def all_pairs(rows):
     return list(zip((key for key, _ in rows), firsts, map(len, ids), (linked.sum(axis=1) - 1).tolist()))
 
 
-@pytest.mark.parametrize("block_size", [256, 8])
+@pytest.mark.parametrize("block_size", [256, 8, 3])
 def test_classes_and_links_are_those_of_all_pairs(spark, block_size):
     assert bag(jaccard_join(documents(spark, _rows()), block_size=block_size), "*") == Counter(all_pairs(_rows()))
 
