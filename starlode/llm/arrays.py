@@ -21,9 +21,11 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of consecutive texts that begin within the same ``size`` bytes."""
+    """Runs of consecutive texts that begin within the same ``size`` bytes. Freed memory is returned after each."""
     edges = np.append(np.flatnonzero(run_starts(byte_view(texts)[1][:-1] // size)), len(texts)).tolist()
-    return map(slice, edges, edges[1:])
+    for rows in map(slice, edges, edges[1:]):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -15,11 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlode.llm.tables import switched_on
+from starlode.llm.tables import configured
 from starlode.sources import files
 
 # ``holders`` counts documents with the line, exactly only below the index's minimum. ``keeper`` is their largest id.
 _RUN_SCHEMA = "hash binary, holders long, keeper long"
+_TRUST_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class Run(NamedTuple):
@@ -115,7 +116,7 @@ class LineIndex:
     def _write(self, rows: DataFrame, level: int, batches: int) -> Run:
         run = Run(uuid.uuid4().hex, level, batches)
         writer = rows.write.bucketBy(self.buckets, "hash").sortBy("hash")
-        with self._table_name() as table, switched_on(self._spark, "spark.sql.legacy.bucketedTableScan.outputOrdering"):
+        with self._table_name() as table, configured(self._spark, _TRUST_ORDER):
             writer.saveAsTable(table, "parquet", path=f"{self._folder}/runs/{run.name}")
         return run
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starlode.llm.arrays import offsets_of, ranges, text_batches
 from starlode.llm.packing_plan import Configuration, plan_sequences
 from starlode.llm.tables import stage, unpack, whole_text
-from starlode.llm.tokens import BATCH_BYTES, share_encoder
+from starlode.llm.tokens import share_encoder
 from starlode.operators.ranking import running_total
 from starlode.session import small_frame
 
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_i
     encoder = share_encoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, BATCH_BYTES):
+        for batch in text_batches(batches):
             ids, counts = encoder().encode(batch["text"])
             per_text = -(-counts // capacity)
             owners, numbers = np.repeat(np.arange(len(batch)), per_text), ranges(np.zeros_like(counts), per_text)

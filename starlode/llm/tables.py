@@ -18,6 +18,10 @@ LOWEST_ID, HIGHEST_ID = -(1 << 63), (1 << 63) - 1
 KEY = ["row_id", "row_digest"]
 
 _SMALL_SPLIT_BYTES = 4 << 20
+_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,24 +32,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Set a boolean session setting for the length of a block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared folder and return the written table.
 
-    Unlike a checkpoint, the table can be read by column. The shuffle files that led to it are released at once.
+    Unlike a checkpoint, the table can be read by column. The shuffle files that led to it are released at once,
+    and texts reach Python in small batches.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+    with configured(spark, _STAGING):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

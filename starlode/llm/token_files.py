@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starlode.llm.arrays import offsets_of, text_batches
 from starlode.llm.tables import whole_text
-from starlode.llm.tokens import BATCH_BYTES, share_encoder
+from starlode.llm.tokens import share_encoder
 from starlode.operators.joins import broadcast_if_small
 from starlode.operators.matrices import as_lists
 
@@ -42,7 +42,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in text_batches(batches, BATCH_BYTES):
+        for batch in text_batches(batches):
             ids, counts = encoder().encode(batch["text"])
             positions = written + offsets_of(counts)[:-1]
             written += len(ids)

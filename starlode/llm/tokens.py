@@ -19,9 +19,7 @@ from tokenizers import Tokenizer
 
 from starlode.llm.arrays import byte_view, offsets_of, ranges
 
-MAX_REMEMBERED_BYTES = 32 << 20
-# Every batch looks through all remembered words, so batches are larger here than elsewhere.
-BATCH_BYTES = 6 << 20
+MAX_REMEMBERED_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
 
 # Holds every kind of place at which texts are cut. A tokenizer that merges across one of them gets whole texts.
