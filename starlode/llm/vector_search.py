@@ -106,15 +106,16 @@ def _rerank(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
     keys = residents["key"].to_numpy()
     ids, examples, members = np.unique(residents["id"].to_numpy(), return_index=True, return_inverse=True)
     vectors, members, keys = _doubles(residents["vector"].take(examples)), members[keys.argsort()], np.sort(keys)
-    slack, hits = 1e-12 * math.sqrt(squared_norms(vectors).max()), []
-    queries = _doubles(visitors["vector"])
+    # Single precision shortlists the candidates; the slack covers its rounding, so no contender is lost.
+    coarse = (vectors / math.sqrt(squared_norms(vectors).max())).astype(np.float32)
+    queries, slack, hits = _doubles(visitors["vector"]), (vectors.shape[1] + 2) * np.finfo(np.float32).eps, []
     for own, query, probes in zip(visitors["id"].to_numpy(), queries, visitors["probes"].to_numpy()):
         firsts = keys.searchsorted(probes)
-        found = np.sort(members[ranges(firsts, keys.searchsorted(probes, "right") - firsts)])
-        found = found[run_starts(found) & (ids[found] != own)]
+        found = np.sort(members.take(ranges(firsts, keys.searchsorted(probes, "right") - firsts)))
+        found = found[run_starts(found) & (ids.take(found) != own)]
         if len(found) > count:
-            rough = vectors[found] @ query
-            found = found[rough >= np.partition(rough, -count)[-count] - slack * math.sqrt(query @ query)]
+            rough = coarse.take(found, axis=0) @ (query / math.sqrt(query @ query)).astype(np.float32)
+            found = found[rough >= np.partition(rough, -count)[-count] - slack]
         # Summing from left to right gives equal vectors equal scores, wherever they are met.
         distances = -np.cumsum(vectors[found] * query, axis=1)[:, -1]
         best = distances.argsort(kind="stable")[:count]
