@@ -54,7 +54,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at white space: the distinct words, and for every word in order its number there and its text's."""
-    lists = pc.utf8_split_whitespace(texts)
+    # Arrow can mistake the last white space of a text for a word, so the ends are trimmed first.
+    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     coded = lists.flatten().dictionary_encode()
     numbers = coded.indices.to_numpy()
     owners = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
