@@ -40,7 +40,9 @@ def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
 
 def test_empty_tables_give_only_the_rows_that_always_exist(spark, tmp_path):
     data = write_data(tmp_path)
-    jobs = {name: job for name, job in all_jobs().items() if name != "saved_pattern_chart"}
+    need_files = ("saved_pattern_chart", "review_text_encoding", "score_new_reviews", "apply_saved_rules")
+    need_files += ("foreign_export_import",)
+    jobs = {name: job for name, job in all_jobs().items() if name not in need_files}
     sizes = concurrently(spark, lambda job: len(job(spark, data).collect()), jobs.values())
     assert {name: size for name, size in zip(jobs, sizes) if size} == {
         "approx_reviewer_thresholds": 56,
