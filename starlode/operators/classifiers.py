@@ -6,20 +6,13 @@ optionally a ``weight``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +20,14 @@ from pyspark.sql import functions as F
 from starlode.operators.joins import lookup
 from starlode.operators.matrices import as_matrix, as_vectors, sample_matrix, squared_distances
 from starlode.operators.neighbours import approximate_neighbours
+from starlode.operators.network import fit_network
 from starlode.operators.sampling import SEED, stratified_split
 from starlode.operators.training import CHEAP_ROWS, COSTLY_ROWS, training_layout
-from starlode.session import materialize
 
 LOGISTIC_ITERATIONS = 1_000
 SVM_ITERATIONS = 1_000
 
 _VALIDATION_SHARE = 0.1
-_PASSES_PER_VALIDATION = 20
 
 
 @dataclass(frozen=True)
@@ -135,22 +127,9 @@ def _network(training: Training) -> Classifier:
     """
     tuning = training.tuning
     split = stratified_split(training.rows, "id", _VALIDATION_SHARE, training.seed + 1)
-    examples = replace(training, rows=split.rows.where("split = 'train'"), sizes=split.train_sizes).laid_out()
-    held_back = materialize(split.rows.where("split = 'test'")) if any(split.test_sizes.values()) else examples
-    layers = [examples.first().features.size, *tuning.hidden_layers, 2]
-    network = MultilayerPerceptronClassifier(layers=layers, seed=training.seed)
-    log_loss = "avg(-ln(greatest(IF(label = 1, probability, 1 - probability), 1e-15)))"
-    losses, best_loss, best_pass, best = [], math.inf, 0, None
-    for done in range(0, tuning.network_passes, _PASSES_PER_VALIDATION):
-        model = network.setMaxIter(min(_PASSES_PER_VALIDATION, tuning.network_passes - done)).fit(examples)
-        losses += model.summary().objectiveHistory[bool(losses) :]
-        loss = with_probability(model, held_back).selectExpr(log_loss).first()[0]
-        if loss < best_loss - network.getTol():
-            best_loss, best_pass, best = loss, done, model
-        if done - best_pass >= tuning.patience:
-            break
-        network.setInitialWeights(model.weights)
-    return _from_mllib(best, losses)
+    marked = split.rows.selectExpr("id", "features", "label", "split = 'test' AS held_back")
+    rows = training_layout(marked, "id", training.count, CHEAP_ROWS)
+    return _from_mllib(*fit_network(rows, tuning.hidden_layers, tuning.network_passes, tuning.patience, training.seed))
 
 
 def _linear_svm(training: Training) -> Classifier:
