@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ LOGISTIC_ITERATIONS = 1_000
 SVM_ITERATIONS = 1_000
 
 _VALIDATION_SHARE = 0.1
+_ROW_OVERHEAD = 64
+# A sparse vector is taken to need the room of so many doubles.
+_SPARSE_WIDTH = 128
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,16 @@ class Training:
         """MLlib averages the loss, so this makes its objective the summed loss plus half the squared weights."""
         return {"regParam": 1 / self.count, "standardization": False}
 
-    def laid_out(self, min_rows_per_task: int = COSTLY_ROWS) -> DataFrame:
+    def _row_bytes(self, trees: int) -> int:
+        """About what MLlib holds per row. Trees add a bin for every input, even a zero, and a draw and node each."""
+        vector = self.rows.select("features").first().features
+        stored = min(vector.size, _SPARSE_WIDTH) if isinstance(vector, SparseVector) else vector.size
+        return _ROW_OVERHEAD + 8 * stored + (4 * vector.size + 12 * trees if trees else 0)
+
+    def laid_out(self, min_rows_per_task: int = COSTLY_ROWS, trees: int = 0) -> DataFrame:
+        """The rows in tasks of bounded size, for an estimator that grows so many ``trees`` at once."""
         needed = self.rows.select("id", "features", "label", *self.weighting.values())
-        return training_layout(needed, "id", self.count, min_rows_per_task)
+        return training_layout(needed, "id", self.count, min_rows_per_task, self._row_bytes(trees))
 
 
 @dataclass(frozen=True)
@@ -111,13 +122,13 @@ def _logistic(training: Training) -> Classifier:
 def _forest(training: Training) -> Classifier:
     forest = RandomForestClassifier(cacheNodeIds=True, seed=training.seed, **training.weighting)
     forest.setParams(numTrees=training.tuning.trees, maxDepth=training.tuning.forest_depth)
-    return _from_mllib(forest.fit(training.laid_out()))
+    return _from_mllib(forest.fit(training.laid_out(trees=training.tuning.trees)))
 
 
 def _boosted_trees(training: Training) -> Classifier:
     boosting = GBTClassifier(seed=training.seed, **training.weighting)
     boosting.setParams(maxIter=training.tuning.trees, maxDepth=training.tuning.boosting_depth)
-    return _from_mllib(boosting.fit(training.laid_out()))
+    return _from_mllib(boosting.fit(training.laid_out(trees=1)))
 
 
 def _network(training: Training) -> Classifier:
