@@ -26,3 +26,8 @@ def _tasks(spark, monkeypatch, model, vectors, tuning):
 def test_a_forest_task_holds_bounded_bytes(spark, monkeypatch, inputs, trees):
     vectors = [Vectors.sparse(inputs, {number % 2: 1.0}) for number in range(40)]
     assert _tasks(spark, monkeypatch, "forest", vectors, Tuning(trees=trees)) >= 4
+
+
+def test_a_kernel_task_is_bounded_by_the_mapped_features(spark, monkeypatch):
+    vectors = [Vectors.dense(3.0 * number, number % 2) for number in range(100)]
+    assert _tasks(spark, monkeypatch, "kernel_svm", vectors, Tuning()) >= 4
