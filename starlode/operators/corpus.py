@@ -1,32 +1,34 @@
 """TF-IDF over all n-grams of a corpus, however many there are.
 
 The vocabulary grows with the corpus, so it can be neither collected nor broadcast. Documents are hashed
-into blocks of bounded size instead. Each block reports its distinct terms, Spark adds them up by term,
-and the totals travel back to the blocks. A hot term costs one row per block, and a term that only one
-block knows, as most long n-grams are, does not travel back at all.
+into blocks of bounded size instead. Each block sends its distinct terms to as many shards of the vocabulary,
+which add them up, and the totals travel back to the blocks. A hot term costs one record per block, and a term that
+only one block knows, as most long n-grams are, does not travel back at all. A term travels as text only once; from
+then on it goes by its number in its shard.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.columns import ratio_or_zero
 from starlode.functions.labels import LABEL_NAMES
+from starlode.operators.parcels import PARCELS, pack, unpack
 from starlode.operators.term_matrix import TermMatrix
 from starlode.session import materialize, task_count
 
 MIN_BLOCK_TOKENS = 20_000
 MAX_BLOCK_TOKENS = 500_000
 
+_TERMS_HASHED_AT_ONCE = 50_000
 _SUMS = tuple(LABEL_NAMES.values())
-_TERM_COLUMNS = "block int, position int, term string, documents bigint"
 _SUM_COLUMNS = ", ".join(f"{name} double" for name in _SUMS)
 
 
@@ -35,38 +37,46 @@ class _Block:
 
     def __init__(self, documents: pa.Table, sizes: Sequence[int]):
         self.documents = documents.sort_by("id")
+        self.number = documents["block"][0].as_py()
         self.labels = self.documents["label"].fill_null(-1).to_numpy()
         self.matrix = TermMatrix(self.documents["tokens"], sizes)
-        self.values = {"documents": self.matrix.holders(self.labels >= 0)}
-
-    def adopt(self, totals: pa.Table, *names: str) -> None:
-        """Replace the block's own values by the corpus totals of the terms that other blocks share."""
-        for name in names:
-            self.values[name][totals["position"].to_numpy()] = totals[name].to_numpy()
-
-    def weigh(self, totals: pa.Table, corpus_size: int) -> np.ndarray:
-        """Return the TF-IDF weights, and add their sum per term and label to the values."""
-        self.adopt(totals, "documents")
-        holders = self.values["documents"]
-        idf = np.log((1 + corpus_size) / (1 + holders)) + 1
-        weights = self.matrix.unit_weights(np.where(holders > 0, idf, 0))
-        for label, name in LABEL_NAMES.items():
-            self.values[name] = self.matrix.per_term(weights * (self.labels == label)[self.matrix.rows])
-        return weights
-
-    def terms(self) -> pa.Table:
-        positions = np.arange(len(self.matrix.terms), dtype=np.int32)
-        number = pa.repeat(self.documents["block"][0], len(positions))
-        return pa.table({"block": number, "position": positions, "term": self.matrix.terms, **self.values})
-
-
-def _shared_totals(terms: DataFrame, added: Sequence[str], kept: Sequence[str] = ()) -> GroupedData:
-    """For every block's terms that other blocks have too, the totals over all blocks."""
-    # Leading with a hash lets the sort compare numbers in place of texts that begin alike.
-    same_term = Window.partitionBy(F.xxhash64("term"), "term")
-    totals = (F.sum(name).over(same_term).alias(name) for name in added)
-    counted = terms.select("block", "position", *kept, *totals, F.count("*").over(same_term).alias("blocks"))
-    return counted.where("blocks > 1").drop("blocks").groupBy("block")
+        self.holders = self.matrix.holders(self.labels >= 0)
+
+    def send(self, shards: np.ndarray, columns: Sequence[np.ndarray], terms: pa.Array | None = None) -> pa.Table:
+        """Parcels for shards, in which every record starts with this block's number."""
+        return pack(shards, [np.full(len(shards), self.number, np.int32), *columns], terms)
+
+    def weigh(self, positions: np.ndarray, holders: np.ndarray, corpus_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The TF-IDF weights and their sums by label and term, given the corpus frequency of the shared terms."""
+        self.holders[positions.astype(int)] = holders
+        idf = np.log((1 + corpus_size) / (1 + self.holders)) + 1
+        weights = self.matrix.unit_weights(np.where(self.holders > 0, idf, 0))
+        of_labels = (weights * (self.labels == label)[self.matrix.rows] for label in LABEL_NAMES)
+        return weights, np.stack([self.matrix.per_term(each) for each in of_labels])
+
+
+def _shards_of(terms: pa.Array, shards: int) -> np.ndarray:
+    found = np.empty(len(terms), np.int32)
+    for start in range(0, len(terms), _TERMS_HASHED_AT_ONCE):
+        part = terms.slice(start, _TERMS_HASHED_AT_ONCE).to_numpy(zero_copy_only=False)
+        found[start : start + len(part)] = pd.util.hash_array(part, categorize=False) % np.uint64(shards)
+    return found
+
+
+def _total_frequencies(parcels: pa.Table) -> pa.Table:
+    """Tell each block the position, corpus frequency, shard and number of its terms that other blocks have too."""
+    (blocks, positions, holders), terms = unpack(parcels, 3)
+    numbers = terms.dictionary_encode().indices.to_numpy()
+    shared = np.bincount(numbers)[numbers] > 1
+    totals, shard = np.bincount(numbers, holders)[numbers[shared]], parcels["address"][0].as_py()
+    return pack(blocks[shared], [positions[shared], totals, np.full(len(totals), shard), numbers[shared]])
+
+
+def _total_weights(parcels: pa.Table) -> pa.Table:
+    """Tell each block the position, corpus frequency and summed weight per label of its shared terms."""
+    (blocks, positions, holders, numbers, *sums), _ = unpack(parcels, 4 + len(_SUMS))
+    numbers = numbers.astype(int)
+    return pack(blocks, [positions, holders, *(np.bincount(numbers, each)[numbers] for each in sums)])
 
 
 class Corpus:
@@ -82,43 +92,54 @@ class Corpus:
         self.class_sizes = {label: sum(c.documents for c in classes if c.label == label) for label in LABEL_NAMES}
         blocks = task_count(documents.sparkSession, sum(c.tokens for c in classes), MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
         numbered = documents.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
-        self._blocks, self._sizes = numbered.groupBy("block"), sizes
+        self._blocks, self._sizes, self._shards = numbered.groupBy("block"), sizes, blocks
 
-    def _block_sums(self) -> DataFrame:
-        """Every block's terms, with their corpus frequency and their weight summed per label."""
-        sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
+    def _round_trip(self, sent: DataFrame, total: Callable, receive: Callable, schema: str) -> DataFrame:
+        """Have every shard ``total`` its parcels, and every block's documents ``receive`` the answers."""
+        answers = sent.groupBy("address").applyInArrow(total, PARCELS)
+        return self._blocks.cogroup(answers.groupBy("address")).applyInArrow(receive, schema)
 
-        def frequencies(documents: pa.Table) -> pa.Table:
-            return _Block(documents, sizes).terms()
+    def _with_frequencies(self, receive: Callable, schema: str) -> DataFrame:
+        sizes, shards = self._sizes, self._shards
 
-        def sums(documents: pa.Table, totals: pa.Table) -> pa.Table:
+        def frequencies(documents: pa.Table) -> pa.Table:
             block = _Block(documents, sizes)
-            block.weigh(totals, corpus_size)
-            terms = block.terms()
-            return terms.append_column("shared", pc.is_in(terms["position"], totals["position"]))
+            terms = block.matrix.terms
+            return block.send(_shards_of(terms, shards), [np.arange(len(terms)), block.holders], terms)
 
-        shared = _shared_totals(self._blocks.applyInArrow(frequencies, _TERM_COLUMNS), ["documents"])
-        return self._blocks.cogroup(shared).applyInArrow(sums, f"{_TERM_COLUMNS}, {_SUM_COLUMNS}, shared boolean")
+        return self._round_trip(self._blocks.applyInArrow(frequencies, PARCELS), _total_frequencies, receive, schema)
 
     def term_sums(self) -> DataFrame:
         """Per ``term``, its weight summed over the documents of label 1 (``helpful``) and 0 (``unhelpful``)."""
-        return self._block_sums().groupBy("term").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
+
+        def own_sums(documents: pa.Table, answers: pa.Table) -> pa.Table:
+            block, ((positions, holders, _, _), _) = _Block(documents, sizes), unpack(answers, 4)
+            _, sums = block.weigh(positions, holders, corpus_size)
+            return pa.table({"term": block.matrix.terms, **dict(zip(_SUMS, sums))})
+
+        by_block = self._with_frequencies(own_sums, f"term string, {_SUM_COLUMNS}")
+        return by_block.groupBy("term").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
     def similarities(self) -> DataFrame:
         """Every document's cosines to the mean vector of each label: ``sim_helpful`` and ``sim_unhelpful``."""
         sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
 
-        def multiply(documents: pa.Table, totals: pa.Table) -> pa.Table:
-            block = _Block(documents, sizes)
-            weights, matrix = block.weigh(totals, corpus_size), block.matrix
-            block.adopt(totals, *_SUMS)
-            found = {name: matrix.per_document(weights * block.values[name][matrix.columns]) for name in _SUMS}
+        def shared_sums(documents: pa.Table, answers: pa.Table) -> pa.Table:
+            block, ((positions, holders, shards, numbers), _) = _Block(documents, sizes), unpack(answers, 4)
+            _, sums = block.weigh(positions, holders, corpus_size)
+            return block.send(shards, [positions, holders, numbers, *sums[:, positions.astype(int)]])
+
+        def multiply(documents: pa.Table, answers: pa.Table) -> pa.Table:
+            block, ((positions, holders, *totals), _) = _Block(documents, sizes), unpack(answers, 2 + len(_SUMS))
+            (weights, sums), matrix = block.weigh(positions, holders, corpus_size), block.matrix
+            sums[:, positions.astype(int)] = totals
+            found = {name: matrix.per_document(weights * each[matrix.columns]) for name, each in zip(_SUMS, sums)}
             return pa.table({"id": block.documents["id"], "label": block.documents["label"], **found})
 
         # A cosine does not depend on length, so the sum of a class's vectors stands in for their mean.
-        centroids = _shared_totals(self._block_sums().where("shared"), _SUMS, kept=["documents"])
-        schema = f"id string, label int, {_SUM_COLUMNS}"
-        products = materialize(self._blocks.cogroup(centroids).applyInArrow(multiply, schema))
+        sent, schema = self._with_frequencies(shared_sums, PARCELS), f"id string, label int, {_SUM_COLUMNS}"
+        products = materialize(self._round_trip(sent, _total_weights, multiply, schema))
         # That sum's squared length is the total of its products with the class's own documents.
         squares = products.selectExpr(*(f"sum(IF(label = {k}, {name}, 0D))" for k, name in LABEL_NAMES.items())).first()
         cosines = (ratio_or_zero(n, F.lit(math.sqrt(s or 0))).alias(f"sim_{n}") for n, s in zip(_SUMS, squares))
