@@ -68,3 +68,16 @@ def read_csv(folder):
 def read_json_lines(folder):
     parts = sorted(Path(folder).rglob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes all shuffles write while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
