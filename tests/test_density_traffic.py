@@ -3,10 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
-from starlode.operators import blocks, dbscan
+from starlode.operators import blocks, cells, dbscan
 from starlode.operators.matrices import as_vectors
 from tests import brute_force
 from tests.builders import point_id, points_frame
+from tests.support import shuffled_bytes
 
 
 def test_a_point_is_not_copied_for_every_patch_in_reach(spark, monkeypatch):
@@ -28,3 +29,14 @@ def test_a_dense_block_returns_one_link_per_point(monkeypatch):
     matrix = np.random.default_rng(0).uniform(size=(len(numbers), 2)) + 5 * (numbers[:, None] % 2)
     block = pa.table({"id": list(map(point_id, numbers)), "vector": as_vectors(matrix), "core": numbers >= 0})
     assert dbscan._link_to_cores(0.3, block, block)["anchor"].to_pylist() == list(map(point_id, numbers % 2)) * 2
+
+
+def test_no_more_is_shuffled_per_point_when_there_are_more_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "POINTS_PER_CELL", 8)
+    monkeypatch.setattr(cells, "FANOUT", 32)
+
+    def per_point(size):
+        points = points_frame(spark, np.random.default_rng(0).normal(size=(size, 48)))
+        return shuffled_bytes(spark, lambda: dbscan.dbscan(points, 7.0, 5).collect()) / size
+
+    assert per_point(4_000) < 1.2 * per_point(1_000)
