@@ -7,7 +7,7 @@ optionally a ``weight``.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from starlode.operators.neighbours import approximate_neighbours
 from starlode.operators.network import fit_network
 from starlode.operators.sampling import SEED, stratified_split
 from starlode.operators.training import CHEAP_ROWS, COSTLY_ROWS, training_layout
+from starlode.session import materialize
 
 LOGISTIC_ITERATIONS = 1_000
 SVM_ITERATIONS = 1_000
@@ -73,16 +74,21 @@ class Training:
         """MLlib averages the loss, so this makes its objective the summed loss plus half the squared weights."""
         return {"regParam": 1 / self.count, "standardization": False}
 
-    def _row_bytes(self, trees: int) -> int:
+    def _row_bytes(self, trees: int, features: Column) -> int:
         """About what MLlib holds per row. Trees add a bin for every input, even a zero, and a draw and node each."""
-        vector = self.rows.select("features").first().features
+        vector = self.rows.select("features").limit(1).select(features).first()[0]
         stored = min(vector.size, _SPARSE_WIDTH) if isinstance(vector, SparseVector) else vector.size
         return _ROW_OVERHEAD + 8 * stored + (4 * vector.size + 12 * trees if trees else 0)
 
-    def laid_out(self, min_rows_per_task: int = COSTLY_ROWS, trees: int = 0) -> DataFrame:
-        """The rows in tasks of bounded size, for an estimator that grows so many ``trees`` at once."""
+    def laid_out(self, min_rows_per_task: int = COSTLY_ROWS, trees: int = 0, mapped: Column | None = None) -> DataFrame:
+        """The rows in tasks of bounded size, for an estimator that grows so many ``trees`` at once.
+
+        ``mapped`` features replace the given ones. They may be far wider, so they are computed after the shuffle.
+        """
         needed = self.rows.select("id", "features", "label", *self.weighting.values())
-        return training_layout(needed, "id", self.count, min_rows_per_task, self._row_bytes(trees))
+        row_bytes = self._row_bytes(trees, F.col("features") if mapped is None else mapped)
+        rows = training_layout(needed, "id", self.count, min_rows_per_task, row_bytes)
+        return rows if mapped is None else materialize(rows.withColumn("features", mapped))
 
 
 @dataclass(frozen=True)
@@ -143,9 +149,9 @@ def _network(training: Training) -> Classifier:
     return _from_mllib(*fit_network(rows, tuning.hidden_layers, tuning.network_passes, tuning.patience, training.seed))
 
 
-def _linear_svm(training: Training) -> Classifier:
+def _linear_svm(training: Training, mapped: Column | None = None) -> Classifier:
     """A linear SVM whose margin becomes a probability through a fitted sigmoid (Platt, 1999)."""
-    examples = training.laid_out(CHEAP_ROWS)
+    examples = training.laid_out(CHEAP_ROWS, mapped=mapped)
     svm = LinearSVC(maxIter=SVM_ITERATIONS, **training.unit_penalty, **training.weighting).fit(examples)
     margin = vector_to_array("rawPrediction")[1]
     margins = svm.transform(examples).select(
@@ -179,7 +185,7 @@ def _kernel_features(training: Training) -> Column:
 
 def _kernel_svm(training: Training) -> Classifier:
     features = _kernel_features(training)
-    linear = _linear_svm(replace(training, rows=training.rows.withColumn("features", features)))
+    linear = _linear_svm(training, features)
     return Classifier(lambda rows: linear.score(rows.withColumn("features", features)))
 
 
