@@ -2,15 +2,16 @@
 
 The vocabulary grows with the corpus, so it can be neither collected nor broadcast. Documents are hashed
 into blocks of bounded size instead. Each block sends its distinct terms to as many shards of the vocabulary,
-which add them up, and the totals travel back to the blocks. A hot term costs one record per block, and a term that
-only one block knows, as most long n-grams are, does not travel back at all. A term travels as text only once; from
-then on it goes by its number in its shard.
+which add them up, and the totals travel back to the blocks. A hot term costs one record per block. A term travels as
+text only once. Every later parcel between a block and a shard has the same terms in the same order, and carries only
+what the receiver does not know: zeros, which take next to no room, for the many terms that only one block has.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -33,24 +34,32 @@ _SUM_COLUMNS = ", ".join(f"{name} double" for name in _SUMS)
 
 
 class _Block:
-    """One block's documents. Sorting them gives each term the same ``position`` in every pass."""
+    """One block's documents. Sorting them puts its terms in the same order in every pass."""
 
-    def __init__(self, documents: pa.Table, sizes: Sequence[int]):
+    def __init__(self, sizes: Sequence[int], shards: int, documents: pa.Table):
         self.documents = documents.sort_by("id")
         self.number = documents["block"][0].as_py()
         self.labels = self.documents["label"].fill_null(-1).to_numpy()
         self.matrix = TermMatrix(self.documents["tokens"], sizes)
         self.holders = self.matrix.holders(self.labels >= 0)
-
-    def send(self, shards: np.ndarray, columns: Sequence[np.ndarray], terms: pa.Array | None = None) -> pa.Table:
-        """Parcels for shards, in which every record starts with this block's number."""
-        return pack(shards, [np.full(len(shards), self.number, np.int32), *columns], terms)
-
-    def weigh(self, positions: np.ndarray, holders: np.ndarray, corpus_size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The TF-IDF weights and their sums by label and term, given the corpus frequency of the shared terms."""
-        self.holders[positions.astype(int)] = holders
-        idf = np.log((1 + corpus_size) / (1 + self.holders)) + 1
-        weights = self.matrix.unit_weights(np.where(self.holders > 0, idf, 0))
+        self._shards = _shards_of(self.matrix.terms, shards)
+
+    def send(self, columns: Sequence[np.ndarray], terms: pa.Array | None = None) -> pa.Table:
+        """Parcels for shards with a record for every term, which starts with this block's number."""
+        return pack(self._shards, [np.full(len(self._shards), self.number, np.int32), *columns], terms)
+
+    def receive(self, answers: pa.Table, columns: int) -> np.ndarray:
+        """The columns that the shards have answered, in the order of the terms."""
+        records, _ = unpack(answers, 1 + columns)
+        places = np.empty(len(self._shards), int)
+        places[self._shards.argsort(kind="stable")] = records[0].argsort(kind="stable")
+        return records[1:, places]
+
+    def weigh(self, other_holders: np.ndarray, corpus_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The TF-IDF weights and their sums by label and term, given each term's frequency in the other blocks."""
+        holders = self.holders + other_holders
+        idf = np.log((1 + corpus_size) / (1 + holders)) + 1
+        weights = self.matrix.unit_weights(np.where(holders > 0, idf, 0))
         of_labels = (weights * (self.labels == label)[self.matrix.rows] for label in LABEL_NAMES)
         return weights, np.stack([self.matrix.per_term(each) for each in of_labels])
 
@@ -63,20 +72,26 @@ def _shards_of(terms: pa.Array, shards: int) -> np.ndarray:
     return found
 
 
+def _answer(parcels: pa.Table, blocks: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    """Parcels for blocks with a record for every one received, which starts with the shard's number."""
+    return pack(blocks, [np.full(len(blocks), parcels["address"][0].as_py()), *columns])
+
+
 def _total_frequencies(parcels: pa.Table) -> pa.Table:
-    """Tell each block the position, corpus frequency, shard and number of its terms that other blocks have too."""
-    (blocks, positions, holders), terms = unpack(parcels, 3)
-    numbers = terms.dictionary_encode().indices.to_numpy()
-    shared = np.bincount(numbers)[numbers] > 1
-    totals, shard = np.bincount(numbers, holders)[numbers[shared]], parcels["address"][0].as_py()
-    return pack(blocks[shared], [positions[shared], totals, np.full(len(totals), shard), numbers[shared]])
+    """Tell each block its terms' frequency in the other blocks, and a number from 1 for those that they have too."""
+    (blocks, holders), terms = unpack(parcels, 2)
+    codes = terms.dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, holders)
+    shared = (np.bincount(codes) > 1) & (totals > 0)
+    return _answer(parcels, blocks, [totals[codes] - holders, (shared.cumsum() * shared)[codes]])
 
 
 def _total_weights(parcels: pa.Table) -> pa.Table:
-    """Tell each block the position, corpus frequency and summed weight per label of its shared terms."""
-    (blocks, positions, holders, numbers, *sums), _ = unpack(parcels, 4 + len(_SUMS))
+    """Tell each block its terms' frequency in the other blocks, and their summed weight per label if those add any."""
+    (blocks, other_holders, numbers, *sums), _ = unpack(parcels, 3 + len(_SUMS))
     numbers = numbers.astype(int)
-    return pack(blocks, [positions, holders, *(np.bincount(numbers, each)[numbers] for each in sums)])
+    totals = (np.bincount(numbers, own)[numbers] for own in sums)
+    return _answer(parcels, blocks, [other_holders, *(total * (total != own) for total, own in zip(totals, sums))])
 
 
 class Corpus:
@@ -92,7 +107,7 @@ class Corpus:
         self.class_sizes = {label: sum(c.documents for c in classes if c.label == label) for label in LABEL_NAMES}
         blocks = task_count(documents.sparkSession, sum(c.tokens for c in classes), MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
         numbered = documents.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
-        self._blocks, self._sizes, self._shards = numbered.groupBy("block"), sizes, blocks
+        self._blocks, self._open = numbered.groupBy("block"), partial(_Block, sizes, blocks)
 
     def _round_trip(self, sent: DataFrame, total: Callable, receive: Callable, schema: str) -> DataFrame:
         """Have every shard ``total`` its parcels, and every block's documents ``receive`` the answers."""
@@ -100,22 +115,22 @@ class Corpus:
         return self._blocks.cogroup(answers.groupBy("address")).applyInArrow(receive, schema)
 
     def _with_frequencies(self, receive: Callable, schema: str) -> DataFrame:
-        sizes, shards = self._sizes, self._shards
+        open_block = self._open
 
         def frequencies(documents: pa.Table) -> pa.Table:
-            block = _Block(documents, sizes)
-            terms = block.matrix.terms
-            return block.send(_shards_of(terms, shards), [np.arange(len(terms)), block.holders], terms)
+            block = open_block(documents)
+            return block.send([block.holders], block.matrix.terms)
 
         return self._round_trip(self._blocks.applyInArrow(frequencies, PARCELS), _total_frequencies, receive, schema)
 
     def term_sums(self) -> DataFrame:
         """Per ``term``, its weight summed over the documents of label 1 (``helpful``) and 0 (``unhelpful``)."""
-        sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
+        open_block, corpus_size = self._open, sum(self.class_sizes.values())
 
         def own_sums(documents: pa.Table, answers: pa.Table) -> pa.Table:
-            block, ((positions, holders, _, _), _) = _Block(documents, sizes), unpack(answers, 4)
-            _, sums = block.weigh(positions, holders, corpus_size)
+            block = open_block(documents)
+            other_holders, _ = block.receive(answers, 2)
+            _, sums = block.weigh(other_holders, corpus_size)
             return pa.table({"term": block.matrix.terms, **dict(zip(_SUMS, sums))})
 
         by_block = self._with_frequencies(own_sums, f"term string, {_SUM_COLUMNS}")
@@ -123,17 +138,19 @@ class Corpus:
 
     def similarities(self) -> DataFrame:
         """Every document's cosines to the mean vector of each label: ``sim_helpful`` and ``sim_unhelpful``."""
-        sizes, corpus_size = self._sizes, sum(self.class_sizes.values())
+        open_block, corpus_size = self._open, sum(self.class_sizes.values())
 
         def shared_sums(documents: pa.Table, answers: pa.Table) -> pa.Table:
-            block, ((positions, holders, shards, numbers), _) = _Block(documents, sizes), unpack(answers, 4)
-            _, sums = block.weigh(positions, holders, corpus_size)
-            return block.send(shards, [positions, holders, numbers, *sums[:, positions.astype(int)]])
+            block = open_block(documents)
+            other_holders, numbers = block.receive(answers, 2)
+            _, sums = block.weigh(other_holders, corpus_size)
+            return block.send([other_holders, numbers, *(sums * (numbers > 0))])
 
         def multiply(documents: pa.Table, answers: pa.Table) -> pa.Table:
-            block, ((positions, holders, *totals), _) = _Block(documents, sizes), unpack(answers, 2 + len(_SUMS))
-            (weights, sums), matrix = block.weigh(positions, holders, corpus_size), block.matrix
-            sums[:, positions.astype(int)] = totals
+            block = open_block(documents)
+            other_holders, *totals = block.receive(answers, 1 + len(_SUMS))
+            (weights, sums), matrix = block.weigh(other_holders, corpus_size), block.matrix
+            sums = np.maximum(sums, totals)
             found = {name: matrix.per_document(weights * each[matrix.columns]) for name, each in zip(_SUMS, sums)}
             return pa.table({"id": block.documents["id"], "label": block.documents["label"], **found})
 

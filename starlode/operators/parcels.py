@@ -18,6 +18,22 @@ _SCHEMA = pa.schema({"address": pa.int32(), "records": pa.int32(), "numbers": pa
 _CODEC = "zstd"
 
 
+def _squeezed(numbers: np.ndarray, codec: pa.Codec) -> bytes:
+    """Doubles as a bit each that tells whether it is zero, and the bytes of the others."""
+    words = numbers.astype("<f8").ravel().view("<u8")
+    present = words != 0
+    # The bytes at one place of a column are alike, so they compress best side by side.
+    plain = np.packbits(present).tobytes() + words[present].view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(plain).to_bytes(4, "little") + codec.compress(plain, asbytes=True)
+
+
+def _restored(packed: bytes, count: int, codec: pa.Codec) -> np.ndarray:
+    plain = np.frombuffer(codec.decompress(packed[4:], int.from_bytes(packed[:4], "little")), np.uint8)
+    numbers, present = np.zeros(count), np.unpackbits(plain, count=count).view(bool)
+    numbers[present] = plain[(count + 7) // 8 :].reshape(8, -1).T.ravel().view("<f8")
+    return numbers
+
+
 def pack(addresses: np.ndarray, columns: Sequence[np.ndarray], texts: pa.Array | None = None) -> pa.Table:
     """One parcel per address. A record has a double in each of the columns, and optionally a text."""
     order, codec = addresses.argsort(kind="stable"), pa.Codec(_CODEC)
@@ -28,10 +44,9 @@ def pack(addresses: np.ndarray, columns: Sequence[np.ndarray], texts: pa.Array |
     ends, parcels = np.concatenate([[0], lengths.cumsum()]), []
     for address, start, size in zip(*np.unique(addresses[order], return_index=True, return_counts=True)):
         own = slice(start, start + size)
-        numbers = np.column_stack([lengths[own], *(column[order[own]] for column in columns)]).astype("<f8")
-        # The bytes at one place of a column are alike, so they compress best side by side.
-        parts = numbers.view(np.uint8).T.tobytes(), text[int(ends[own.start]) : int(ends[own.stop])]
-        packed = (codec.compress(part, asbytes=True) for part in parts)
+        numbers = np.stack([lengths[own], *(column[order[own]] for column in columns)])
+        own_text = text[int(ends[own.start]) : int(ends[own.stop])]
+        packed = _squeezed(numbers, codec), codec.compress(own_text, asbytes=True)
         parcels.append(dict(zip(_SCHEMA.names, (int(address), size, *packed))))
     return pa.Table.from_pylist(parcels, _SCHEMA)
 
@@ -41,8 +56,7 @@ def unpack(parcels: pa.Table, columns: int) -> tuple[np.ndarray, pa.Array]:
     sizes, codec = parcels["records"].to_pylist(), pa.Codec(_CODEC)
     numbers, texts, start = np.empty((columns + 1, sum(sizes))), [], 0
     for size, packed, text in zip(sizes, parcels["numbers"].to_pylist(), parcels["text"].to_pylist()):
-        places = np.frombuffer(codec.decompress(packed, 8 * len(numbers) * size), np.uint8).reshape(-1, size)
-        own = numbers[:, start : start + size] = places.T.copy().view("<f8").T
+        own = numbers[:, start : start + size] = _restored(packed, len(numbers) * size, codec).reshape(-1, size)
         texts.append(codec.decompress(text, int(own[0].sum()), asbytes=True))
         start += size
     ends = np.concatenate([[0], numbers[0].cumsum()]).astype(np.int64)
