@@ -116,7 +116,7 @@ def _search(
 
     def candidates(visitors: DataFrame) -> DataFrame:
         schema = _TRACED_CANDIDATES if traced else _CANDIDATES
-        return meet(visitors, cells.residents, partial(_closest_in_block, count, traced), schema)
+        return meet(visitors, cells.hosts, partial(_closest_in_block, count, traced), schema)
 
     def nearest(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["id"], ["distance", "neighbour_id"], count)

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from starlode.operators import blocks, neighbours
+from starlode.operators import blocks, cells, neighbours
 from tests import brute_force
 from tests.builders import points_frame
+from tests.support import shuffled_bytes
 
 POINTS = np.random.default_rng(0).normal(size=(6_000, 16))
 
@@ -41,3 +42,10 @@ def test_an_exact_search_does_not_copy_a_query_for_every_patch_in_reach(spark, m
     found = neighbours.nearest_neighbours(points, points, 5).where("rank = 5").toPandas().sort_values("id")
     assert found.distance[:200].tolist() == pytest.approx(np.sort(brute_force.distances(POINTS[:200], POINTS))[:, 4])
     assert sum(visits) < 2 * len(POINTS)
+
+
+def test_the_passes_of_an_approximate_search_share_one_copy_of_the_points(spark, monkeypatch):
+    monkeypatch.setattr(cells, "POINTS_PER_CELL", 8)
+    queries, matrix = np.split(np.random.default_rng(0).normal(size=(4_100, 96)), [100])
+    sides = points_frame(spark, queries), points_frame(spark, matrix)
+    assert shuffled_bytes(spark, lambda: neighbours.approximate_neighbours(*sides, 5).collect()) < 3 * matrix.nbytes
