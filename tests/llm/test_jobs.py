@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -13,7 +14,7 @@ import corpus_pipeline
 from starlode.llm import jobs, statements
 from starlode.llm.tables import stage
 from tests.builders import read_table
-from tests.llm.corpora import bag, documents, odd_rows, token_ids
+from tests.llm.corpora import bag, documents, odd_rows, prose, token_ids
 from tests.llm.test_near_copies import all_pairs
 from tests.support import assert_same_rows
 
@@ -40,6 +41,28 @@ def test_checksums_of_stored_ids(spark, tiny_dir):
     assert [(row.n_tokens, row.ids_crc32) for row in found] == [(len(each), zlib.crc32(each)) for each in ids]
 
 
+def test_span_report_counts_removed_bytes_apart_from_the_length_of_the_input(spark, tmp_path):
+    # Both made-up passages have 60 words, but only the first reaches 400 bytes.
+    long, short = (" ".join(f"{stem}{number}" for number in range(60)) for stem in ("éééé", "w"))
+    cases = [
+        (f"<{long}>", "<>", 1),
+        (f"[{long}|{long}]", "[|]", 2),
+        (long, "", 1),
+        (f"<{short}>", f"<{short}>", 0),
+        (f"[{short}]", f"[{short}]", 0),
+        (prose("clean", 300), prose("clean", 300), 0),
+        (None, "", 0),
+    ]
+    docs = documents(spark, [(key, text) for key, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for key, (text, kept, n_spans) in enumerate(cases):
+        before, after = (text or "").encode(), kept.encode()
+        expected.append((key, len(before), len(before) - len(after), n_spans, sha256(after).hexdigest()))
+    report = jobs.repeated_span_report(spark, str(tmp_path))
+    assert bag(report, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == Counter(expected)
+
+
 def test_quality_on_held_out_labels(spark, small_dir):
     scored = jobs.quality_scores(spark, small_dir).toPandas()
     assert scored.held_out.tolist() == [zlib.crc32(str(key).encode()) % 5 == 0 for key in scored.doc_id]
